@@ -18,9 +18,15 @@ from feedlens.schemas import ENVELOPE
 from feedlens.sources.landing import stream_path
 
 
+ENVELOPE_COLUMNS = tuple(f.name for f in ENVELOPE.fields)
+# Offsets are segment * OFFSET_STRIDE + the row's index within its writer task.
+OFFSET_STRIDE = 1 << 31
+SEGMENT_MASK = (1 << 33) - 1
+
+
 def read_log(spark: SparkSession, path: str, topics: Iterable[str] | None = None) -> DataFrame:
     """Bounded read of every record in the file log, optionally of some topics only."""
-    df = spark.read.schema(ENVELOPE).parquet(path)
+    df = spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE_COLUMNS)
     if topics is not None:
         df = df.filter(F.col("topic").isin(list(topics)))
     return df
@@ -36,62 +42,57 @@ def stream_log(
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(stream_path(path))
+    df = reader.parquet(stream_path(path)).select(*ENVELOPE_COLUMNS)
     if topics is not None:
         df = df.filter(F.col("topic").isin(list(topics)))
     return df
 
 
-def next_offsets(spark: SparkSession, path: str | None, topics: Sequence[str]) -> dict[str, int]:
-    """First free offset of each topic in the file log (0 for a new log or topic).
-
-    Reads only the offset column, whose Parquet statistics make the max cheap.
-    """
-    base = {t: 0 for t in topics}
-    if path is None:
-        return base
+def next_segment(spark: SparkSession, path: str) -> int:
+    """One more than the greatest segment number in the file log (0 for a new log)."""
     try:
-        rows = (
-            read_log(spark, path, topics)
-            .groupBy("topic")
-            .agg(F.max("offset").alias("m"))
-            .collect()
-        )
-    except Exception as err:  # a log that does not exist yet has no offsets
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return base
+        row = spark.read.parquet(path).agg(F.max("segment").alias("m")).collect()[0]
+    except Exception as err:  # a log that does not exist yet has no segments
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
+            return 0
         raise
-    for r in rows:
-        base[r["topic"]] = int(r["m"]) + 1
-    return base
+    return 0 if row["m"] is None else int(row["m"]) + 1
 
 
-def append_records(
-    spark: SparkSession,
-    records: DataFrame,
-    path: str,
-    partitions: int = 3,
-    timestamp: Column | None = None,
-) -> None:
-    """Append ``records`` (columns ``topic`` and ``value``) to the file log at ``path``.
+def write_segment(records: DataFrame, path: str, segment: int, timestamp: Column | None = None) -> None:
+    """Write ``records`` (``topic``, ``value``) as segment ``segment`` of the file log.
 
-    Records carry no key. Each gets a log partition from the hash of its value and an offset
-    that is unique in its topic and greater than every offset already there. Offsets have gaps,
-    as Kafka offsets may; readers never rely on them being dense.
+    Each writer task is one log partition, and offsets are segment * 2^31 plus the row's index
+    in its task, so they are unique, grow with every segment, and need no global sort. Writing
+    the same segment again replaces it, which makes a retried micro-batch idempotent.
+    Records carry no key.
     """
-    topics = [r["topic"] for r in records.select("topic").distinct().collect()]
-    if not topics:
-        return
-    base = next_offsets(spark, path, topics)
-    base_col = F.create_map(*[x for t in topics for x in (F.lit(t), F.lit(base[t]))])
     out = records.select(
         F.col("topic"),
-        F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("partition"),
-        (base_col[F.col("topic")] + F.monotonically_increasing_id()).alias("offset"),
+        F.spark_partition_id().alias("partition"),
+        (F.lit(segment).cast("long") * F.lit(OFFSET_STRIDE) + F.pmod(F.monotonically_increasing_id(), F.lit(SEGMENT_MASK + 1))).alias("offset"),
         (timestamp if timestamp is not None else F.current_timestamp()).alias("timestamp"),
         F.col("value").cast("binary").alias("value"),
+        F.lit(segment).alias("segment"),
+    )
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("topic", "segment")
+        .parquet(path)
     )
-    out.write.mode("append").partitionBy("topic").parquet(path)
+
+
+def append_records(
+    spark: SparkSession,
+    records: DataFrame,
+    path: str,
+    timestamp: Column | None = None,
+) -> int:
+    """Append ``records`` (``topic``, ``value``) to the file log as a new segment; returns it."""
+    segment = next_segment(spark, path)
+    write_segment(records, path, segment, timestamp)
+    return segment
 
 
 class KafkaTransport:
