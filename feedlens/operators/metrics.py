@@ -73,3 +73,18 @@ def compact_changelog(updates: DataFrame) -> DataFrame:
     return best.select(
         "window_start", "m.window_end", "source", "sentiment", "m.post_count", "m.avg_confidence"
     )
+
+
+def late_record_report(batch_metrics: DataFrame, stream_metrics: DataFrame) -> DataFrame:
+    """Per window, source and label: records counted in batch, by the stream, and dropped late.
+
+    A stream with a watermark may only drop records, never add them, so ``dropped`` is never
+    negative; keys the stream never emitted lost all their records.
+    """
+    b = batch_metrics.select(*METRIC_KEY, F.col("post_count").alias("batch_count"))
+    s = stream_metrics.select(*METRIC_KEY, F.col("post_count").alias("stream_count"))
+    cond = [b[k].eqNullSafe(s[k]) for k in METRIC_KEY]
+    joined = b.join(s, cond, "left").select(
+        *[b[k] for k in METRIC_KEY], "batch_count", F.coalesce(F.col("stream_count"), F.lit(0)).alias("stream_count")
+    )
+    return joined.withColumn("dropped", F.col("batch_count") - F.col("stream_count"))
