@@ -16,7 +16,9 @@ Two kinds of model plug in:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -179,12 +181,10 @@ class ModelSentiment:
         self.batch = batch
 
     def predict(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
-        import pandas as pd
-
         load, batch = self.load, self.batch
 
         @F.pandas_udf(PREDICTION)
-        def run(texts_iter):
+        def run(texts_iter: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             model = load()
             for texts in texts_iter:
                 values = texts.tolist()
@@ -203,7 +203,7 @@ class ModelSentiment:
                             results.append((None, None, False))
                 yield pd.DataFrame(results, columns=["label", "score", "ok"])
 
-        pred = run(F.col(MODEL_TEXT)).asNondeterministic()
+        pred = run.asNondeterministic()(F.col(MODEL_TEXT))
         tmp = df.withColumn("_pred", pred)
         return tmp.select(
             *df.columns,
@@ -223,12 +223,10 @@ class ModelEntities:
         self.load = load
 
     def mentions(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
-        import pandas as pd
-
         load = self.load
 
         @F.pandas_udf(ENTITIES)
-        def run(texts_iter):
+        def run(texts_iter: Iterator[pd.Series]) -> Iterator[pd.Series]:
             nlp = load()
             for texts in texts_iter:
                 out = []
@@ -237,7 +235,7 @@ class ModelEntities:
                     out.append([{"text": e.text, "label": e.label_} for e in getattr(doc, "ents", [])])
                 yield pd.Series(out)
 
-        return df.withColumn("_entities", run(F.col(MODEL_TEXT)).asNondeterministic())
+        return df.withColumn("_entities", run.asNondeterministic()(F.col(MODEL_TEXT)))
 
 
 def load_pretrained_sentiment() -> Callable:
