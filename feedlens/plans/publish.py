@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.messages import encode_json
 from feedlens.operators.ingest import merge_history
 from feedlens.schemas import POST_FIELDS, SEEN_POSTS
-from feedlens.sources.topics import append_records
+from feedlens.sources.topics import append_records, write_segment
 
 
 @dataclass(frozen=True)
@@ -46,13 +46,25 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SEEN_POSTS).parquet(path)
 
 
-def publish_posts(spark: SparkSession, new_posts: DataFrame, history: DataFrame, paths: RunPaths) -> DataFrame:
+def publish_posts(
+    spark: SparkSession,
+    new_posts: DataFrame,
+    history: DataFrame,
+    paths: RunPaths,
+    segment: int | None = None,
+) -> DataFrame:
     """Stage ``new_posts`` (post fields plus polled_at), publish them, write the merged history.
 
-    Returns the staged posts.
+    With ``segment`` (a micro-batch id) every output is replaced when the same segment is
+    written again, so a retried batch publishes nothing twice. Returns the staged posts.
     """
-    new_posts.write.mode("errorifexists").parquet(paths.posts)
+    mode = "errorifexists" if segment is None else "overwrite"
+    new_posts.write.mode(mode).parquet(paths.posts)
     staged = spark.read.parquet(paths.posts)
-    append_records(spark, post_records(staged).select("topic", "value"), paths.log)
-    merge_history(history, staged).write.mode("errorifexists").parquet(paths.history_out)
+    records = post_records(staged).select("topic", "value")
+    if segment is None:
+        append_records(spark, records, paths.log)
+    else:
+        write_segment(records, paths.log, segment)
+    merge_history(history, staged).write.mode(mode).parquet(paths.history_out)
     return staged

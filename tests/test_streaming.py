@@ -87,3 +87,39 @@ def test_upserted_table_equals_last_updates(spark):
     final = run_windowed_metrics(spark, f"{landing}/part*/*.parquet", f"{folder}/m", max_files_per_trigger=1)
     table = latest_version(spark, f"{folder}/m/metrics")
     assert sorted(map(tuple, table.select(*final.columns).collect())) == sorted(map(tuple, final.collect()))
+
+
+def test_streamed_ingest_equals_batch_ingest(spark, small):
+    """Payloads landed one UTC day per file and read one file per micro-batch."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from feedlens.plans import ingest as pi
+    from feedlens.sources.landing import read_table
+    from feedlens.schemas import TABLES
+    from feedlens.streaming.ingest import emitted_posts, run_ingest_streams
+    from feedlens.streaming import jobs
+
+    from .oracle import rows_of, same_rows
+
+    landing = tempfile.mkdtemp(prefix="run-")
+    folder = tempfile.mkdtemp(prefix="run-")
+    names = ("story_listings", "story_items", "headline_pages", "video_searches", "comment_pages")
+    for n in names:
+        df = read_table(spark, small, n)
+        for d in range(7):
+            lo = dt.datetime(2024, 5, 6 + d, tzinfo=dt.timezone.utc)
+            hi = lo + dt.timedelta(days=1)
+            part = df.filter((F.col("polled_at") >= F.lit(lo)) & (F.col("polled_at") < F.lit(hi)))
+            part.coalesce(1).write.parquet(f"{landing}/{n}/part{d}")
+    streams = {
+        n: spark.readStream.schema(TABLES[n]).option("maxFilesPerTrigger", "1").parquet(f"{landing}/{n}/part*/*.parquet")
+        for n in names
+    }
+    seen = read_table(spark, small, "seen_posts")
+    jobs.drain(run_ingest_streams(spark, streams, seen, folder))
+    got = rows_of(emitted_posts(spark, folder))
+    keys = [(r[1], r[0]) for r in got]
+    assert len(keys) == len(set(keys))
+    assert same_rows(got, rows_of(pi.unseen_posts_anti_join(spark, small)))
