@@ -83,9 +83,26 @@ def normalize_stories(items: DataFrame, keep: Sequence[str] = ("polled_at",)) ->
     return items.select(*keep, *story_post_columns())
 
 
-def story_candidates(listings: DataFrame, items: DataFrame, n: int = STORIES_PER_LISTING) -> DataFrame:
-    """Normalized story posts of every titled fetch, with their feed order (polled_at, position)."""
-    joined = titled_story_filter(story_lookup_join(newest_stories(listings, n), items))
+def story_candidates(
+    listings: DataFrame, items: DataFrame, n: int = STORIES_PER_LISTING, compact: bool = True
+) -> DataFrame:
+    """Normalized story posts of every titled fetch, with their feed order (polled_at, position).
+
+    With ``compact`` both join sides are first reduced per (polled_at, id): the earliest listed
+    position, and the distinct titled item versions. Landed copies then collapse on the map side
+    before any shuffle instead of multiplying through the join, and the reduced sides arrive
+    already partitioned on the join key. Streams pass ``compact=False`` (no aggregate may precede
+    a stream-stream join); dedup afterwards gives the same posts either way.
+    """
+    entries = newest_stories(listings, n)
+    fetched = titled_story_filter(items)
+    if compact:
+        entries = entries.filter(F.col("id").isNotNull()).groupBy("polled_at", "id").agg(F.min("position").alias("position"))
+        versions = fetched.groupBy("polled_at", "id").agg(
+            F.collect_set(F.struct("title", "url", "score", "by", "time")).alias("_v")
+        )
+        fetched = versions.select("polled_at", "id", F.explode("_v").alias("_i")).select("polled_at", "id", "_i.*")
+    joined = story_lookup_join(entries, fetched)
     return joined.select("polled_at", "position", *story_post_columns()).withColumn(
         "_order", F.struct("polled_at", "position")
     )
@@ -231,12 +248,47 @@ def comment_candidates(
     queries: Sequence[str] = VIDEO_QUERIES,
     n_videos: int = VIDEOS_PER_SEARCH,
     n_threads: int = THREADS_PER_PAGE,
+    compact: bool = True,
 ) -> DataFrame:
-    """Normalized comment posts with their feed order (polled_at, query, video, thread)."""
-    threads = usable_threads(newest_videos_and_comments(tracked_searches(searches, queries), pages, n_videos, n_threads))
+    """Normalized comment posts with their feed order (polled_at, query, video, thread).
+
+    With ``compact`` both join sides are first reduced per (polled_at, video_id): the search
+    hit that ranks first (query order, then position), and the distinct versions of the page's
+    first ``n_threads`` threads. A video listed by several searches, or a page landed many
+    times, then joins once, and copies collapse on the map side before the shuffle.
+    """
     rank = F.array_position(F.array(*[F.lit(q) for q in queries]), F.col("query"))
-    return threads.select(
-        "polled_at", "video_position", "thread_position", rank.alias("_rank"), *comment_post_columns()
+    if not compact:
+        threads = usable_threads(
+            newest_videos_and_comments(tracked_searches(searches, queries), pages, n_videos, n_threads)
+        )
+        return threads.select(
+            "polled_at", "video_position", "thread_position", rank.alias("_rank"), *comment_post_columns()
+        ).withColumn("_order", F.struct("polled_at", "_rank", "video_position", "thread_position"))
+    videos = (
+        search_videos(tracked_searches(searches, queries), n_videos)
+        .filter(F.col("video_id").isNotNull())
+        .groupBy("polled_at", "video_id")
+        .agg(F.min(F.struct(rank.alias("_rank"), F.col("video_position"), F.col("query"))).alias("_v"))
+        .select("polled_at", "video_id", "_v._rank", "_v.video_position", "_v.query")
+    )
+    page_versions = (
+        pages.select("polled_at", "video_id", F.slice("items", 1, n_threads).alias("items"))
+        .filter(F.size("items") > 0)
+        .groupBy("polled_at", "video_id")
+        .agg(F.collect_set("items").alias("_p"))
+        .select("polled_at", "video_id", F.explode("_p").alias("items"))
+    )
+    joined = videos.join(page_versions, ["polled_at", "video_id"], "inner")
+    threads = joined.select(
+        "polled_at", "query", "_rank", "video_position", "video_id", F.posexplode("items").alias("_pos", "t")
+    ).select(
+        "polled_at", "query", "_rank", "video_position", "video_id",
+        (F.col("_pos") + 1).cast("int").alias("thread_position"),
+        *thread_columns(F.col("t")),
+    )
+    return usable_threads(threads).select(
+        "polled_at", "video_position", "thread_position", "_rank", *comment_post_columns()
     ).withColumn("_order", F.struct("polled_at", "_rank", "video_position", "thread_position"))
 
 

@@ -225,7 +225,7 @@ def ingest_runs(
         history = read_history(spark, history_path)
         new = ing.unseen_posts(_first_seen_all(day), history).withColumn("run", F.lit(i + 1))
         paths = RunPaths(f"{folder}/posts/run={i + 1}", f"{folder}/log", f"{folder}/history/run={i + 1}")
-        publish_posts(spark, new.drop("run"), history, paths)
+        publish_posts(spark, new.drop("run"), history, paths, segment=i + 1)
         history_path = paths.history_out
     posts = spark.read.parquet(f"{folder}/posts")
     return posts.select(F.col("run").cast("int").alias("run"), *POST_FIELDS)

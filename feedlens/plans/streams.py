@@ -27,12 +27,18 @@ def final_metrics(spark: SparkSession, changes: str) -> DataFrame:
     return last_per_key(read_batches(spark, changes), METRIC_KEY).select(*METRIC_FIELDS)
 
 
-def run_windowed_metrics(spark: SparkSession, log: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_windowed_metrics(
+    spark: SparkSession,
+    log: str,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    upsert: bool = False,
+) -> DataFrame:
     """Window metrics of the enriched topic of ``log`` as a stream, resumable from ``folder``.
 
     Publishes the changed rows to ``folder/log`` (analytics.sentiment), keeps them by batch in
-    ``folder/changes`` and upserts them into ``folder/metrics``. Running again on the same
-    folder continues from the checkpoint.
+    ``folder/changes`` and, with ``upsert``, merges them into the table ``folder/metrics``.
+    Running again on the same folder continues from the checkpoint.
     """
     env = stream_log(spark, log, [ENRICHED_TOPIC], max_files_per_trigger)
     q = jobs.run_metric_changelog(
@@ -40,7 +46,7 @@ def run_windowed_metrics(spark: SparkSession, log: str, folder: str, max_files_p
         f"{folder}/checkpoint",
         f"{folder}/changes",
         log=f"{folder}/log",
-        table=f"{folder}/metrics",
+        table=f"{folder}/metrics" if upsert else None,
     )
     jobs.drain([q])
     return final_metrics(spark, f"{folder}/changes")
@@ -61,7 +67,7 @@ def metrics_changelog_sink(spark: SparkSession, root: str) -> DataFrame:
 def window_metrics_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The stored metrics table after upserting every micro-batch of changed windows."""
     folder = new_run_dir(spark, "metrics-upsert")
-    run_windowed_metrics(spark, log_path(root), folder)
+    run_windowed_metrics(spark, log_path(root), folder, upsert=True)
     return latest_version(spark, f"{folder}/metrics").select(*METRIC_FIELDS)
 
 

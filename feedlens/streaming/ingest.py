@@ -24,7 +24,9 @@ POLL_DELAY = "1 hour"
 
 
 def story_stream(listings: DataFrame, items: DataFrame, delay: str = POLL_DELAY) -> DataFrame:
-    return ing.story_candidates(listings.withWatermark("polled_at", delay), items.withWatermark("polled_at", delay))
+    return ing.story_candidates(
+        listings.withWatermark("polled_at", delay), items.withWatermark("polled_at", delay), compact=False
+    )
 
 
 def headline_stream(pages: DataFrame) -> DataFrame:
@@ -32,7 +34,9 @@ def headline_stream(pages: DataFrame) -> DataFrame:
 
 
 def comment_stream(searches: DataFrame, pages: DataFrame, delay: str = POLL_DELAY) -> DataFrame:
-    return ing.comment_candidates(searches.withWatermark("polled_at", delay), pages.withWatermark("polled_at", delay))
+    return ing.comment_candidates(
+        searches.withWatermark("polled_at", delay), pages.withWatermark("polled_at", delay), compact=False
+    )
 
 
 def run_feed(

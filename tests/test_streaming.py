@@ -84,7 +84,7 @@ def test_upserted_table_equals_last_updates(spark):
     for i, b in enumerate(BATCHES):
         _land(spark, landing, i, b, off)
         off += len(b)
-    final = run_windowed_metrics(spark, f"{landing}/part*/*.parquet", f"{folder}/m", max_files_per_trigger=1)
+    final = run_windowed_metrics(spark, f"{landing}/part*/*.parquet", f"{folder}/m", max_files_per_trigger=1, upsert=True)
     table = latest_version(spark, f"{folder}/m/metrics")
     assert sorted(map(tuple, table.select(*final.columns).collect())) == sorted(map(tuple, final.collect()))
 
