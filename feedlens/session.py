@@ -13,9 +13,11 @@ def shared_dir(spark: SparkSession) -> str:
     Every executor must reach it, so it is never a machine-local temporary folder. The jobs
     refuse to guess one.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+        d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    except Exception:  # sessions without a local SparkContext expose only the SQL conf
+        d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
     return d.rstrip("/")
