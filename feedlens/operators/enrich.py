@@ -192,6 +192,8 @@ class ModelSentiment:
                 if batch:
                     try:
                         results = [_first_prediction([r]) for r in model(values)]
+                        if len(results) != len(values):
+                            results = None
                     except Exception:
                         results = None
                 if results is None:

@@ -153,7 +153,27 @@ class KafkaTransport:
             .select(*[f.name for f in ENVELOPE.fields])
         )
 
-    def sink_options(self, checkpoint: str) -> dict[str, str]:
+    def sink_options(self, checkpoint: str | None = None) -> dict[str, str]:
         opts = self.connection_options()
-        opts["checkpointLocation"] = checkpoint
+        if checkpoint is not None:
+            opts["checkpointLocation"] = checkpoint
         return opts
+
+    def write(self, records: DataFrame) -> None:
+        """Append ``records`` (``topic``, ``value``) without keys; each row goes to its topic."""
+        records.select("topic", F.col("value").cast("binary").alias("value")).write.format("kafka").options(
+            **self.sink_options()
+        ).save()
+
+    def write_stream(self, records: DataFrame, checkpoint: str, output_mode: str = "append"):
+        """Start a query publishing a stream of (``topic``, ``value``) records without keys.
+
+        Delivery is at least once; readers of changelog topics keep the last row per key.
+        """
+        return (
+            records.select("topic", F.col("value").cast("binary").alias("value"))
+            .writeStream.format("kafka")
+            .outputMode(output_mode)
+            .options(**self.sink_options(checkpoint))
+            .start()
+        )
