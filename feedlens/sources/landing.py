@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.schemas import TABLES
+from feedlens.sources.files import is_file
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,18 +29,15 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(table_path(root, name)))
+    return reader.parquet(stream_path(spark, table_path(root, name)))
 
 
-def stream_path(path: str) -> str:
-    """Path a file stream can follow: a folder as is, a single file as a one-file glob.
+def stream_path(spark: SparkSession, path: str) -> str:
+    """Path a file stream can follow: a folder or glob as is, a single file as a one-file glob.
 
     The file stream source infers partitions from its base path, which must be a folder. A glob
     that matches exactly the one file avoids that and still follows only that file.
     """
-    if path.endswith(".parquet") and not path.endswith("/"):
-        import os
-
-        if os.path.isfile(path):
-            return f"{path[:-1]}[{path[-1]}]"
+    if not any(ch in path for ch in "*?[{") and is_file(spark, path):
+        return f"{path[:-1]}[{path[-1]}]"
     return path

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.schemas import ENVELOPE
+from feedlens.sources.files import partition_values
 from feedlens.sources.landing import stream_path
 
 
@@ -42,21 +43,19 @@ def stream_log(
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(stream_path(path)).select(*ENVELOPE_COLUMNS)
+    df = reader.parquet(stream_path(spark, path)).select(*ENVELOPE_COLUMNS)
     if topics is not None:
         df = df.filter(F.col("topic").isin(list(topics)))
     return df
 
 
 def next_segment(spark: SparkSession, path: str) -> int:
-    """One more than the greatest segment number in the file log (0 for a new log)."""
-    try:
-        row = spark.read.parquet(path).agg(F.max("segment").alias("m")).collect()[0]
-    except Exception as err:  # a log that does not exist yet has no segments
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
-            return 0
-        raise
-    return 0 if row["m"] is None else int(row["m"]) + 1
+    """One more than the greatest segment number in the file log (0 for a new log).
+
+    Only the names of the segment folders are listed; no record is read.
+    """
+    found = partition_values(spark, f"{path.rstrip('/')}/topic=*/segment=*", "segment")
+    return found[-1] + 1 if found else 0
 
 
 def write_segment(records: DataFrame, path: str, segment: int, timestamp: Column | None = None) -> None:

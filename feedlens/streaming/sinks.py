@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.sources.files import partition_values
 from feedlens.sources.topics import write_segment
 
 
@@ -56,13 +57,8 @@ def upsert_by_key(
 
 
 def versions(spark: SparkSession, folder: str) -> list[int]:
-    try:
-        rows = spark.read.parquet(folder).select("v").distinct().collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
-    return sorted(int(r["v"]) for r in rows)
+    """Version numbers present under ``folder`` (listed by name, no data read)."""
+    return partition_values(spark, f"{folder.rstrip('/')}/v=*", "v")
 
 
 def latest_version(spark: SparkSession, folder: str, below: int | None = None) -> DataFrame | None:
