@@ -303,14 +303,20 @@ def union_raw_posts(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def first_seen(candidates: DataFrame) -> DataFrame:
+def first_seen(candidates: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """One post per (source, id): the first by the ``_order`` column; adds its ``polled_at``.
 
-    Ties in ``_order`` between differing rows may keep either.
+    ``extra_keys`` split the groups further (for instance one group per day). Ties in
+    ``_order`` between differing rows may keep either.
     """
     payload = F.struct(*[F.col(c) for c in POST_FIELDS if c not in ("source", "id")], F.col("polled_at"))
-    best = candidates.groupBy("source", "id").agg(F.min_by(payload, F.col("_order")).alias("p"))
-    return best.select(*[F.col(c) if c in ("source", "id") else F.col(f"p.{c}").alias(c) for c in POST_FIELDS], F.col("p.polled_at").alias("polled_at"))
+    keys = ("source", "id", *extra_keys)
+    best = candidates.groupBy(*keys).agg(F.min_by(payload, F.col("_order")).alias("p"))
+    return best.select(
+        *[F.col(c) if c in ("source", "id") else F.col(f"p.{c}").alias(c) for c in POST_FIELDS],
+        F.col("p.polled_at").alias("polled_at"),
+        *extra_keys,
+    )
 
 
 def unseen_posts(posts: DataFrame, history: DataFrame) -> DataFrame:

@@ -213,19 +213,31 @@ def ingest_runs(
 ) -> DataFrame:
     """Run the three feeds once per UTC day, each run against the history the last one wrote.
 
-    Returns every emitted post with ``run``, the 1-based day that emitted it.
+    One pass over the payloads finds every post's first occurrence within each day (the same
+    post the three feed jobs would keep from that day's rows) and stages it partitioned by
+    day. Run ``i`` then reads only its day, drops what the previous history holds, publishes
+    the rest and writes the next history. Returns every emitted post with ``run``, its
+    1-based day.
     """
-    for i in range(days):
-        lo = dt.datetime.combine(start + dt.timedelta(days=i), dt.time(), tzinfo=dt.timezone.utc)
-        hi = lo + dt.timedelta(days=1)
-        day = {
-            n: df.filter((F.col("polled_at") >= F.lit(lo)) & (F.col("polled_at") < F.lit(hi)))
-            for n, df in tables.items()
-        }
+    lo = dt.datetime.combine(start, dt.time(), tzinfo=dt.timezone.utc)
+    hi = lo + dt.timedelta(days=days)
+    in_range = {
+        n: df.filter((F.col("polled_at") >= F.lit(lo)) & (F.col("polled_at") < F.lit(hi))) for n, df in tables.items()
+    }
+    day = (F.floor((F.unix_micros("polled_at") - F.lit(int(lo.timestamp()) * 1_000_000)) / F.lit(86_400_000_000)) + 1).cast("int")
+    feeds = (
+        ing.story_candidates(in_range["story_listings"], in_range["story_items"]),
+        ing.headline_candidates(in_range["headline_pages"]),
+        ing.comment_candidates(in_range["video_searches"], in_range["comment_pages"]),
+    )
+    daily = [ing.first_seen(c.withColumn("run", day), extra_keys=("run",)) for c in feeds]
+    daily[0].unionByName(daily[1]).unionByName(daily[2]).write.partitionBy("run").parquet(f"{folder}/daily")
+    for i in range(1, days + 1):
         history = read_history(spark, history_path)
-        new = ing.unseen_posts(_first_seen_all(day), history).withColumn("run", F.lit(i + 1))
-        paths = RunPaths(f"{folder}/posts/run={i + 1}", f"{folder}/log", f"{folder}/history/run={i + 1}")
-        publish_posts(spark, new.drop("run"), history, paths, segment=i + 1)
+        todays = spark.read.parquet(f"{folder}/daily").filter(F.col("run") == F.lit(i)).drop("run")
+        new = ing.unseen_posts(todays, history)
+        paths = RunPaths(f"{folder}/posts/run={i}", f"{folder}/log", f"{folder}/history/run={i}")
+        publish_posts(spark, new, history, paths, segment=i)
         history_path = paths.history_out
     posts = spark.read.parquet(f"{folder}/posts")
     return posts.select(F.col("run").cast("int").alias("run"), *POST_FIELDS)
