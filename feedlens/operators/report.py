@@ -36,40 +36,67 @@ FEED_COLUMNS = RECORD_COLUMNS + tuple(f.name for f in FEED_SCHEMA.fields)
 BUFFER_ORDER = ("ingest_ts", "topic_name", "partition", "offset")
 
 
-def union_report_feed(envelopes: DataFrame) -> DataFrame:
-    """Enriched posts and metric updates as one wide feed, one row per JSON-object record.
+def report_records(envelopes: DataFrame) -> DataFrame:
+    """Records of the enriched and metric topics whose value is one JSON object (not parsed)."""
+    return envelopes.filter(F.col("topic").isin(ENRICHED_TOPIC, METRICS_TOPIC)).filter(
+        is_json_object(value_text("value"))
+    )
+
+
+def _parsed_columns() -> list:
+    """Columns of the wide feed row, computed from an envelope row.
 
     Each value is parsed once against the union of both record shapes; a post keeps its
     fourteen fields and a metric update its six, the rest null. source and sentiment are
     shared by both shapes.
     """
-    text = value_text("value")
-    recs = envelopes.filter(F.col("topic").isin(ENRICHED_TOPIC, METRICS_TOPIC)).select(
-        F.col("topic").alias("topic_name"),
-        "partition",
-        "offset",
-        F.col("timestamp").alias("ingest_ts"),
-        F.from_json(text, FEED_SCHEMA).alias("_d"),
-        is_json_object(text).alias("_obj"),
-    )
-    recs = recs.filter("_obj")
-    is_post = F.col("topic_name") == F.lit(ENRICHED_TOPIC)
+    d = F.from_json(value_text("value"), FEED_SCHEMA)
+    is_post = F.col("topic") == F.lit(ENRICHED_TOPIC)
     shared = {"source", "sentiment"}
     metric_names = {f.name for f in METRIC_ONLY}
-    cols = []
+    cols = [
+        F.col("topic").alias("topic_name"),
+        F.col("partition"),
+        F.col("offset"),
+        F.col("timestamp").alias("ingest_ts"),
+    ]
     for f in FEED_SCHEMA.fields:
-        c = F.col("_d")[f.name]
+        c = d[f.name]
         if f.name in shared:
             cols.append(c.alias(f.name))
         elif f.name in metric_names:
             cols.append(F.when(~is_post, c).alias(f.name))
         else:
             cols.append(F.when(is_post, c).alias(f.name))
-    return recs.select(*RECORD_COLUMNS, *cols)
+    return cols
+
+
+def parse_report_records(records: DataFrame) -> DataFrame:
+    """The wide feed row of each report record."""
+    return records.select(*_parsed_columns())
+
+
+def union_report_feed(envelopes: DataFrame) -> DataFrame:
+    """Enriched posts and metric updates as one wide feed, one row per JSON-object record."""
+    return parse_report_records(report_records(envelopes))
+
+
+def report_buffer(envelopes: DataFrame, n: int = BUFFER_SIZE) -> DataFrame:
+    """The last ``n`` messages of the report feed, parsed.
+
+    Sort, parse, limit: Spark plans this as one top-n that keeps ``n`` rows per partition on
+    the envelope columns and parses only the ``n`` rows it returns, however long the log. No
+    global sort or full shuffle takes place.
+    """
+    ordered = report_records(envelopes).orderBy(
+        F.col("timestamp").desc(), F.col("topic").desc(), F.col("partition").desc(), F.col("offset").desc()
+    )
+    return ordered.select(*_parsed_columns()).limit(n)
 
 
 def recent_buffer(feed: DataFrame, n: int = BUFFER_SIZE) -> DataFrame:
-    """The ``n`` rows last read: greatest by (ingest_ts, topic_name, partition, offset)."""
+    """The ``n`` rows of an already parsed feed last read: greatest by (ingest_ts, topic_name,
+    partition, offset)."""
     return feed.orderBy(*[F.col(c).desc() for c in BUFFER_ORDER]).limit(n)
 
 

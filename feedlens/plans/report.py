@@ -16,7 +16,7 @@ def union_report_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_buffer(spark: SparkSession, root: str) -> DataFrame:
     """The last 200 messages of the report feed."""
-    return r.recent_buffer(union_report_feed(spark, root))
+    return r.report_buffer(envelopes(spark, root, REPORT_TOPICS))
 
 
 def latest_events(spark: SparkSession, root: str) -> DataFrame:
