@@ -319,20 +319,35 @@ def first_seen(candidates: DataFrame, extra_keys: Sequence[str] = ()) -> DataFra
     )
 
 
-def unseen_posts(posts: DataFrame, history: DataFrame) -> DataFrame:
-    """Posts whose exact (source, id) is absent from the history; repeats in it change nothing."""
-    return posts.join(history.select("source", "id"), ["source", "id"], "left_anti").select(
+def unseen_posts(posts: DataFrame, history: DataFrame, prefilter: bool = False) -> DataFrame:
+    """Posts whose exact (source, id) is absent from the history; repeats in it change nothing.
+
+    The history only grows. With ``prefilter`` it is first semi-joined to the keys of the new
+    posts (adaptive execution broadcasts those keys when it measures them small, so the
+    history is only scanned, never shuffled whole), and the posts are anti-joined to that
+    small overlap. This reads ``posts`` twice, so use it when they are already materialized;
+    otherwise a single anti join computes them once.
+    """
+    right = history.select("source", "id")
+    if prefilter:
+        right = right.join(posts.select("source", "id"), ["source", "id"], "left_semi")
+    return posts.join(right, ["source", "id"], "left_anti").select(
         *POST_FIELDS, *[c for c in posts.columns if c not in POST_FIELDS]
     )
 
 
+def new_history_rows(emitted: DataFrame) -> DataFrame:
+    """The (id, source, first_seen_at) rows that emitted posts add to the seen history."""
+    return emitted.select("id", "source", F.col("polled_at").alias("first_seen_at"))
+
+
 def merge_history(history: DataFrame, emitted: DataFrame) -> DataFrame:
     """History plus the emitted posts: one row per (source, id), earliest first_seen_at.
 
     ``emitted`` needs source, id and polled_at (the time of the kept occurrence). Merging the
     same posts again gives the same table.
     """
-    new = emitted.select("id", "source", F.col("polled_at").alias("first_seen_at"))
+    new = new_history_rows(emitted)
     return (
         history.select("id", "source", "first_seen_at")
         .unionByName(new)

@@ -181,10 +181,12 @@ def post_topic_sink(spark: SparkSession, root: str) -> DataFrame:
 
 def _ingest_one_feed(spark: SparkSession, root: str, feed: int, name: str) -> DataFrame:
     t = _tables(spark, root)
-    posts = _first_seen_feeds(t)[feed]
+    run = new_run_dir(spark, name)
+    _first_seen_feeds(t)[feed].write.parquet(f"{run}/first_seen")
+    posts = spark.read.parquet(f"{run}/first_seen")
     history = table(spark, root, "seen_posts")
-    new = ing.unseen_posts(posts, history)
-    staged = publish_posts(spark, new, history, RunPaths.under(new_run_dir(spark, name)))
+    new = ing.unseen_posts(posts, history, prefilter=True)
+    staged = publish_posts(spark, new, history, RunPaths.under(run))
     return staged.select(*POST_FIELDS)
 
 
@@ -211,13 +213,13 @@ def ingest_runs(
     start: dt.date,
     days: int,
 ) -> DataFrame:
-    """Run the three feeds once per UTC day, each run against the history the last one wrote.
+    """Run the three feeds once per UTC day, each run against the history the runs before wrote.
 
     One pass over the payloads finds every post's first occurrence within each day (the same
     post the three feed jobs would keep from that day's rows) and stages it partitioned by
-    day. Run ``i`` then reads only its day, drops what the previous history holds, publishes
-    the rest and writes the next history. Returns every emitted post with ``run``, its
-    1-based day.
+    day. Run ``i`` then reads only its day, drops what the history holds (the base table plus
+    the deltas of runs before it), publishes the rest and writes its own delta. Returns every
+    emitted post with ``run``, its 1-based day.
     """
     lo = dt.datetime.combine(start, dt.time(), tzinfo=dt.timezone.utc)
     hi = lo + dt.timedelta(days=days)
@@ -232,13 +234,14 @@ def ingest_runs(
     )
     daily = [ing.first_seen(c.withColumn("run", day), extra_keys=("run",)) for c in feeds]
     daily[0].unionByName(daily[1]).unionByName(daily[2]).write.partitionBy("run").parquet(f"{folder}/daily")
+    history_paths = [history_path]
     for i in range(1, days + 1):
-        history = read_history(spark, history_path)
+        history = read_history(spark, *history_paths)
         todays = spark.read.parquet(f"{folder}/daily").filter(F.col("run") == F.lit(i)).drop("run")
-        new = ing.unseen_posts(todays, history)
+        new = ing.unseen_posts(todays, history, prefilter=True)
         paths = RunPaths(f"{folder}/posts/run={i}", f"{folder}/log", f"{folder}/history/run={i}")
         publish_posts(spark, new, history, paths, segment=i)
-        history_path = paths.history_out
+        history_paths.append(paths.history_out)
     posts = spark.read.parquet(f"{folder}/posts")
     return posts.select(F.col("run").cast("int").alias("run"), *POST_FIELDS)
 

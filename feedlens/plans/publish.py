@@ -2,8 +2,9 @@
 
 The posts are written once to the run folder and every later step reads that copy, so the
 lineage from the payloads is cut and no step recomputes the dedup. The history is never
-changed in place: the merged history is a new table, and the old one stays readable until the
-caller points the next run at the new one, so a failed run loses no pair.
+changed in place: a run adds a delta folder holding only its new pairs (they are absent from
+the history by construction), and the history is the base table plus every delta. A failed
+run loses no pair, and no run rewrites the whole history; ``merge_history`` compacts it.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.messages import encode_json
-from feedlens.operators.ingest import merge_history
+from feedlens.operators.ingest import new_history_rows
 from feedlens.schemas import POST_FIELDS, SEEN_POSTS
 from feedlens.sources.topics import append_records, write_segment
 
 
 @dataclass(frozen=True)
 class RunPaths:
-    """Where one ingest run keeps its staged posts, published records and merged history."""
+    """Where one ingest run keeps its staged posts, published records and history delta."""
 
     posts: str
     log: str
@@ -42,8 +43,9 @@ def post_records(posts: DataFrame) -> DataFrame:
     )
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SEEN_POSTS).parquet(path)
+def read_history(spark: SparkSession, *paths: str) -> DataFrame:
+    """The seen history stored as a base table plus delta folders."""
+    return spark.read.schema(SEEN_POSTS).parquet(*paths)
 
 
 def publish_posts(
@@ -53,10 +55,11 @@ def publish_posts(
     paths: RunPaths,
     segment: int | None = None,
 ) -> DataFrame:
-    """Stage ``new_posts`` (post fields plus polled_at), publish them, write the merged history.
+    """Stage ``new_posts`` (post fields plus polled_at), publish them, write the history delta.
 
-    With ``segment`` (a micro-batch id) every output is replaced when the same segment is
-    written again, so a retried batch publishes nothing twice. Returns the staged posts.
+    ``new_posts`` must already exclude ``history``. With ``segment`` (a micro-batch id) every
+    output is replaced when the same segment is written again, so a retried batch publishes
+    nothing twice. Returns the staged posts.
     """
     mode = "errorifexists" if segment is None else "overwrite"
     new_posts.write.mode(mode).parquet(paths.posts)
@@ -66,5 +69,5 @@ def publish_posts(
         append_records(spark, records, paths.log)
     else:
         write_segment(records, paths.log, segment)
-    merge_history(history, staged).write.mode(mode).parquet(paths.history_out)
+    new_history_rows(staged).write.mode(mode).parquet(paths.history_out)
     return staged

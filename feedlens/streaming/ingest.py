@@ -4,8 +4,8 @@ One query per feed. Stories and comments need two payload tables of the same pol
 stream to stream on the poll time (and id or video), with a watermark on the poll time so the
 join state is dropped once a poll is complete. Every micro-batch keeps the first occurrence of
 each post in the feed's order, removes posts the feed's history holds, publishes the rest
-under the batch id and writes the next history version, so a retried batch changes nothing
-and a restart continues from the last committed batch.
+under the batch id and adds the batch's new pairs as a history delta, so a retried batch
+changes nothing and a restart continues from the last committed batch.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators import ingest as ing
-from feedlens.plans.publish import RunPaths, publish_posts
+from feedlens.plans.publish import RunPaths, publish_posts, read_history
 from feedlens.schemas import COMMENT_SOURCE, HEADLINE_SOURCE, POST_FIELDS, STORY_SOURCE
 from feedlens.streaming.jobs import Trigger, _start
-from feedlens.streaming.sinks import latest_version
+from feedlens.streaming.sinks import versions
 
 POLL_DELAY = "1 hour"
 
@@ -51,8 +51,11 @@ def run_feed(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = latest_version(spark, hist_folder, below=batch_id)
-        history = prev if prev is not None else history_start
+        deltas = versions(spark, hist_folder)
+        earlier = [f"{hist_folder}/v={v}" for v in deltas if v < batch_id]
+        history = history_start
+        if earlier:
+            history = history.unionByName(read_history(spark, *earlier))
         new = ing.unseen_posts(ing.first_seen(batch), history)
         paths = RunPaths(
             f"{folder}/posts/feed={feed}/batch_id={batch_id}", f"{folder}/log", f"{hist_folder}/v={batch_id}"
