@@ -264,3 +264,57 @@ def payloads_to_window_metrics(spark: SparkSession, root: str) -> DataFrame:
     scorer = LexiconScorer.from_table(table(spark, root, "lexicon_terms"))
     scored = score_sentiment(posts, scorer, key=("source", "id"))
     return windowed_sentiment(scored, time_col="polled_at")
+
+
+def ingest_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per feed after each ingest step: listed, within the request limit, resolved (a
+    fetched item or thread; for headlines an article that is present), usable, first seen,
+    and new (absent from the seen history).
+
+    Shows where each feed loses rows (dead items, blank titles, repeats, ids already emitted).
+    Every count is a partial aggregate over one step's rows; the steps share the scans.
+    """
+    t = _tables(spark, root)
+    seen = table(spark, root, "seen_posts")
+
+    def n(df: DataFrame, feed: str, step: int, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(feed).alias("feed"), F.lit(step).alias("step"), F.lit(name).alias("stage"), "n"
+        )
+
+    stories = payloads.story_ids(t["story_listings"])
+    limited = ing.newest_stories(t["story_listings"])
+    resolved = ing.story_lookup_join(limited, t["story_items"])
+    usable = ing.titled_story_filter(resolved)
+    s_first, h_first, c_first = _first_seen_feeds(t)
+    arts = payloads.headline_articles(ing.tracked_headline_pages(t["headline_pages"]))
+    arts_limited = ing.top_headlines_per_category(ing.tracked_headline_pages(t["headline_pages"]))
+    present = F.lit(False)
+    for c in ("url", "title", "description", "author", "published_at"):
+        present = present | F.col(c).isNotNull()
+    vids = payloads.search_videos(ing.tracked_searches(t["video_searches"]))
+    threads = ing.newest_videos_and_comments(ing.tracked_searches(t["video_searches"]), t["comment_pages"])
+    parts = [
+        n(stories, "hackernews", 1, "listed"),
+        n(limited, "hackernews", 2, "within_limit"),
+        n(resolved, "hackernews", 3, "resolved"),
+        n(usable, "hackernews", 4, "usable"),
+        n(s_first, "hackernews", 5, "first_seen"),
+        n(ing.unseen_posts(s_first, seen), "hackernews", 6, "new"),
+        n(arts, "newsapi", 1, "listed"),
+        n(arts_limited, "newsapi", 2, "within_limit"),
+        n(arts_limited.filter(present), "newsapi", 3, "resolved"),
+        n(ing.usable_articles(arts_limited), "newsapi", 4, "usable"),
+        n(h_first, "newsapi", 5, "first_seen"),
+        n(ing.unseen_posts(h_first, seen), "newsapi", 6, "new"),
+        n(vids, "youtube", 1, "listed"),
+        n(vids.filter(F.col("video_position") <= ing.VIDEOS_PER_SEARCH), "youtube", 2, "within_limit"),
+        n(threads, "youtube", 3, "resolved"),
+        n(ing.usable_threads(threads), "youtube", 4, "usable"),
+        n(c_first, "youtube", 5, "first_seen"),
+        n(ing.unseen_posts(c_first, seen), "youtube", 6, "new"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

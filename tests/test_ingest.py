@@ -41,3 +41,17 @@ def test_history_merge_keeps_every_pair(spark, small):
     got = {(r["source"], r["id"]) for r in merged.collect()}
     assert seen <= got
     assert merged.count() == len(got)
+
+
+def test_funnel_ends_in_the_new_posts(spark, medium):
+    rows = pi.ingest_funnel(spark, medium).collect()
+    by = {(r["feed"], r["stage"]): r["n"] for r in rows}
+    new = {}
+    for r in pi.unseen_posts_anti_join(spark, medium).collect():
+        new[r["source"]] = new.get(r["source"], 0) + 1
+    for feed in ("hackernews", "newsapi", "youtube"):
+        assert by[(feed, "new")] == new.get(feed, 0)
+        steps = sorted((r["step"], r["n"]) for r in rows if r["feed"] == feed)
+        assert [s for s, _ in steps] == [1, 2, 3, 4, 5, 6]
+        assert by[(feed, "first_seen")] <= by[(feed, "usable")] <= by[(feed, "resolved")]
+        assert by[(feed, "new")] <= by[(feed, "first_seen")]
