@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from feedlens.functions.text import headline_text, url_fingerprint
 from feedlens.schemas import COMMENT_SOURCE, HEADLINE_SOURCE, POST_FIELDS, STORY_SOURCE
 from feedlens.sources.payloads import (
-    comment_threads,
     headline_articles,
     search_videos,
     story_ids,

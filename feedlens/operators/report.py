@@ -212,7 +212,10 @@ def topic_flow_check(
 __all__ = [
     "ENRICHED_FIELDS",
     "FEED_COLUMNS",
+    "report_records",
+    "parse_report_records",
     "union_report_feed",
+    "report_buffer",
     "recent_buffer",
     "latest_events",
     "report_totals",

@@ -17,7 +17,7 @@ from feedlens.schemas import ENRICHED_TOPIC, METRIC_FIELDS, METRIC_KEY, POST_FIE
 from feedlens.session import new_run_dir
 from feedlens.sources.topics import read_log, stream_log
 from feedlens.streaming import jobs
-from feedlens.streaming.sinks import last_per_key, latest_version, read_batches
+from feedlens.streaming.sinks import last_per_key, read_batches, read_upserted
 
 ENVELOPE_COLUMNS = ("topic", "partition", "offset", "timestamp", "value")
 
@@ -68,7 +68,7 @@ def window_metrics_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The stored metrics table after upserting every micro-batch of changed windows."""
     folder = new_run_dir(spark, "metrics-upsert")
     run_windowed_metrics(spark, log_path(root), folder, upsert=True)
-    return latest_version(spark, f"{folder}/metrics").select(*METRIC_FIELDS)
+    return read_upserted(spark, f"{folder}/metrics").select(*METRIC_FIELDS)
 
 
 def stream_fused_sentiment_metrics(spark: SparkSession, root: str) -> DataFrame:

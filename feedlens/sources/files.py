@@ -9,18 +9,20 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def partition_values(spark: SparkSession, pattern: str, key: str) -> list[int]:
-    """Integer values of partition folders ``<key>=<n>`` matching the glob ``pattern``."""
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files or folders matching the glob ``pattern``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(pattern)
     statuses = path.getFileSystem(conf).globStatus(path)
+    return [] if statuses is None else [st.getPath().getName() for st in statuses]
+
+
+def partition_values(spark: SparkSession, pattern: str, key: str) -> list[int]:
+    """Integer values of partition folders ``<key>=<n>`` matching the glob ``pattern``."""
     out = []
-    if statuses is None:
-        return out
-    for st in statuses:
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{key}="):
+    for name in names(spark, pattern):
+        if name.startswith(f"{key}="):
             try:
                 out.append(int(name[len(key) + 1:]))
             except ValueError:

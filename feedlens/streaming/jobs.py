@@ -86,7 +86,7 @@ def run_metric_changelog(
             if log is not None:
                 publish_batch(metric_records(batch), log, batch_id)
             if table is not None:
-                upsert_by_key(spark, table, batch, batch_id, METRIC_KEY)
+                upsert_by_key(spark, table, batch, batch_id, METRIC_KEY, F.substring("window_start", 1, 10))
         finally:
             batch.unpersist()
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.sources.files import partition_values
+from feedlens.sources.files import names, partition_values
 from feedlens.sources.topics import write_segment
 
 
@@ -37,33 +37,54 @@ def publish_batch(records: DataFrame, log: str, batch_id: int) -> None:
 
 
 def upsert_by_key(
-    spark: SparkSession, folder: str, changed: DataFrame, batch_id: int, key: Sequence[str]
+    spark: SparkSession,
+    folder: str,
+    changed: DataFrame,
+    batch_id: int,
+    key: Sequence[str],
+    part: Column,
 ) -> None:
-    """Merge ``changed`` rows into the table kept under ``folder`` by ``key``.
-
-    Every batch writes a full new version ``folder/v=<batch_id>``: the previous version minus
-    the changed keys, plus the changed rows. Keys compare null-safely, so a null label is a key
-    of its own. Writing a version again from the same previous version gives the same table,
-    so a retried batch changes nothing. Readers take the greatest version.
+    """Merge ``changed`` rows into the table under ``folder/table`` by ``key``.
+
+    The table is partitioned by ``part`` (for window metrics, the window's date). Only the
+    partitions the batch touches are read, merged (stored rows minus the changed keys, plus the
+    changed rows; keys compare null-safely, so a null label is a key of its own), staged under
+    the batch id, and written back with dynamic partition overwrite, so the cost follows the
+    batch, not the table. Running a batch again merges the same rows into the same partitions
+    and leaves the table unchanged.
     """
-    prev = latest_version(spark, folder, below=batch_id)
-    if prev is None:
-        merged = changed
-    else:
-        cond = [prev[k].eqNullSafe(changed[k]) for k in key]
-        kept = prev.join(changed.select(*key), cond, "left_anti")
-        merged = kept.unionByName(changed.select(*prev.columns))
-    merged.write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
+    table = f"{folder}/table"
+    changed = changed.withColumn("_part", part)
+    touched = [r["_part"] for r in changed.select("_part").distinct().collect()]
+    merged = changed
+    if partition_values_exist(spark, table):
+        stored = spark.read.parquet(table).filter(F.col("_part").isin(touched))
+        cond = [stored[k].eqNullSafe(changed[k]) for k in key]
+        kept = stored.join(changed.select(*key), cond, "left_anti")
+        merged = kept.unionByName(changed.select(*kept.columns))
+    staged = f"{folder}/staging/batch_id={batch_id}"
+    merged.write.mode("overwrite").parquet(staged)
+    (
+        spark.read.parquet(staged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_part")
+        .parquet(table)
+    )
+
+
+def partition_values_exist(spark: SparkSession, table: str) -> bool:
+    return bool(names(spark, f"{table.rstrip('/')}/_part=*"))
+
+
+def read_upserted(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The upserted table under ``folder`` without its partition column, or None if empty."""
+    table = f"{folder}/table"
+    if not partition_values_exist(spark, table):
+        return None
+    return spark.read.parquet(table).drop("_part")
 
 
 def versions(spark: SparkSession, folder: str) -> list[int]:
     """Version numbers present under ``folder`` (listed by name, no data read)."""
     return partition_values(spark, f"{folder.rstrip('/')}/v=*", "v")
-
-
-def latest_version(spark: SparkSession, folder: str, below: int | None = None) -> DataFrame | None:
-    """The newest version of an upserted table (older than ``below`` when given)."""
-    vs = [v for v in versions(spark, folder) if below is None or v < below]
-    if not vs:
-        return None
-    return spark.read.parquet(f"{folder}/v={vs[-1]}")

@@ -76,7 +76,7 @@ def test_restart_resumes_state_and_emits_nothing_new(spark):
 
 
 def test_upserted_table_equals_last_updates(spark):
-    from feedlens.streaming.sinks import latest_version
+    from feedlens.streaming.sinks import read_upserted
 
     landing = tempfile.mkdtemp(prefix="run-")
     folder = tempfile.mkdtemp(prefix="run-")
@@ -85,7 +85,7 @@ def test_upserted_table_equals_last_updates(spark):
         _land(spark, landing, i, b, off)
         off += len(b)
     final = run_windowed_metrics(spark, f"{landing}/part*/*.parquet", f"{folder}/m", max_files_per_trigger=1, upsert=True)
-    table = latest_version(spark, f"{folder}/m/metrics")
+    table = read_upserted(spark, f"{folder}/m/metrics")
     assert sorted(map(tuple, table.select(*final.columns).collect())) == sorted(map(tuple, final.collect()))
 
 
