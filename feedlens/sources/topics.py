@@ -39,8 +39,12 @@ def stream_log(
     topics: Iterable[str] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Follow the file log as a stream; each new file is read once, tracked by the checkpoint."""
-    reader = spark.readStream.schema(ENVELOPE)
+    """Follow the file log as a stream; each new file is read once, tracked by the checkpoint.
+
+    Files removed by retention before they are read are skipped instead of failing the query,
+    as a Kafka source with failOnDataLoss=false skips offsets that are gone.
+    """
+    reader = spark.readStream.schema(ENVELOPE).option("ignoreMissingFiles", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(stream_path(spark, path)).select(*ENVELOPE_COLUMNS)

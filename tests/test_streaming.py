@@ -123,3 +123,24 @@ def test_streamed_ingest_equals_batch_ingest(spark, small):
     keys = [(r[1], r[0]) for r in got]
     assert len(keys) == len(set(keys))
     assert same_rows(got, rows_of(pi.unseen_posts_anti_join(spark, small)))
+
+
+def test_follow_survives_files_lost_to_retention(spark):
+    import os
+    import shutil
+
+    from feedlens.sources.topics import stream_log
+    from feedlens.streaming import jobs
+
+    landing = tempfile.mkdtemp(prefix="run-")
+    folder = tempfile.mkdtemp(prefix="run-")
+    for i, b in enumerate(BATCHES[:2]):
+        _land(spark, landing, i, b, 10 * i)
+    path = f"{landing}/part*/*.parquet"
+    jobs.drain([jobs.run_append(stream_log(spark, path), f"{folder}/ckpt", f"{folder}/out")])
+    # the folder removed here is one this test created and the stream has already read
+    shutil.rmtree(os.path.join(landing, "part0000"))
+    _land(spark, landing, 2, BATCHES[4], 50)
+    jobs.drain([jobs.run_append(stream_log(spark, path), f"{folder}/ckpt", f"{folder}/out")])
+    offsets = sorted(r["offset"] for r in spark.read.parquet(f"{folder}/out").collect())
+    assert offsets == [0, 1, 10, 11, 50]
