@@ -36,12 +36,18 @@ def decode_fields(
 
     The parse sits inside a one-row generator, so later filters on decoded fields cannot be
     pushed below it and re-parse the text once per tested field; each value is parsed once.
-    Asking for fewer ``fields`` lets the parser skip the rest.
+    Asking for fewer ``fields`` lets the parser skip the rest. Without ``keep_flag`` the
+    value is tokenized once; the flag costs a second pass.
     """
     wanted = T.StructType([f for f in schema.fields if fields is None or f.name in fields])
     text = value_text("value")
-    obj = is_json_object(text)
-    rec = F.struct(obj.alias("is_object"), F.when(obj, F.from_json(text, wanted)).alias("d"))
+    if keep_flag:
+        obj = is_json_object(text)
+        rec = F.struct(obj.alias("is_object"), F.when(obj, F.from_json(text, wanted)).alias("d"))
+    else:
+        # from_json alone already yields all-null fields for arrays, scalars and broken text;
+        # the separate object test is a second pass over the text, paid only when asked for
+        rec = F.struct(F.lit(None).cast("boolean").alias("is_object"), F.from_json(text, wanted).alias("d"))
     tmp = df.select(
         F.col("topic").alias("topic_name"),
         F.col("partition"),
