@@ -205,14 +205,24 @@ def run_fan_out(
     return [q1, q2]
 
 
-def stop_all_when_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until one query ends (or fails), then stop the rest, as a single service would."""
+def stop_all_when_any_stops(queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Block until one of ``queries`` ends (stopped or failed), then stop the rest, as one
+    service would; re-raise the failure if there was one.
+
+    Waits on these queries only, so queries that ended earlier in the session do not count.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            for q in queries:
+                if q.awaitTermination(poll_seconds):
+                    break
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
 
 
 def drain(queries: list[StreamingQuery]) -> None:

@@ -144,3 +144,22 @@ def test_follow_survives_files_lost_to_retention(spark):
     jobs.drain([jobs.run_append(stream_log(spark, path), f"{folder}/ckpt", f"{folder}/out")])
     offsets = sorted(r["offset"] for r in spark.read.parquet(f"{folder}/out").collect())
     assert offsets == [0, 1, 10, 11, 50]
+
+
+def test_fan_out_stops_all_when_one_stops(spark):
+    import threading
+
+    from feedlens.sources.topics import stream_log
+    from feedlens.streaming import jobs
+
+    landing = tempfile.mkdtemp(prefix="run-")
+    folder = tempfile.mkdtemp(prefix="run-")
+    _land(spark, landing, 0, BATCHES[0], 0)
+    env = stream_log(spark, f"{landing}/part*/*.parquet")
+    running = jobs.Trigger(available_now=False, interval="1 second")
+    qs = jobs.run_fan_out(env, f"{folder}/ckpt", f"{folder}/preview", f"{folder}/changes", f"{folder}/log", running)
+    stopper = threading.Timer(5.0, qs[0].stop)
+    stopper.start()
+    jobs.stop_all_when_any_stops(qs, poll_seconds=0.5)
+    stopper.join()
+    assert not any(q.isActive for q in qs)
