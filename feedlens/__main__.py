@@ -2,7 +2,9 @@
 
 JOB is the name of a job in ``feedlens.plans`` (for instance ``windowed_sentiment`` or
 ``ingest_story_posts``); ROOT is the landing folder. The result is written as Parquet to PATH,
-or its first rows are printed. The same works under ``spark-submit``.
+or its first rows are printed. ``python -m feedlens --serve LOG FOLDER`` instead runs the
+window-metric service over the message log at LOG until one of its queries stops. The same
+works under ``spark-submit``.
 """
 
 from __future__ import annotations
@@ -27,14 +29,15 @@ def find_job(name: str):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="feedlens", description=__doc__.splitlines()[0])
-    parser.add_argument("job")
-    parser.add_argument("root", help="landing folder holding <table>.parquet")
+    parser.add_argument("--serve", action="store_true", help="run the window-metric service")
+    parser.add_argument("job", help="job name, or the message log path with --serve")
+    parser.add_argument("root", help="landing folder holding <table>.parquet, or the service folder with --serve")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
-    job = find_job(args.job)
-    spark = SparkSession.builder.appName(f"feedlens-{args.job}").getOrCreate()
+    job = None if args.serve else find_job(args.job)
+    spark = SparkSession.builder.appName("feedlens-service" if args.serve else f"feedlens-{args.job}").getOrCreate()
     conf = spark.conf
     if conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         # large dedup and window state belongs on disk-backed state stores
@@ -42,6 +45,9 @@ def main(argv: list[str] | None = None) -> int:
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
+    if args.serve:
+        streams.serve_metrics(spark, args.job, args.root)
+        return 0
     result = job(spark, args.root)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

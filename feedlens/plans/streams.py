@@ -153,3 +153,16 @@ def stream_ingest_posts(spark: SparkSession, root: str) -> DataFrame:
     streams = {n: stream_table(spark, root, n) for n in names}
     jobs.drain(run_ingest_streams(spark, streams, table(spark, root, "seen_posts"), folder))
     return emitted_posts(spark, folder)
+
+
+def serve_metrics(
+    spark: SparkSession, log: str, folder: str, trigger: jobs.Trigger = jobs.Trigger(available_now=False)
+) -> None:
+    """The window-metric service: follow the enriched topic of ``log`` and keep the post
+    preview (console and table), the metric view and the metrics topic current, until any
+    of its queries stops; then stop the rest. Restarting on ``folder`` resumes every query.
+    """
+    env = stream_log(spark, log, [ENRICHED_TOPIC])
+    queries = jobs.run_fan_out(env, f"{folder}/checkpoint", f"{folder}/preview", f"{folder}/changes", f"{folder}/log", trigger)
+    queries += jobs.run_console(env, f"{folder}/console", trigger)
+    jobs.stop_all_when_any_stops(queries)
