@@ -302,35 +302,50 @@ def union_raw_posts(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def first_seen(candidates: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+def first_seen(candidates: DataFrame, extra_keys: Sequence[str] = (), source: str | None = None) -> DataFrame:
     """One post per (source, id): the first by the ``_order`` column; adds its ``polled_at``.
 
-    ``extra_keys`` split the groups further (for instance one group per day). Ties in
-    ``_order`` between differing rows may keep either.
+    ``extra_keys`` split the groups further (for instance one group per day). For the
+    candidates of a single feed pass its ``source``: the groups are then keyed by id alone, so
+    the result is partitioned the way a later anti join on id needs it. Ties in ``_order``
+    between differing rows may keep either.
     """
     payload = F.struct(*[F.col(c) for c in POST_FIELDS if c not in ("source", "id")], F.col("polled_at"))
-    keys = ("source", "id", *extra_keys)
+    keys = ("id", *extra_keys) if source is not None else ("source", "id", *extra_keys)
     best = candidates.groupBy(*keys).agg(F.min_by(payload, F.col("_order")).alias("p"))
+    src = F.lit(source).alias("source") if source is not None else F.col("source")
     return best.select(
-        *[F.col(c) if c in ("source", "id") else F.col(f"p.{c}").alias(c) for c in POST_FIELDS],
+        *[src if c == "source" else F.col(c) if c == "id" else F.col(f"p.{c}").alias(c) for c in POST_FIELDS],
         F.col("p.polled_at").alias("polled_at"),
         *extra_keys,
     )
 
 
-def unseen_posts(posts: DataFrame, history: DataFrame, prefilter: bool = False) -> DataFrame:
+def unseen_posts(
+    posts: DataFrame, history: DataFrame, prefilter: bool = False, source: str | None = None
+) -> DataFrame:
     """Posts whose exact (source, id) is absent from the history; repeats in it change nothing.
 
+    The history's keys are deduplicated first, so copies of one pair collapse map-side before
+    the shuffle. For the posts of a single feed pass its ``source``: the join then runs on id
+    alone against that source's history, matching how ``first_seen`` partitioned the posts, so
+    neither side is shuffled twice.
+
     The history only grows. With ``prefilter`` it is first semi-joined to the keys of the new
     posts (adaptive execution broadcasts those keys when it measures them small, so the
     history is only scanned, never shuffled whole), and the posts are anti-joined to that
-    small overlap. This reads ``posts`` twice, so use it when they are already materialized;
-    otherwise a single anti join computes them once.
+    small overlap. This reads ``posts`` twice, so use it when they are already materialized.
     """
-    right = history.select("source", "id")
+    if source is not None:
+        keys = ["id"]
+        right = history.filter(F.col("source") == F.lit(source)).select("id")
+    else:
+        keys = ["source", "id"]
+        right = history.select("source", "id")
     if prefilter:
-        right = right.join(posts.select("source", "id"), ["source", "id"], "left_semi")
-    return posts.join(right, ["source", "id"], "left_anti").select(
+        right = right.join(posts.select(*keys), keys, "left_semi")
+    right = right.distinct()
+    return posts.join(right, keys, "left_anti").select(
         *POST_FIELDS, *[c for c in posts.columns if c not in POST_FIELDS]
     )
 

@@ -14,7 +14,7 @@ from feedlens.operators.enrich import LexiconScorer, non_blank, score_sentiment
 from feedlens.operators.metrics import windowed_sentiment
 from feedlens.plans.common import table
 from feedlens.plans.publish import RunPaths, publish_posts, read_history
-from feedlens.schemas import POST_FIELDS
+from feedlens.schemas import COMMENT_SOURCE, HEADLINE_SOURCE, POST_FIELDS, STORY_SOURCE
 from feedlens.session import new_run_dir
 from feedlens.sources import payloads
 from feedlens.sources.landing import table_path
@@ -129,11 +129,14 @@ def union_raw_posts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dedup and history
 
+FEED_SOURCES = (STORY_SOURCE, HEADLINE_SOURCE, COMMENT_SOURCE)
+
+
 def _first_seen_feeds(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
-        ing.first_seen(ing.story_candidates(t["story_listings"], t["story_items"])),
-        ing.first_seen(ing.headline_candidates(t["headline_pages"])),
-        ing.first_seen(ing.comment_candidates(t["video_searches"], t["comment_pages"])),
+        ing.first_seen(ing.story_candidates(t["story_listings"], t["story_items"]), source=STORY_SOURCE),
+        ing.first_seen(ing.headline_candidates(t["headline_pages"]), source=HEADLINE_SOURCE),
+        ing.first_seen(ing.comment_candidates(t["video_searches"], t["comment_pages"]), source=COMMENT_SOURCE),
     )
 
 
@@ -149,7 +152,8 @@ def first_seen_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def _unseen_with_time(spark: SparkSession, root: str, history: DataFrame | None = None) -> DataFrame:
     hist = history if history is not None else table(spark, root, "seen_posts")
-    return ing.unseen_posts(_first_seen_all(_tables(spark, root)), hist)
+    feeds = [ing.unseen_posts(f, hist, source=s) for f, s in zip(_first_seen_feeds(_tables(spark, root)), FEED_SOURCES)]
+    return feeds[0].unionByName(feeds[1]).unionByName(feeds[2])
 
 
 def unseen_posts_anti_join(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +189,7 @@ def _ingest_one_feed(spark: SparkSession, root: str, feed: int, name: str) -> Da
     _first_seen_feeds(t)[feed].write.parquet(f"{run}/first_seen")
     posts = spark.read.parquet(f"{run}/first_seen")
     history = table(spark, root, "seen_posts")
-    new = ing.unseen_posts(posts, history, prefilter=True)
+    new = ing.unseen_posts(posts, history, prefilter=True, source=FEED_SOURCES[feed])
     staged = publish_posts(spark, new, history, RunPaths.under(run))
     return staged.select(*POST_FIELDS)
 
@@ -232,7 +236,7 @@ def ingest_runs(
         ing.headline_candidates(in_range["headline_pages"]),
         ing.comment_candidates(in_range["video_searches"], in_range["comment_pages"]),
     )
-    daily = [ing.first_seen(c.withColumn("run", day), extra_keys=("run",)) for c in feeds]
+    daily = [ing.first_seen(c.withColumn("run", day), ("run",), src) for c, src in zip(feeds, FEED_SOURCES)]
     daily[0].unionByName(daily[1]).unionByName(daily[2]).write.partitionBy("run").parquet(f"{folder}/daily")
     history_paths = [history_path]
     for i in range(1, days + 1):

@@ -56,7 +56,7 @@ def run_feed(
         history = history_start
         if earlier:
             history = history.unionByName(read_history(spark, *earlier))
-        new = ing.unseen_posts(ing.first_seen(batch), history)
+        new = ing.unseen_posts(ing.first_seen(batch, source=feed), history, source=feed)
         paths = RunPaths(
             f"{folder}/posts/feed={feed}/batch_id={batch_id}", f"{folder}/log", f"{hist_folder}/v={batch_id}"
         )
