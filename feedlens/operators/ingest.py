@@ -3,8 +3,9 @@
 Every feed ends in the same ten post fields. "First seen wins" dedup is a grouped ``min_by``
 over each feed's order, which Spark runs as a partial aggregate before the shuffle: a post
 repeated in every poll (a trending video, a long-lived headline) is reduced on the map side,
-so no single task receives all of its copies. The seen-history check is an anti join that
-Spark may broadcast only when the history is measured small at run time.
+so no single task receives all of its copies. The seen-history check is an anti join against
+the history's deduplicated keys; per feed it runs on id alone, so both sides arrive already
+partitioned by their aggregates.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ VIDEOS_PER_SEARCH = 5
 THREADS_PER_PAGE = 20
 
 
-
 def _null_str() -> Column:
     return F.lit(None).cast("string")
 
