@@ -122,10 +122,7 @@ def run_enrichment(
         try:
             write_batch(batch, output, batch_id)
             if log is not None:
-                recs = enriched_records(batch)
-                from feedlens.sources.topics import write_segment
-
-                write_segment(recs.select("topic", "value"), log, batch_id, timestamp=None)
+                publish_batch(enriched_records(batch).select("topic", "value"), log, batch_id)
         finally:
             batch.unpersist()
 

@@ -109,3 +109,37 @@ def test_each_python_model_runs_once(spark, small):
     out = en.enrich_posts(posts, s, g, pe.KEY).filter(F.col("sentiment") == "positive")
     plan = _plan(out)
     assert plan.count("ArrowEvalPython") == 2
+
+
+def test_hot_groups_are_reduced_before_the_shuffle(spark, medium):
+    """Dedup, window metrics and changelog compaction aggregate partially on the map side."""
+    t = pi._tables(spark, medium)
+    dedup = _plan(ing.first_seen(ing.comment_candidates(t["video_searches"], t["comment_pages"])))
+    assert "partial_min_by" in dedup and "partial_collect_set" in dedup
+    assert "partial_count" in _plan(windowed_sentiment(valid_enriched(spark, medium)))
+    from feedlens.plans import metrics as pm
+
+    assert "partial_max_by" in _plan(pm.metrics_changelog_compaction(spark, medium))
+
+
+def test_a_post_holding_a_third_of_all_rows(spark):
+    """Made-up candidates where one post id holds a third of the rows: one row, the earliest."""
+    import datetime as dt
+
+    rows = []
+    for i in range(300):
+        hot = i % 3 == 0
+        rows.append((f"{'hot' if hot else 'p' + str(i)}", dt.datetime(2024, 5, 6, 0, 0, i % 60, tzinfo=dt.timezone.utc), 300 - i))
+    df = spark.createDataFrame(rows, "thread_id string, polled_at timestamp, pos int").select(
+        F.col("thread_id").alias("id"),
+        F.lit("youtube").alias("source"),
+        F.concat(F.lit("text "), F.col("pos").cast("string")).alias("text"),
+        F.lit("").alias("author"), F.lit("q").alias("topic"), F.lit(None).cast("string").alias("url"),
+        F.lit("v").alias("video_id"), F.lit("").alias("created_at"), F.lit(None).cast("int").alias("score"),
+        F.lit(0).alias("like_count"), "polled_at", F.struct("polled_at", "pos").alias("_order"),
+    ).repartition(7)
+    out = {r["id"]: r for r in ing.first_seen(df, source="youtube").collect()}
+    assert len(out) == 201
+    hot = [r for r in rows if r[0] == "hot"]
+    best = min(hot, key=lambda r: (r[1], r[2]))
+    assert out["hot"]["text"] == f"text {best[2]}"
