@@ -124,3 +124,26 @@ def test_join_forms_equal_inline_forms(spark, medium):
     g1 = en.extract_entities(posts, en.Gazetteer.from_table(gaz), pe.KEY).select(*pe.KEY, "entities")
     g2 = en.extract_entities(posts, en.GazetteerJoin(gaz), pe.KEY).select(*pe.KEY, "entities")
     assert same_rows(rows_of(g1), rows_of(g2))
+
+
+def test_pretrained_jobs_with_stub_models(spark, small, monkeypatch):
+    """The pretrained-model jobs, run with made-up stand-ins for the two models."""
+
+    def one(t):
+        return {"label": "POSITIVE" if len(t) % 2 else "NEGATIVE", "score": 0.5 + (len(t) % 50) / 100}
+
+    def pipeline(texts):
+        return [one(t) for t in texts] if isinstance(texts, list) else [one(texts)]
+
+    def nlp(text):
+        return _Doc([_Ent(w, "ORG" if w.istitle() else "LOC") for w in text.split()[:3]])
+
+    monkeypatch.setattr(en, "load_pretrained_sentiment", lambda: pipeline)
+    monkeypatch.setattr(en, "load_pretrained_entities", lambda: nlp)
+    scored = pe.score_sentiment_pretrained(spark, small)
+    assert scored.columns == ["topic_name", "partition", "offset", "sentiment", "confidence"]
+    rows = scored.collect()
+    assert rows and all(r["sentiment"] in ("positive", "negative") and 0.5 <= r["confidence"] <= 1 for r in rows)
+    ents = pe.extract_entities_pretrained(spark, small).collect()
+    assert len(ents) == len(rows)
+    assert all(e["label"] == "ORG" for r in ents for e in r["entities"])
