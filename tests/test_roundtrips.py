@@ -141,3 +141,67 @@ def test_buffer_is_the_latest_200_objects(spark, medium):
     assert got == want
     latest = [(r["topic_name"], r["partition"], r["offset"]) for r in pr.latest_events(spark, medium).collect()]
     assert latest == [x[1:] for x in sorted(recs)[-20:]]
+
+
+def _utf8_objects(root, topics):
+    out = {}
+    for r in _records(root):
+        if r["topic"] not in topics or r["value"] is None:
+            continue
+        try:
+            obj = json.loads(r["value"].decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        out[(r["topic"], r["partition"], r["offset"])] = obj if isinstance(obj, dict) else None
+    return out
+
+
+def test_preview_matches_python(spark, medium):
+    objs = _utf8_objects(medium, {"enriched.nlp"})
+    want = sorted(
+        (o.get("id"), o.get("source"), o.get("text"))
+        for o in objs.values()
+        if o is not None and o.get("id") is not None and o.get("source") is not None
+        and isinstance(o.get("id"), str) and isinstance(o.get("source"), str) and isinstance(o.get("text"), (str, type(None)))
+    )
+    got = sorted(
+        (r["id"], r["source"], r["text"])
+        for r in pm.post_preview(spark, medium).collect()
+        if "�" not in (r["text"] or "")
+    )
+    assert got == want
+
+
+def test_model_text_and_blank_filter_match_python(spark, medium):
+    objs = _utf8_objects(medium, {"raw.hackernews", "raw.newsapi", "raw.youtube"})
+    model = {(r["topic_name"], r["partition"], r["offset"]): r["model_text"] for r in pe.model_input_text(spark, medium).collect()}
+    kept = {(r["topic_name"], r["partition"], r["offset"]): r["text"] for r in pe.blank_text_filter(spark, medium).collect()}
+    for k, o in objs.items():
+        text = o.get("text") if o is not None else None
+        text = text if isinstance(text, str) else None
+        assert model[k] == (text[:512] if text is not None else None)
+        if text is not None and text[:512].strip():
+            assert kept[k] == text
+        else:
+            assert k not in kept
+
+
+def test_replay_scan_is_the_stored_records(spark, medium):
+    want = sorted(
+        (r["topic"], r["partition"], r["offset"], r["value"])
+        for r in _records(medium)
+        if r["topic"] in ("enriched.nlp", "analytics.sentiment")
+    )
+    got = sorted((r["topic"], r["partition"], r["offset"], r["value"]) for r in pm.topic_replay_scan(spark, medium).collect())
+    assert got == want
+
+
+def test_published_changelog_compacts_to_the_final_metrics(spark, small):
+    from feedlens.functions.messages import decode_metrics
+    from feedlens.operators.metrics import compact_changelog
+    from feedlens.plans import streams as ps
+
+    records = ps.metrics_changelog_sink(spark, small)
+    compacted = compact_changelog(decode_metrics(records, keep_flag=True).filter("is_object"))
+    want = sorted(map(tuple, pm.windowed_sentiment(spark, small).collect()), key=str)
+    assert sorted(map(tuple, compacted.collect()), key=str) == want
