@@ -73,3 +73,28 @@ def test_inline_scorer_on_odd_text(spark, odd):
     a = en.score_sentiment(posts, en.LexiconScorer.from_table(lex), pe.KEY).select(*pe.KEY, "sentiment", "confidence")
     b = en.score_sentiment(posts, en.LexiconJoinScorer(lex), pe.KEY).select(*pe.KEY, "sentiment", "confidence")
     assert same_rows(rows_of(a), rows_of(b))
+
+
+def test_in_order_replay_over_many_batches_equals_batch(spark, medium):
+    """The enriched log landed in six time-ordered parts and read one part per micro-batch:
+    with in-order input no window closes before its records arrive, so the last update per
+    key equals the batch result."""
+    import tempfile
+
+    from feedlens.plans.streams import run_windowed_metrics
+
+    landing = tempfile.mkdtemp(prefix="run-")
+    folder = tempfile.mkdtemp(prefix="run-")
+    env = envelopes(spark, medium, [ENRICHED_TOPIC])
+    bounds = env.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    span = (bounds["hi"] - bounds["lo"]) / 6
+    for i in range(6):
+        lo = bounds["lo"] + span * i
+        part = env.filter(F.col("timestamp") >= F.lit(lo))
+        if i < 5:
+            part = part.filter(F.col("timestamp") < F.lit(lo + span))
+        part.coalesce(1).write.parquet(f"{landing}/part{i}")
+    streamed = run_windowed_metrics(spark, f"{landing}/part*/*.parquet", f"{folder}/m", max_files_per_trigger=1)
+    batches = spark.read.parquet(f"{folder}/m/changes").select("batch_id").distinct().count()
+    assert batches >= 6
+    assert same_rows(rows_of(streamed), rows_of(pm.windowed_sentiment(spark, medium)))
