@@ -98,6 +98,44 @@ def append_records(
     return segment
 
 
+class FileTransport:
+    """The message log as Parquet files under ``path``, one folder per topic.
+
+    Same interface and envelope columns as ``KafkaTransport``, so jobs can switch between
+    them. Writes append a new segment; a stream writer keys its segments by micro-batch id,
+    so a retried batch replaces its own records.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """Bounded read of ``topics`` from their first to their last stored record."""
+        return read_log(spark, self.path, topics)
+
+    def read_stream(self, spark: SparkSession, topics: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
+        """Follow ``topics``; files lost to retention are skipped."""
+        return stream_log(spark, self.path, topics, max_files_per_trigger)
+
+    def write(self, records: DataFrame) -> None:
+        """Append ``records`` (``topic``, ``value``) without keys as a new segment."""
+        append_records(records.sparkSession, records, self.path)
+
+    def write_stream(
+        self, records: DataFrame, checkpoint: str, output_mode: str = "append", available_now: bool = False
+    ):
+        """Start a query publishing a stream of (``topic``, ``value``) records; with
+        ``available_now`` it stops once the input present at start is published."""
+
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            write_segment(batch.select("topic", "value"), self.path, batch_id)
+
+        writer = records.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
+
+
 class KafkaTransport:
     """Options for reading and writing the log on a Kafka cluster.
 

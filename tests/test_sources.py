@@ -32,3 +32,23 @@ def test_appends_get_unique_growing_offsets(spark):
     assert len(rows) == 55 and len(set(keys)) == 55
     assert min(r["offset"] for r in rows if r["offset"] > before) > before
     assert read_log(spark, log, ["raw.b"]).count() == 0
+
+
+def test_both_transports_offer_the_same_interface():
+    from feedlens.sources.topics import FileTransport
+
+    for name in ("read", "read_stream", "write", "write_stream"):
+        assert callable(getattr(FileTransport, name)) and callable(getattr(KafkaTransport, name))
+
+
+def test_file_transport_round_trip(spark):
+    from feedlens.sources.topics import FileTransport
+    from feedlens.streaming.jobs import drain
+
+    base = tempfile.mkdtemp(prefix="run-")
+    log = FileTransport(f"{base}/log")
+    log.write(spark.range(5).select(F.lit("raw.a").alias("topic"), F.col("id").cast("string").alias("value")))
+    assert sorted(r["value"] for r in log.read(spark, ["raw.a"]).collect()) == [b"0", b"1", b"2", b"3", b"4"]
+    copy = FileTransport(f"{base}/copy")
+    drain([copy.write_stream(log.read_stream(spark, ["raw.a"]), f"{base}/ckpt", available_now=True)])
+    assert sorted(r["value"] for r in copy.read(spark, ["raw.a"]).collect()) == [b"0", b"1", b"2", b"3", b"4"]
