@@ -79,6 +79,7 @@ def story_post_columns() -> list[Column]:
 
 
 def normalize_stories(items: DataFrame, keep: Sequence[str] = ("polled_at",)) -> DataFrame:
+    """Every story item as a post (repeats kept), plus the ``keep`` columns."""
     return items.select(*keep, *story_post_columns())
 
 
@@ -112,10 +113,12 @@ def story_candidates(
 def tracked_headline_pages(
     pages: DataFrame, categories: Sequence[str] = HEADLINE_CATEGORIES, language: str = HEADLINE_LANGUAGE
 ) -> DataFrame:
+    """Headline pages of the tracked language and categories (exact, case-sensitive match)."""
     return pages.filter((F.col("language") == F.lit(language)) & F.col("category").isin(list(categories)))
 
 
 def tracked_searches(searches: DataFrame, queries: Sequence[str] = VIDEO_QUERIES) -> DataFrame:
+    """Video searches of the tracked queries (exact match)."""
     return searches.filter(F.col("query").isin(list(queries)))
 
 
@@ -145,6 +148,7 @@ def top_headlines_per_category(pages: DataFrame, n: int = HEADLINES_PER_PAGE) ->
 
 
 def headline_post_columns() -> list[Column]:
+    """The ten post fields of an article, with the feed's defaults for missing values."""
     return [
         url_fingerprint(F.col("url")).alias("id"),
         F.lit(HEADLINE_SOURCE).alias("source"),
@@ -165,6 +169,7 @@ def usable_articles(articles: DataFrame) -> DataFrame:
 
 
 def normalize_headlines(articles: DataFrame, keep: Sequence[str] = ("polled_at", "language", "position")) -> DataFrame:
+    """Every usable article as a post keyed by its URL hash (repeats kept), plus ``keep``."""
     return usable_articles(articles).select(*keep, *headline_post_columns())
 
 
@@ -218,6 +223,7 @@ def newest_videos_and_comments(
 
 
 def comment_post_columns() -> list[Column]:
+    """The ten post fields of a comment thread, with the feed's defaults for missing values."""
     return [
         F.col("thread_id").alias("id"),
         F.lit(COMMENT_SOURCE).alias("source"),
@@ -238,6 +244,7 @@ def usable_threads(threads: DataFrame) -> DataFrame:
 
 
 def normalize_comments(threads: DataFrame, keep: Sequence[str] = ("polled_at",)) -> DataFrame:
+    """Every usable thread as a post; the search query becomes its topic (repeats kept)."""
     return usable_threads(threads).select(*keep, *comment_post_columns())
 
 
