@@ -98,3 +98,49 @@ def test_in_order_replay_over_many_batches_equals_batch(spark, medium):
     batches = spark.read.parquet(f"{folder}/m/changes").select("batch_id").distinct().count()
     assert batches >= 6
     assert same_rows(rows_of(streamed), rows_of(pm.windowed_sentiment(spark, medium)))
+
+
+def test_dedup_and_enrichment_across_batches_and_a_restart(spark, odd):
+    """The raw topics landed in four offset-ordered parts; two parts, a stop, then the rest."""
+    import tempfile
+
+    from feedlens.streaming import jobs
+    from feedlens.sources.topics import stream_log
+
+    landing = tempfile.mkdtemp(prefix="run-")
+    folder = tempfile.mkdtemp(prefix="run-")
+    env = envelopes(spark, odd, RAW_TOPICS)
+    cut = env.agg(F.percentile_approx("offset", [0.25, 0.5, 0.75]).alias("q")).first()["q"]
+    edges = [None, *cut, None]
+    path = f"{landing}/part*/*.parquet"
+    scorer = pe.lexicon_scorer(spark, odd)
+    tagger = pe.gazetteer(spark, odd)
+
+    def land(i):
+        part = env
+        if edges[i] is not None:
+            part = part.filter(F.col("offset") > F.lit(edges[i]))
+        if edges[i + 1] is not None:
+            part = part.filter(F.col("offset") <= F.lit(edges[i + 1]))
+        part.coalesce(1).write.parquet(f"{landing}/part{i}")
+
+    def run():
+        raw = jobs.raw_post_stream(stream_log(spark, path, RAW_TOPICS, max_files_per_trigger=1), RAW_TOPICS)
+        jobs.drain([
+            jobs.run_append(jobs.dedup_stream(raw), f"{folder}/dedup_ckpt", f"{folder}/dedup"),
+            jobs.run_enrichment(raw, scorer, tagger, f"{folder}/enrich_ckpt", f"{folder}/enriched"),
+        ])
+
+    land(0)
+    land(1)
+    run()
+    land(2)
+    land(3)
+    run()
+    keys = [(r["source"], r["id"]) for r in spark.read.parquet(f"{folder}/dedup").collect()]
+    raw = pe.raw_posts(spark, odd, ["id", "source"])
+    want = {(r["source"], r["id"]) for r in raw.filter(F.col("id").isNotNull() & F.col("source").isNotNull()).collect()}
+    assert len(keys) == len(set(keys)) and set(keys) == want
+    cols = ["topic_name", "partition", "offset", "sentiment", "confidence"]
+    streamed = spark.read.parquet(f"{folder}/enriched").select(*cols)
+    assert same_rows(rows_of(streamed), rows_of(pe.enrich_posts(spark, odd).select(*cols)))
