@@ -144,3 +144,30 @@ def test_dedup_and_enrichment_across_batches_and_a_restart(spark, odd):
     cols = ["topic_name", "partition", "offset", "sentiment", "confidence"]
     streamed = spark.read.parquet(f"{folder}/enriched").select(*cols)
     assert same_rows(rows_of(streamed), rows_of(pe.enrich_posts(spark, odd).select(*cols)))
+
+
+def test_live_totals_continue_after_a_restart(spark, odd):
+    import tempfile
+
+    from feedlens.sources.topics import stream_log
+    from feedlens.streaming import jobs
+    from feedlens.streaming.sinks import read_batches
+
+    landing = tempfile.mkdtemp(prefix="run-")
+    folder = tempfile.mkdtemp(prefix="run-")
+    env = envelopes(spark, odd, [ENRICHED_TOPIC])
+    mid = env.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    env.filter(F.col("offset") <= F.lit(mid)).coalesce(1).write.parquet(f"{landing}/part0")
+    path = f"{landing}/part*/*.parquet"
+
+    def run():
+        totals = jobs.report_totals_stream(stream_log(spark, path, [ENRICHED_TOPIC]))
+        jobs.drain([jobs.run_totals(totals, f"{folder}/ckpt", f"{folder}/totals")])
+
+    run()
+    env.filter(F.col("offset") > F.lit(mid)).coalesce(1).write.parquet(f"{landing}/part1")
+    run()
+    batches = read_batches(spark, f"{folder}/totals")
+    last = batches.orderBy(F.col("batch_id").desc()).first()
+    exact = sum(r["count"] for r in pm.all_posts_sentiment_summary(spark, odd).collect())
+    assert last["events"] == exact
