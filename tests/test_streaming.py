@@ -163,3 +163,46 @@ def test_fan_out_stops_all_when_one_stops(spark):
     jobs.stop_all_when_any_stops(qs, poll_seconds=0.5)
     stopper.join()
     assert not any(q.isActive for q in qs)
+
+
+def test_streamed_ingest_survives_a_restart(spark, small):
+    """Three days landed, a run, a stop; the other four days landed and the run restarted."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from feedlens.plans import ingest as pi
+    from feedlens.schemas import TABLES
+    from feedlens.sources.landing import read_table
+    from feedlens.streaming import jobs
+    from feedlens.streaming.ingest import emitted_posts, run_ingest_streams
+
+    from .oracle import rows_of, same_rows
+
+    landing = tempfile.mkdtemp(prefix="run-")
+    folder = tempfile.mkdtemp(prefix="run-")
+    names = ("story_listings", "story_items", "headline_pages", "video_searches", "comment_pages")
+
+    def land(days):
+        for n in names:
+            df = read_table(spark, small, n)
+            for d in days:
+                lo = dt.datetime(2024, 5, 6 + d, tzinfo=dt.timezone.utc)
+                part = df.filter((F.col("polled_at") >= F.lit(lo)) & (F.col("polled_at") < F.lit(lo + dt.timedelta(days=1))))
+                part.coalesce(1).write.parquet(f"{landing}/{n}/part{d}")
+
+    def run():
+        streams = {
+            n: spark.readStream.schema(TABLES[n]).option("maxFilesPerTrigger", "1").parquet(f"{landing}/{n}/part*/*.parquet")
+            for n in names
+        }
+        jobs.drain(run_ingest_streams(spark, streams, read_table(spark, small, "seen_posts"), folder))
+
+    land(range(3))
+    run()
+    land(range(3, 7))
+    run()
+    got = rows_of(emitted_posts(spark, folder))
+    keys = [(r[1], r[0]) for r in got]
+    assert len(keys) == len(set(keys))
+    assert same_rows(got, rows_of(pi.unseen_posts_anti_join(spark, small)))
