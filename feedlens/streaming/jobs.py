@@ -148,7 +148,11 @@ def dedup_stream(raw_posts: DataFrame) -> DataFrame:
 
 
 def bounded_dedup_stream(raw_posts: DataFrame, horizon: str = "2 hours") -> DataFrame:
-    """Dedup whose state expires ``horizon`` after the record time; an id may then return."""
+    """Dedup whose state expires ``horizon`` after the record time; an id may then return.
+
+    A pair's state is evicted at the end of the micro-batch in which the watermark passes its
+    record time plus ``horizon``; copies arriving from the next micro-batch on are new again.
+    """
     valid = raw_posts.filter(F.col("id").isNotNull() & F.col("source").isNotNull())
     return (
         valid.withWatermark("ingest_ts", horizon)

@@ -206,3 +206,30 @@ def test_streamed_ingest_survives_a_restart(spark, small):
     keys = [(r[1], r[0]) for r in got]
     assert len(keys) == len(set(keys))
     assert same_rows(got, rows_of(pi.unseen_posts_anti_join(spark, small)))
+
+
+def test_bounded_dedup_readmits_after_expiry(spark):
+    from feedlens.sources.topics import stream_log
+    from feedlens.streaming import jobs
+
+    landing = tempfile.mkdtemp(prefix="run-")
+    folder = tempfile.mkdtemp(prefix="run-")
+
+    def raw(offset, post_id, hour, minute=0):
+        return ("raw.hackernews", 0, offset, utc(2024, 1, 1, hour, minute), {"id": post_id, "source": "hackernews", "text": "t"})
+
+    # a duplicate within two hours is dropped; the state of "a" expires once the watermark
+    # passes 02:00 and is evicted at the end of that micro-batch, so "a" returns after it
+    batches = [
+        [raw(0, "a", 0), raw(1, "b", 0)],
+        [raw(2, "a", 0, 30)],
+        [raw(3, "c", 5)],
+        [raw(4, "d", 5, 5)],
+        [raw(5, "a", 5, 10)],
+    ]
+    for i, b in enumerate(batches):
+        log_frame(spark, b).coalesce(1).write.parquet(f"{landing}/part{i}")
+    stream = jobs.raw_post_stream(stream_log(spark, f"{landing}/part*/*.parquet", max_files_per_trigger=1), ["raw.hackernews"])
+    jobs.drain([jobs.run_append(jobs.bounded_dedup_stream(stream, "2 hours"), f"{folder}/ckpt", f"{folder}/out")])
+    ids = sorted(r["id"] for r in spark.read.parquet(f"{folder}/out").collect())
+    assert ids == ["a", "a", "b", "c", "d"]
