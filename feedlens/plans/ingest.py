@@ -276,6 +276,7 @@ def ingest_funnel(spark: SparkSession, root: str) -> DataFrame:
     and new (absent from the seen history).
 
     Shows where each feed loses rows (dead items, blank titles, repeats, ids already emitted).
+    For comments the first two steps count videos and the later ones threads.
     Every count is a partial aggregate over one step's rows; the steps share the scans.
     """
     t = _tables(spark, root)
