@@ -20,12 +20,14 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(F.lit(7), F.col(key)), *rows.columns).limit(size)
 
 
-def with_labels(documents: DataFrame, labels: DataFrame, label: str, learn: Column, size: int) -> DataFrame:
-    """Texts with a 0 or 1 label, for at most ``size`` labelled rows for which ``learn`` holds.
+def with_labels(
+    documents: DataFrame, labels: DataFrame, label: str, learn: Column, size: int, more: tuple[str, ...] = ()
+) -> DataFrame:
+    """Texts, and the columns of ``more``, with a 0 or 1 label, for at most ``size`` labelled rows for which ``learn`` holds.
 
     The labels are cut to ``size`` short rows before the join, so broadcasting them is safe at any
     corpus size and the texts are not shuffled.
     """
     wanted = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & learn)
     wanted = bounded_sample(wanted.select("doc_id", F.col(label).alias("label")), "doc_id", size)
-    return documents.select("doc_id", "text").join(F.broadcast(wanted), "doc_id").select("doc_id", "text", "label")
+    return documents.select("doc_id", "text", *more).join(F.broadcast(wanted), "doc_id")

@@ -41,8 +41,6 @@ class Words:
     """Words of a batch of texts; ``first[i]:first[i + 1]`` are the words of text i."""
 
     hashes: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
     first: np.ndarray
     prefixes: list[np.ndarray]
 
@@ -76,9 +74,8 @@ def hash_words(texts: pa.Array, prefixes: tuple[int, ...] = ()) -> Words:
             high += 1
         parts.append(_chunk(data[low:high], bounds, low, prefixes))
         low = high
-    columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, np.uint64)] * (3 + len(prefixes))
-    starts = columns[1].astype(np.int64)
-    return Words(columns[0], starts, columns[2].astype(np.int64), np.searchsorted(starts, bounds), columns[3:])
+    columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, np.uint64)] * (2 + len(prefixes))
+    return Words(columns[0], np.searchsorted(columns[1].astype(np.int64), bounds), columns[2:])
 
 
 def _chunk(data: np.ndarray, bounds: np.ndarray, low: int, prefixes: tuple[int, ...]) -> list[np.ndarray]:
@@ -95,4 +92,4 @@ def _chunk(data: np.ndarray, bounds: np.ndarray, low: int, prefixes: tuple[int,
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     shift = down[start]
     hashes = [mix((sums[np.minimum(end, start + n)] - sums[start]) * shift + np.uint64(n)) for n in prefixes]
-    return [mix((sums[end] - sums[start]) * shift), start + low, end + low, *hashes]
+    return [mix((sums[end] - sums[start]) * shift), start + low, *hashes]
