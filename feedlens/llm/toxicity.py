@@ -17,9 +17,8 @@ from feedlens.llm.words import Words, hash_words
 FIT_ROWS = 20_000
 THRESHOLD = 0.7
 #: A word that is no known term is judged by its first bytes, the longer beginning first.
-PREFIXES = (9, 6)
+PREFIXES = (6, 5, 4)
 MIN_DOCUMENTS = 8
-PRIOR_WEIGHT = 500.0
 #: Taken off every word's log-odds, so that ordinary text adds up to less than nothing.
 DRIFT = 0.7
 
@@ -70,13 +69,15 @@ def term_documents(labelled: DataFrame) -> DataFrame:
 def log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     """Log-odds of terms in toxic against clean texts, with a Dirichlet prior from both together.
 
-    One standard deviation is taken off, towards zero, so that rare terms need more evidence.
+    The prior weighs as much as all toxic texts: it adds to either side what a term would have in
+    them if it meant nothing. Two standard deviations are taken off, towards zero, so that rare
+    terms need more evidence.
     """
     sums = toxic.sum(), clean.sum()
-    prior = PRIOR_WEIGHT * (toxic + clean) / max(1, sum(sums))
+    prior = sums[0] * (toxic + clean) / sum(sums)
     a, b = toxic + prior, clean + prior
-    odds = np.log(a / (sums[0] + PRIOR_WEIGHT - a)) - np.log(b / (sums[1] + PRIOR_WEIGHT - b))
-    return np.sign(odds) * np.maximum(0, np.abs(odds) - np.sqrt(1 / a + 1 / b))
+    odds = np.log(a / (2 * sums[0] - a)) - np.log(b / (sums[1] + sums[0] - b))
+    return np.sign(odds) * np.maximum(0, np.abs(odds) - 2 * np.sqrt(1 / a + 1 / b))
 
 
 def word_scores(words: Words, model: ToxicityModel) -> np.ndarray:
@@ -149,9 +150,10 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and ``label`` (0 or 1) of a bounded number of rows.
 
     Four fifths give the terms, the rest sets the statistics, so that these hold for unseen text.
-    Without rows of both labels, nothing is toxic.
+    Copies of a text count once, or its ordinary words would look telling. Without rows of both
+    labels, nothing is toxic.
     """
-    labelled = labelled.checkpoint()
+    labelled = labelled.dropDuplicates(["text"]).checkpoint()
     fifth = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(5))
     terms = term_documents(labelled.where(fifth > 0)).where(F.col("toxic") + F.col("clean") >= MIN_DOCUMENTS)
     terms = terms.toPandas()
