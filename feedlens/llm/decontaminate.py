@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.tables import read
-from feedlens.llm.words import hash_words, mix
+from feedlens.llm.words import hash_words, mix, portions
 
 SEED_WORDS = 5
 MIN_SCORE = 0.6
@@ -39,7 +39,7 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     """``item_id``, ``words`` (64-bit hashes as binary), ``n`` and ``seeds`` of each test item."""
 
     def parsed(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in frames:
+        for frame in portions(frames):
             words = hash_words(frame.column("text"))
             values, whole = seeds(words.hashes, words.first)
             rows, found = [], []
@@ -81,7 +81,7 @@ def passages(documents: DataFrame, bitmap: np.ndarray, margin: int) -> DataFrame
 
     def found(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present = np.unpackbits(shared.value).astype(bool)
-        for frame in frames:
+        for frame in portions(frames):
             words = hash_words(frame.column("text"))
             values, whole = seeds(words.hashes, words.first)
             high, low = _slots(values)

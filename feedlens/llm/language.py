@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.tables import bounded_sample, fold, read
-from feedlens.llm.words import text_bytes
+from feedlens.llm.words import portions, text_bytes
 
 FIT_ROWS = 6_000
 WINDOW = 256
@@ -126,7 +126,7 @@ def fit(labelled: DataFrame) -> ByteNetwork | None:
     """
 
     def cut(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in frames:
+        for frame in portions(frames):
             rows, owner, used = windows(frame.column("text"))
             count = np.bincount(owner, minlength=frame.num_rows)
             place = np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
@@ -155,7 +155,7 @@ def identify_language(documents: DataFrame, net: ByteNetwork | None) -> DataFram
 
     def predicted(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = shared.value
-        for frame in frames:
+        for frame in portions(frames):
             names, scores = np.full(frame.num_rows, "und", object), np.zeros(frame.num_rows)
             letters = frame.column("letters").to_numpy(zero_copy_only=False)
             if net and letters.any():

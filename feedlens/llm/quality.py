@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.llm.tables import fold, read, with_labels
-from feedlens.llm.words import hash_words, text_bytes
+from feedlens.llm.words import hash_words, portions, text_bytes
 
 FIT_ROWS = 8_000
 THRESHOLD = 0.3
@@ -143,7 +143,7 @@ def fit(labelled: DataFrame, metadata: tuple[str, ...]) -> FactorisationMachine
     """
 
     def featured(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in frames:
+        for frame in portions(frames):
             sparse, dense = extract(frame.column("text"), _metadata(frame, metadata))
             offsets = pa.array(sparse.start, pa.int32())
             columns = {
@@ -177,15 +177,12 @@ def score_quality(documents: DataFrame, model: FactorisationMachine | None, meta
 
     def scored(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for frame in frames:
+        for frame in portions(frames):
             result = np.full(frame.num_rows, 0.5)
-            if model is not None and frame.num_rows:
-                step = 500
-                for at in range(0, frame.num_rows, step):
-                    part = frame.slice(at, step)
-                    sparse, dense = extract(part.column("text"), _metadata(part, metadata))
-                    dense = np.clip((dense - model.centre) / model.scale, -5, 5)
-                    result[at : at + step] = 1 / (1 + np.exp(-np.clip(predict(sparse, dense, model)[0], -30, 30)))
+            if model is not None:
+                sparse, dense = extract(frame.column("text"), _metadata(frame, metadata))
+                dense = np.clip((dense - model.centre) / model.scale, -5, 5)
+                result = 1 / (1 + np.exp(-np.clip(predict(sparse, dense, model)[0], -30, 30)))
             yield pa.RecordBatch.from_arrays([*frame.columns, pa.array(result)], [*frame.schema.names, "quality_score"])
 
     new = StructType.fromDDL("quality_score double").fields

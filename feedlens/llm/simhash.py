@@ -141,6 +141,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     )
 
 
+def drop_copies(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each near-duplicate group, all columns kept.
+
+    Of rows that repeat an id, one stays. Rows without an id cannot be told apart and stay.
+    """
+    groups = near_duplicates(documents, shingle_words).where("doc_id is not null").checkpoint()
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = documents.join(copies, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups over all ``documents``."""
     return near_duplicates(read(spark, folder, "documents"))

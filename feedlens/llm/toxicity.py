@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.llm.tables import fold, read, with_labels
-from feedlens.llm.words import Words, hash_words
+from feedlens.llm.words import Words, hash_words, portions
 
 FIT_ROWS = 20_000
 THRESHOLD = 0.7
@@ -48,7 +48,7 @@ def term_documents(labelled: DataFrame) -> DataFrame:
     """``term``, and in how many toxic and clean texts it stands."""
 
     def counted(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in frames:
+        for frame in portions(frames):
             words = hash_words(frame.column("text"), PREFIXES)
             label = frame.column("label").to_numpy(zero_copy_only=False).astype(bool)
             found = {True: [], False: []}
@@ -165,7 +165,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     model = ToxicityModel(keys[order], log_odds(toxic, clean))
 
     def passages(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in frames:
+        for frame in portions(frames):
             found = [(n, [s for _, _, s in best]) for n, best in _passages(frame.column("text"), model)]
             sizes, scores = zip(*found) if found else ((), ())
             scores = pa.array(scores, pa.list_(pa.float64()))
@@ -215,7 +215,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def scored(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         kind = pa.struct([("start_word", pa.int64()), ("end_word", pa.int64()), ("score", pa.float64())])
-        for frame in frames:
+        for frame in portions(frames):
             values, spans = [], []
             for n, best in _passages(frame.column("text"), model):
                 values.append(probability(evidence(best, n, model), model))

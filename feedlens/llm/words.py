@@ -7,6 +7,7 @@ passes and the memory is bounded by the chunk, not by the longest document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 18
+PORTION_BYTES = 1 << 22
 BASE = 0x9E3779B97F4A7C15
 IS_WORD = np.array([code >= 128 or chr(code).isalnum() for code in range(256)])
 
@@ -62,6 +64,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def portions(frames: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``frames`` in batches of about PORTION_BYTES of text, one row at least."""
+    for frame in frames:
+        ends = text_bytes(frame.column(column))[1][1:]
+        at = 0
+        while at < frame.num_rows:
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + PORTION_BYTES)))
+            yield frame.slice(at, end - at)
+            at = end
+
+
 def hash_words(texts: pa.Array, prefixes: tuple[int, ...] = ()) -> Words:
     """Hash the lower-case words of every text, and each word's first bytes for every length in
     ``prefixes``. Null and empty texts have no words."""
