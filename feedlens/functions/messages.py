@@ -15,15 +15,31 @@ from pyspark.sql import types as T
 
 from feedlens.schemas import ENRICHED_POST, RECORD_COLUMNS, WINDOW_METRIC
 
+END_MARK = "_end"
+
 
 def value_text(value: Column | str = "value") -> Column:
     """The record value as text (UTF-8)."""
     return F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
 
 
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` as a struct of ``schema`` if it is exactly one JSON object, else null.
+
+    The text is parsed once, as the first of two array elements: anything before, after or instead
+    of one object leaves the array without its end mark in second place. Single quotes and bare or
+    quoted NaN are no JSON. A mistyped field nulls only itself.
+    """
+    pair = T.ArrayType(T.StructType([*schema.fields, T.StructField(END_MARK, T.BooleanType())]))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]')), pair, strict)
+    whole = lambda x: F.when((F.size(x) == 2) & F.get(x, F.lit(1))[END_MARK], F.get(x, F.lit(0)))
+    return F.get(F.transform(F.array(parsed), whole), F.lit(0))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one well-formed JSON object; false for arrays, scalars, broken JSON."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return parse_object(text, T.StructType([])).isNotNull()
 
 
 def decode_fields(
@@ -36,27 +52,18 @@ def decode_fields(
 
     The parse sits inside a one-row generator, so later filters on decoded fields cannot be
     pushed below it and re-parse the text once per tested field; each value is parsed once.
-    Asking for fewer ``fields`` lets the parser skip the rest. Without ``keep_flag`` the
-    value is tokenized once; the flag costs a second pass.
+    Asking for fewer ``fields`` lets the parser skip the rest.
     """
     wanted = T.StructType([f for f in schema.fields if fields is None or f.name in fields])
-    text = value_text("value")
-    if keep_flag:
-        obj = is_json_object(text)
-        rec = F.struct(obj.alias("is_object"), F.when(obj, F.from_json(text, wanted)).alias("d"))
-    else:
-        # from_json alone already yields all-null fields for arrays, scalars and broken text;
-        # the separate object test is a second pass over the text, paid only when asked for
-        rec = F.struct(F.lit(None).cast("boolean").alias("is_object"), F.from_json(text, wanted).alias("d"))
     tmp = df.select(
         F.col("topic").alias("topic_name"),
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("ingest_ts"),
-        F.inline(F.array(rec)),
+        F.inline(F.array(F.struct(parse_object(value_text("value"), wanted).alias("d")))),
     )
-    out = tmp.select(*RECORD_COLUMNS, *[F.col("d")[f.name].alias(f.name) for f in wanted.fields], "is_object")
-    return out if keep_flag else out.drop("is_object")
+    flag = [F.col("d").isNotNull().alias("is_object")] if keep_flag else []
+    return tmp.select(*RECORD_COLUMNS, *[F.col("d")[f.name].alias(f.name) for f in wanted.fields], *flag)
 
 
 def decode_posts(df: DataFrame, keep_flag: bool = False, fields: Sequence[str] | None = None) -> DataFrame:

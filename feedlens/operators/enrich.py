@@ -5,10 +5,9 @@ runs before any model, so empty posts never reach one.
 
 Two kinds of model plug in:
 
-* word-list models (``LexiconScorer``, ``Gazetteer``) built from tables. While the list is
-  small (checked by counting it first) they become JVM column expressions inside whole-stage
-  code generation, with no shuffle and no Python. A larger list takes a join path instead:
-  the post's distinct tokens are joined to the list and the matches folded back per record.
+* word-list models (``LexiconScorer``, ``Gazetteer``) built from tables. Each list becomes a hashed
+  set inside a column expression, so the cost of a post does not grow with the list, and tables and
+  streams run the same plan: no shuffle, no state and no Python.
 * Python models (``ModelSentiment``, ``ModelEntities``) loaded once per Python worker and run
   on Arrow batches in an iterator pandas UDF. A failing sentiment call on a batch is retried
   row by row so only the bad row becomes 'unknown'.
@@ -16,6 +15,7 @@ Two kinds of model plug in:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -30,18 +30,12 @@ from feedlens.schemas import ENTITIES
 
 # Entity labels the enriched posts keep, compared case-sensitively.
 KEPT_ENTITY_LABELS = ("PERSON", "ORG", "GPE")
-# Word lists up to this many entries are inlined as literals; larger ones are joined.
-INLINE_TERMS = 2000
 
 TOKEN_PATTERN = "[a-z]+"
 NAME_PATTERN = "[A-Za-z]+"
 MODEL_TEXT = "_model_text"
 
 
-def _str_array(values: Sequence[str]) -> Column:
-    return F.array(*[F.lit(v) for v in values]).cast("array<string>")
-
-
 def _tokens(model_text: Column) -> Column:
     """Distinct maximal runs of a-z in the lower-cased text."""
     return F.array_distinct(F.regexp_extract_all(F.lower(model_text), F.lit(TOKEN_PATTERN), 0))
@@ -71,86 +65,43 @@ class LexiconScorer:
         self.fault = sorted(set(fault))
 
     @staticmethod
-    def from_table(lexicon: DataFrame, max_inline: int = INLINE_TERMS) -> "LexiconScorer | LexiconJoinScorer":
-        """A scorer over ``lexicon`` (term, polarity); inlined only when it is proven small."""
-        n = lexicon.count()
-        if n > max_inline:
-            return LexiconJoinScorer(lexicon)
-        rows = lexicon.select("term", "polarity").collect()
+    def from_table(lexicon: DataFrame) -> "LexiconScorer":
+        """A scorer over ``lexicon`` (term, polarity), a word list that each executor can hold."""
         by = {"positive": [], "negative": [], "fault": []}
-        for r in rows:
+        for r in lexicon.select("term", "polarity").collect():
             if r["polarity"] in by and r["term"] is not None:
                 by[r["polarity"]].append(r["term"])
         return LexiconScorer(by["positive"], by["negative"], by["fault"])
 
-    def predict(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
-        tokens = _tokens(F.col(MODEL_TEXT))
-        p = F.size(F.array_intersect(tokens, _str_array(self.positive)))
-        n = F.size(F.array_intersect(tokens, _str_array(self.negative)))
-        fault = F.arrays_overlap(tokens, _str_array(self.fault)) if self.fault else F.lit(False)
-        return df.select("*", *_prediction_from_counts(p, n, F.coalesce(fault, F.lit(False))))
-
-
-class LexiconJoinScorer:
-    """The word-list scorer for lists too large to inline: a join of distinct tokens to terms."""
-
-    def __init__(self, lexicon: DataFrame):
-        self.lexicon = lexicon.select("term", "polarity").dropDuplicates(["term", "polarity"])
-
-    def predict(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
-        toks = df.select(*key, F.explode(_tokens(F.col(MODEL_TEXT))).alias("term")).dropDuplicates([*key, "term"])
-        hits = toks.join(self.lexicon, "term").groupBy(*key).agg(
-            F.count_if(F.col("polarity") == "positive").alias("_p"),
-            F.count_if(F.col("polarity") == "negative").alias("_n"),
-            F.max(F.col("polarity") == "fault").alias("_f"),
-        )
-        out = df.join(hits, list(key), "left")
-        p = F.coalesce(F.col("_p"), F.lit(0))
-        n = F.coalesce(F.col("_n"), F.lit(0))
-        fault = F.coalesce(F.col("_f"), F.lit(False))
-        return out.select(*df.columns, *_prediction_from_counts(p, n, fault))
+    def predict(self, df: DataFrame) -> DataFrame:
+        tokens = F.col("_tokens")
+        p, n = (F.size(F.filter(tokens, lambda t: t.isin(terms))) for terms in (self.positive, self.negative))
+        fault = F.exists(tokens, lambda t: t.isin(self.fault))
+        found = df.withColumn("_tokens", _tokens(F.col(MODEL_TEXT)))
+        return found.select(*df.columns, *_prediction_from_counts(p, n, F.coalesce(fault, F.lit(False))))
 
 
 class Gazetteer:
     """Exact-match entity list: every maximal run of A-Z/a-z equal to a phrase is a mention."""
 
     def __init__(self, entries: Sequence[tuple[str, str]]):
-        self.entries = dict(entries)
+        self.phrases: dict[str, list[str]] = {}
+        for phrase, label in sorted(dict(entries).items()):
+            self.phrases.setdefault(label, []).append(phrase)
 
     @staticmethod
-    def from_table(gazetteer: DataFrame, max_inline: int = INLINE_TERMS) -> "Gazetteer | GazetteerJoin":
-        n = gazetteer.count()
-        if n > max_inline:
-            return GazetteerJoin(gazetteer)
+    def from_table(gazetteer: DataFrame) -> "Gazetteer":
         return Gazetteer([(r["phrase"], r["label"]) for r in gazetteer.select("phrase", "label").collect()])
 
-    def mentions(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
-        if not self.entries:
-            return df.withColumn("_entities", F.array().cast(ENTITIES))
-        mapping = F.create_map(*[F.lit(x) for kv in sorted(self.entries.items()) for x in kv])
-        found = F.transform(
-            _names(F.col(MODEL_TEXT)),
-            lambda w: F.struct(w.alias("text"), F.try_element_at(mapping, w).alias("label")),
-        )
-        return df.withColumn("_entities", F.filter(found, lambda e: e["label"].isNotNull()).cast(ENTITIES))
-
-
-class GazetteerJoin:
-    """The entity list for lists too large to inline: positioned words joined to phrases."""
-
-    def __init__(self, gazetteer: DataFrame):
-        self.gazetteer = gazetteer.select("phrase", "label").dropDuplicates(["phrase"])
+    def mentions(self, df: DataFrame) -> DataFrame:
+        def label(word: Column) -> Column:
+            found = F.lit(None).cast("string")
+            for name, phrases in self.phrases.items():
+                found = F.when(word.isin(phrases), F.lit(name)).otherwise(found)
+            return found
 
-    def mentions(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
-        words = df.select(*key, F.posexplode(_names(F.col(MODEL_TEXT))).alias("pos", "phrase")).dropDuplicates([*key, "pos"])
-        hits = (
-            words.join(self.gazetteer, "phrase")
-            .groupBy(*key)
-            .agg(F.array_sort(F.collect_list(F.struct("pos", "phrase", "label"))).alias("_m"))
-        )
-        out = df.join(hits, list(key), "left")
-        ents = F.transform(F.coalesce("_m", F.array()), lambda m: F.struct(m["phrase"].alias("text"), m["label"].alias("label")))
-        return out.select(*df.columns, ents.cast(ENTITIES).alias("_entities"))
+        found = F.transform(_names(F.col(MODEL_TEXT)), lambda w: F.struct(w.alias("text"), label(w).alias("label")))
+        return df.withColumn("_entities", F.filter(found, lambda e: e["label"].isNotNull()).cast(ENTITIES))
 
 
 # ------------------------------------------------------------------ Python models
@@ -168,6 +119,16 @@ def _first_prediction(result) -> tuple[str | None, float | None, bool]:
     return label, (None if score is None else float(score)), label is not None
 
 
+_loaded: dict[str, Callable] = {}
+
+
+def _model(name: str, load: Callable[[], Callable]) -> Callable:
+    """The model called ``name``, loaded on its first use in this process."""
+    if name not in _loaded:
+        _loaded[name] = load()
+    return _loaded[name]
+
+
 class ModelSentiment:
     """A Python sentiment model: ``load()`` returns ``predict(text) -> [{label, score}, ...]``.
 
@@ -178,14 +139,15 @@ class ModelSentiment:
 
     def __init__(self, load: Callable[[], Callable], batch: bool = False):
         self.load = load
+        self.name = uuid.uuid4().hex
         self.batch = batch
 
-    def predict(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
-        load, batch = self.load, self.batch
+    def predict(self, df: DataFrame) -> DataFrame:
+        name, load, batch = self.name, self.load, self.batch
 
         @F.pandas_udf(PREDICTION)
         def run(texts_iter: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            model = load()
+            model = _model(name, load)
             for texts in texts_iter:
                 values = texts.tolist()
                 results = None
@@ -223,13 +185,14 @@ class ModelEntities:
 
     def __init__(self, load: Callable[[], Callable]):
         self.load = load
+        self.name = uuid.uuid4().hex
 
-    def mentions(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
-        load = self.load
+    def mentions(self, df: DataFrame) -> DataFrame:
+        name, load = self.name, self.load
 
         @F.pandas_udf(ENTITIES)
         def run(texts_iter: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            nlp = load()
+            nlp = _model(name, load)
             for texts in texts_iter:
                 out = []
                 for t in texts.tolist():
@@ -271,26 +234,24 @@ def with_model_text(posts: DataFrame, text_col: str = "text") -> DataFrame:
     return posts.withColumn(MODEL_TEXT, model_input_text(F.col(text_col)))
 
 
-def score_sentiment(posts: DataFrame, scorer, key: Sequence[str] = ("topic_name", "partition", "offset")) -> DataFrame:
+def score_sentiment(posts: DataFrame, scorer) -> DataFrame:
     """Add sentiment and confidence to non-blank ``posts`` (blank ones must be filtered first)."""
-    pred = scorer.predict(with_model_text(posts), key)
+    pred = scorer.predict(with_model_text(posts))
     sentiment, confidence = normalize_prediction(F.col("_label"), F.col("_score"), F.col("_has"))
     return pred.withColumns({"sentiment": sentiment, "confidence": confidence}).drop(
         "_label", "_score", "_has", MODEL_TEXT
     )
 
 
-def extract_entities(posts: DataFrame, tagger, key: Sequence[str] = ("topic_name", "partition", "offset")) -> DataFrame:
+def extract_entities(posts: DataFrame, tagger) -> DataFrame:
     """Add ``entities``: every mention the tagger finds, all labels, in text order."""
-    out = tagger.mentions(with_model_text(posts), key)
+    out = tagger.mentions(with_model_text(posts))
     return out.withColumn("entities", F.coalesce(F.col("_entities"), F.array().cast(ENTITIES))).drop(
         "_entities", MODEL_TEXT
     )
 
 
-def enrich_posts(
-    posts: DataFrame, scorer, tagger, key: Sequence[str] = ("topic_name", "partition", "offset")
-) -> DataFrame:
+def enrich_posts(posts: DataFrame, scorer, tagger) -> DataFrame:
     """Blank filter, then sentiment, entities (PERSON/ORG/GPE) and ``enriched`` = true.
 
     Every input column is kept unchanged, the full text included; earlier values of the four
@@ -298,8 +259,8 @@ def enrich_posts(
     """
     base = with_model_text(non_blank(posts))
     cols = list(posts.columns)
-    pred = scorer.predict(base, key)
-    ents = tagger.mentions(pred, key)
+    pred = scorer.predict(base)
+    ents = tagger.mentions(pred)
     sentiment, confidence = normalize_prediction(F.col("_label"), F.col("_score"), F.col("_has"))
     out = ents.withColumns(
         {

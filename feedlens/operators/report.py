@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.messages import is_json_object, value_text
+from feedlens.functions.messages import decode_fields, is_json_object, value_text
 from feedlens.schemas import (
     ENRICHED_FIELDS,
     ENRICHED_POST,
@@ -43,55 +43,36 @@ def report_records(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_columns() -> list:
-    """Columns of the wide feed row, computed from an envelope row.
+def parse_report_records(records: DataFrame) -> DataFrame:
+    """The wide feed row of each report record that is one JSON object.
 
-    Each value is parsed once against the union of both record shapes; a post keeps its
-    fourteen fields and a metric update its six, the rest null. source and sentiment are
-    shared by both shapes.
+    Each value is parsed once against the union of both record shapes; a post keeps its fourteen
+    fields and a metric update its six, the rest null. source and sentiment are in both shapes.
     """
-    d = F.from_json(value_text("value"), FEED_SCHEMA)
-    is_post = F.col("topic") == F.lit(ENRICHED_TOPIC)
-    shared = {"source", "sentiment"}
+    rows = decode_fields(records, FEED_SCHEMA, keep_flag=True).filter("is_object")
+    is_post = F.col("topic_name") == F.lit(ENRICHED_TOPIC)
     metric_names = {f.name for f in METRIC_ONLY}
-    cols = [
-        F.col("topic").alias("topic_name"),
-        F.col("partition"),
-        F.col("offset"),
-        F.col("timestamp").alias("ingest_ts"),
-    ]
-    for f in FEED_SCHEMA.fields:
-        c = d[f.name]
-        if f.name in shared:
-            cols.append(c.alias(f.name))
-        elif f.name in metric_names:
-            cols.append(F.when(~is_post, c).alias(f.name))
-        else:
-            cols.append(F.when(is_post, c).alias(f.name))
-    return cols
-
-
-def parse_report_records(records: DataFrame) -> DataFrame:
-    """The wide feed row of each report record."""
-    return records.select(*_parsed_columns())
+    own = {f.name: ~is_post if f.name in metric_names else is_post for f in FEED_SCHEMA.fields}
+    own |= {"source": F.lit(True), "sentiment": F.lit(True)}
+    return rows.select(*RECORD_COLUMNS, *(F.when(there, F.col(name)).alias(name) for name, there in own.items()))
 
 
 def union_report_feed(envelopes: DataFrame) -> DataFrame:
     """Enriched posts and metric updates as one wide feed, one row per JSON-object record."""
-    return parse_report_records(report_records(envelopes))
+    return parse_report_records(envelopes.filter(F.col("topic").isin(ENRICHED_TOPIC, METRICS_TOPIC)))
 
 
 def report_buffer(envelopes: DataFrame, n: int = BUFFER_SIZE) -> DataFrame:
     """The last ``n`` messages of the report feed, parsed.
 
-    Sort, parse, limit: Spark plans this as one top-n that keeps ``n`` rows per partition on
-    the envelope columns and parses only the ``n`` rows it returns, however long the log. No
+    Spark plans sort and limit as one top-n that keeps ``n`` rows per partition on the envelope
+    columns; only the ``n`` rows it returns are parsed into fields, however long the log. No
     global sort or full shuffle takes place.
     """
     ordered = report_records(envelopes).orderBy(
         F.col("timestamp").desc(), F.col("topic").desc(), F.col("partition").desc(), F.col("offset").desc()
     )
-    return ordered.select(*_parsed_columns()).limit(n)
+    return parse_report_records(ordered.limit(n))
 
 
 def recent_buffer(feed: DataFrame, n: int = BUFFER_SIZE) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from feedlens.plans.publish import RunPaths, publish_posts, read_history
 from feedlens.schemas import COMMENT_SOURCE, HEADLINE_SOURCE, POST_FIELDS, STORY_SOURCE
 from feedlens.session import new_run_dir
 from feedlens.sources import payloads
+from feedlens.sources.files import names
 from feedlens.sources.landing import table_path
 
 PAYLOAD_TABLES = ("story_listings", "story_items", "headline_pages", "video_searches", "comment_pages")
@@ -183,30 +185,46 @@ def post_topic_sink(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole jobs
 
-def _ingest_one_feed(spark: SparkSession, root: str, feed: int, name: str) -> DataFrame:
+def _ingest_one_feed(
+    spark: SparkSession, root: str, feed: int, name: str, log: str | None, history: str | None
+) -> DataFrame:
+    """Emit the feed's new posts to ``log`` and add them to the deltas kept under ``history``.
+
+    Runs that share a ``history`` folder emit a post once between them. Without the two folders, a
+    run keeps both among its own outputs.
+    """
     t = _tables(spark, root)
     run = new_run_dir(spark, name)
     _first_seen_feeds(t)[feed].write.parquet(f"{run}/first_seen")
     posts = spark.read.parquet(f"{run}/first_seen")
-    history = table(spark, root, "seen_posts")
-    new = ing.unseen_posts(posts, history, prefilter=True, source=FEED_SOURCES[feed])
-    staged = publish_posts(spark, new, history, RunPaths.under(run))
+    seen, paths = table(spark, root, "seen_posts"), RunPaths.under(run)
+    if history and names(spark, f"{history}/run=*"):
+        seen = seen.unionByName(read_history(spark, history).select(seen.columns))
+    new = ing.unseen_posts(posts, seen, prefilter=True, source=FEED_SOURCES[feed])
+    delta = f"{history}/run={uuid.uuid4().hex}" if history else paths.history_out
+    staged = publish_posts(spark, new, seen, RunPaths(paths.posts, log or paths.log, delta))
     return staged.select(*POST_FIELDS)
 
 
-def ingest_story_posts(spark: SparkSession, root: str) -> DataFrame:
+def ingest_story_posts(
+    spark: SparkSession, root: str, log: str | None = None, history: str | None = None
+) -> DataFrame:
     """Whole story job: new posts from listings and items, published to raw.hackernews."""
-    return _ingest_one_feed(spark, root, 0, "ingest-stories")
+    return _ingest_one_feed(spark, root, 0, "ingest-stories", log, history)
 
 
-def ingest_headline_posts(spark: SparkSession, root: str) -> DataFrame:
+def ingest_headline_posts(
+    spark: SparkSession, root: str, log: str | None = None, history: str | None = None
+) -> DataFrame:
     """Whole headline job: new posts keyed by URL hash, published to raw.newsapi."""
-    return _ingest_one_feed(spark, root, 1, "ingest-headlines")
+    return _ingest_one_feed(spark, root, 1, "ingest-headlines", log, history)
 
 
-def ingest_comment_posts(spark: SparkSession, root: str) -> DataFrame:
+def ingest_comment_posts(
+    spark: SparkSession, root: str, log: str | None = None, history: str | None = None
+) -> DataFrame:
     """Whole comment job: new posts from tracked searches' comments, published to raw.youtube."""
-    return _ingest_one_feed(spark, root, 2, "ingest-comments")
+    return _ingest_one_feed(spark, root, 2, "ingest-comments", log, history)
 
 
 def ingest_runs(
@@ -266,7 +284,7 @@ def payloads_to_window_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Landed payloads to new posts, word-list sentiment and 5-minute metrics by poll time."""
     posts = non_blank(_unseen_with_time(spark, root))
     scorer = LexiconScorer.from_table(table(spark, root, "lexicon_terms"))
-    scored = score_sentiment(posts, scorer, key=("source", "id"))
+    scored = score_sentiment(posts, scorer)
     return windowed_sentiment(scored, time_col="polled_at")
 
 

@@ -44,7 +44,7 @@ def sentiment_by_source(spark: SparkSession, root: str) -> DataFrame:
     return r.sentiment_by_source(recent_buffer(spark, root))
 
 
-EMPTY_NOTICE = "No events yet: start the ingest, enrichment and metric jobs, then refresh."
+EMPTY_NOTICE = "The log holds no enriched posts and no metric updates."
 
 
 def sentiment_dashboard_report(spark: SparkSession, root: str, show: bool = True) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlens.plans.common import log_path
 from feedlens.plans.enrichment import gazetteer, lexicon_scorer
 from feedlens.plans.metrics import post_preview
-from feedlens.schemas import ENRICHED_TOPIC, METRIC_FIELDS, METRIC_KEY, POST_FIELDS, RAW_TOPICS
+from feedlens.schemas import ENRICHED_TOPIC, METRIC_FIELDS, METRIC_KEY, POST_FIELDS, RAW_TOPICS, WINDOW_METRIC
 from feedlens.session import new_run_dir
 from feedlens.sources.topics import read_log, stream_log
 from feedlens.streaming import jobs
@@ -68,7 +68,8 @@ def window_metrics_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The stored metrics table after upserting every micro-batch of changed windows."""
     folder = new_run_dir(spark, "metrics-upsert")
     run_windowed_metrics(spark, log_path(root), folder, upsert=True)
-    return read_upserted(spark, f"{folder}/metrics").select(*METRIC_FIELDS)
+    stored = read_upserted(spark, f"{folder}/metrics")
+    return spark.createDataFrame([], WINDOW_METRIC) if stored is None else stored.select(*METRIC_FIELDS)
 
 
 def stream_fused_sentiment_metrics(spark: SparkSession, root: str) -> DataFrame:

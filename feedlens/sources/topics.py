@@ -9,6 +9,8 @@ prunes the others at listing time. A flat Parquet table with a ``topic`` column
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,30 +60,39 @@ def next_segment(spark: SparkSession, path: str) -> int:
 
     Only the names of the segment folders are listed; no record is read.
     """
-    found = partition_values(spark, f"{path.rstrip('/')}/topic=*/segment=*", "segment")
+    found = partition_values(spark, f"{path.rstrip('/')}/topic=*/writer=*/segment=*", "segment")
     return found[-1] + 1 if found else 0
 
 
-def write_segment(records: DataFrame, path: str, segment: int, timestamp: Column | None = None) -> None:
+def writer_name(checkpoint: str) -> str:
+    """Name of the stream that keeps its progress in ``checkpoint``, the same after a restart."""
+    return hashlib.md5(checkpoint.encode()).hexdigest()
+
+
+def write_segment(
+    records: DataFrame, path: str, segment: int, timestamp: Column | None = None, writer: str = "batch"
+) -> None:
     """Write ``records`` (``topic``, ``value``) as segment ``segment`` of the file log.
 
-    Each writer task is one log partition, and offsets are segment * 2^31 plus the row's index
-    in its task, so they are unique, grow with every segment, and need no global sort. Writing
-    the same segment again replaces it, which makes a retried micro-batch idempotent.
+    Each task of a writer is one log partition, and offsets are segment * 2^31 plus the row's
+    index in its task, so they are unique, grow with every segment, and need no global sort.
+    Writing the same segment again replaces it, which makes a retried micro-batch idempotent;
+    segments of other ``writer`` names are never touched.
     Records carry no key.
     """
     out = records.select(
         F.col("topic"),
-        F.spark_partition_id().alias("partition"),
+        F.pmod(F.xxhash64(F.lit(writer), F.spark_partition_id()), F.lit(1 << 31)).cast("int").alias("partition"),
         (F.lit(segment).cast("long") * F.lit(OFFSET_STRIDE) + F.pmod(F.monotonically_increasing_id(), F.lit(SEGMENT_MASK + 1))).alias("offset"),
         (timestamp if timestamp is not None else F.current_timestamp()).alias("timestamp"),
         F.col("value").cast("binary").alias("value"),
+        F.lit(writer).alias("writer"),
         F.lit(segment).alias("segment"),
     )
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("topic", "segment")
+        .partitionBy("topic", "writer", "segment")
         .parquet(path)
     )
 
@@ -94,7 +105,7 @@ def append_records(
 ) -> int:
     """Append ``records`` (``topic``, ``value``) to the file log as a new segment; returns it."""
     segment = next_segment(spark, path)
-    write_segment(records, path, segment, timestamp)
+    write_segment(records, path, segment, timestamp, uuid.uuid4().hex)
     return segment
 
 
@@ -128,7 +139,7 @@ class FileTransport:
         ``available_now`` it stops once the input present at start is published."""
 
         def sink(batch: DataFrame, batch_id: int) -> None:
-            write_segment(batch.select("topic", "value"), self.path, batch_id)
+            write_segment(batch.select("topic", "value"), self.path, batch_id, writer=writer_name(checkpoint))
 
         writer = records.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
         if available_now:
@@ -152,9 +163,10 @@ class KafkaTransport:
     def connection_options(self) -> dict[str, str]:
         opts = {"kafka.bootstrap.servers": self.bootstrap_servers}
         if self.username and self.password:
+            username, password = (x.replace("\\", "\\\\").replace('"', '\\"') for x in (self.username, self.password))
             jaas = (
                 "org.apache.kafka.common.security.plain.PlainLoginModule required "
-                f'username="{self.username}" password="{self.password}";'
+                f'username="{username}" password="{password}";'
             )
             opts.update(
                 {

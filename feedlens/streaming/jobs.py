@@ -18,10 +18,10 @@ from feedlens.operators import enrich as en
 from feedlens.operators.metrics import WINDOW, aggregate_windows, render_windows
 from feedlens.operators.quality import valid_posts
 from feedlens.schemas import ENRICHED_FIELDS, ENRICHED_TOPIC, METRIC_FIELDS, METRIC_KEY, METRICS_TOPIC, POST_FIELDS
+from feedlens.sources.topics import write_segment, writer_name
 from feedlens.streaming.sinks import publish_batch, upsert_by_key, write_batch
 
 WATERMARK = "2 minutes"
-KEY = ("topic_name", "partition", "offset")
 
 
 @dataclass(frozen=True)
@@ -84,9 +84,10 @@ def run_metric_changelog(
         try:
             write_batch(batch, changes, batch_id)
             if log is not None:
-                publish_batch(metric_records(batch), log, batch_id)
+                publish_batch(metric_records(batch), log, batch_id, writer_name(checkpoint))
             if table is not None:
-                upsert_by_key(spark, table, batch, batch_id, METRIC_KEY, F.substring("window_start", 1, 10))
+                day = F.substring("window_start", 1, 10)
+                upsert_by_key(spark, table, batch, batch_id, METRIC_KEY, day, writer_name(checkpoint))
         finally:
             batch.unpersist()
 
@@ -115,14 +116,15 @@ def run_enrichment(
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
     """Enrich a raw post stream; each batch is written under its id and published once."""
-    enriched = en.enrich_posts(raw_posts, scorer, tagger, KEY)
+    enriched = en.enrich_posts(raw_posts, scorer, tagger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             write_batch(batch, output, batch_id)
             if log is not None:
-                publish_batch(enriched_records(batch).select("topic", "value"), log, batch_id)
+                records = enriched_records(batch)
+                write_segment(records, log, batch_id, F.col("ingest_ts"), writer_name(checkpoint))
         finally:
             batch.unpersist()
 
@@ -131,7 +133,7 @@ def run_enrichment(
 
 def fused_metric_stream(raw_posts: DataFrame, scorer, tagger, delay: str = WATERMARK) -> DataFrame:
     """Enrichment and window metrics in one stream, windowed on the raw record time."""
-    enriched = valid_posts(en.enrich_posts(raw_posts, scorer, tagger, KEY))
+    enriched = valid_posts(en.enrich_posts(raw_posts, scorer, tagger))
     return metric_stream(enriched, "ingest_ts", delay)
 
 
@@ -227,9 +229,20 @@ def stop_all_when_any_stops(queries: list[StreamingQuery], poll_seconds: float =
 
 
 def drain(queries: list[StreamingQuery]) -> None:
-    """Wait until every available-now query has read everything and ended; re-raise failures."""
+    """Wait until every available-now query has read everything and ended.
+
+    When one fails, the others are stopped and the failure is raised again.
+    """
+    try:
+        while active := [q for q in queries if q.isActive]:
+            if any(q.exception() is not None for q in queries):
+                break
+            active[0].awaitTermination(1)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
     for q in queries:
-        q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
 

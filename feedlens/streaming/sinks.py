@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.sources.files import names, partition_values
+from feedlens.sources.files import is_file, names, partition_values
 from feedlens.sources.topics import write_segment
 
 
@@ -31,9 +31,9 @@ def last_per_key(changes: DataFrame, key: Sequence[str], order: str = "batch_id"
     return best.select(*key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def publish_batch(records: DataFrame, log: str, batch_id: int) -> None:
+def publish_batch(records: DataFrame, log: str, batch_id: int, writer: str) -> None:
     """Publish one micro-batch of (topic, value) records as log segment ``batch_id``."""
-    write_segment(records, log, batch_id)
+    write_segment(records, log, batch_id, writer=writer)
 
 
 def upsert_by_key(
@@ -43,6 +43,7 @@ def upsert_by_key(
     batch_id: int,
     key: Sequence[str],
     part: Column,
+    writer: str,
 ) -> None:
     """Merge ``changed`` rows into the table under ``folder/table`` by ``key``.
 
@@ -50,20 +51,13 @@ def upsert_by_key(
     partitions the batch touches are read, merged (stored rows minus the changed keys, plus the
     changed rows; keys compare null-safely, so a null label is a key of its own), staged under
     the batch id, and written back with dynamic partition overwrite, so the cost follows the
-    batch, not the table. Running a batch again merges the same rows into the same partitions
-    and leaves the table unchanged.
+    batch, not the table. A batch of the same ``writer`` that runs again after its merge was staged
+    applies that copy, so a crash while partitions are being replaced loses no stored row.
     """
     table = f"{folder}/table"
-    changed = changed.withColumn("_part", part)
-    touched = [r["_part"] for r in changed.select("_part").distinct().collect()]
-    merged = changed
-    if partition_values_exist(spark, table):
-        stored = spark.read.parquet(table).filter(F.col("_part").isin(touched))
-        cond = [stored[k].eqNullSafe(changed[k]) for k in key]
-        kept = stored.join(changed.select(*key), cond, "left_anti")
-        merged = kept.unionByName(changed.select(*kept.columns))
-    staged = f"{folder}/staging/batch_id={batch_id}"
-    merged.write.mode("overwrite").parquet(staged)
+    staged = f"{folder}/staging/{writer}/batch_id={batch_id}"
+    if not is_file(spark, f"{staged}/_SUCCESS"):
+        _merged(spark, table, changed.withColumn("_part", part), key).write.mode("overwrite").parquet(staged)
     (
         spark.read.parquet(staged)
         .write.mode("overwrite")
@@ -73,6 +67,18 @@ def upsert_by_key(
     )
 
 
+def _merged(spark: SparkSession, table: str, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows of the partitions that ``changed`` touches, with the changed rows in place."""
+    touched = [r["_part"] for r in changed.select("_part").distinct().collect()]
+    merged = changed
+    if partition_values_exist(spark, table):
+        stored = spark.read.parquet(table).filter(F.col("_part").isin(touched))
+        cond = [stored[k].eqNullSafe(changed[k]) for k in key]
+        kept = stored.join(changed.select(*key), cond, "left_anti")
+        merged = kept.unionByName(changed.select(*kept.columns))
+    return merged
+
+
 def partition_values_exist(spark: SparkSession, table: str) -> bool:
     return bool(names(spark, f"{table.rstrip('/')}/_part=*"))
 

@@ -1,58 +1,39 @@
-"""Enrichment with pluggable models (stub models as in the original service's tests) and with
-the word-list models, cross-checked against their join forms."""
+"""Enrichment with stand-in models and with word lists, against written-out results."""
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from feedlens.operators import enrich as en
 from feedlens.plans import enrichment as pe
 
-from .oracle import rows_of, same_rows
-
-
-class _Ent:
-    def __init__(self, text, label):
-        self.text = text
-        self.label_ = label
-
-
-class _Doc:
-    def __init__(self, ents):
-        self.ents = ents
-
 
 def _posts(spark, texts):
-    return spark.createDataFrame(
-        [(f"raw.t", 0, i, t, "unittest") for i, t in enumerate(texts)],
-        "topic_name string, partition int, offset bigint, text string, source string",
-    )
+    rows = [("raw.x", 0, i, t, "feed") for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "topic_name string, partition int, offset bigint, text string, source string")
 
 
-def test_positive_post_keeps_label_score_and_entities(spark):
-    sentiment = en.ModelSentiment(lambda: (lambda text: [{"label": "POSITIVE", "score": 0.9876}]))
-    tagger = en.ModelEntities(lambda: (lambda text: _Doc([_Ent("OpenAI", "ORG")])))
-    out = en.enrich_posts(_posts(spark, ["OpenAI announces GPT-4, I love it"]), sentiment, tagger).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert r["sentiment"] == "positive" and abs(r["confidence"] - 0.9876) < 1e-9
-    assert r["enriched"] is True and r["entities"][0]["text"] == "OpenAI"
-    assert r["text"] == "OpenAI announces GPT-4, I love it" and r["source"] == "unittest"
+def _capitals(text):
+    """Stand-in entity model: a word's label is its ending after an underscore."""
+    pairs = [w.split("_") for w in text.split() if "_" in w]
+    return SimpleNamespace(ents=[SimpleNamespace(text=name, label_=label) for name, label in pairs])
 
 
-def test_blank_post_gives_no_row(spark):
-    sentiment = en.ModelSentiment(lambda: (lambda text: []))
-    tagger = en.ModelEntities(lambda: (lambda text: _Doc([])))
-    assert en.enrich_posts(_posts(spark, ["   "]), sentiment, tagger).count() == 0
+def _length_model(text):
+    """Stand-in sentiment model whose confidence tells how much text it was given."""
+    return [{"label": "Mixed", "score": len(text) / 1000}]
 
 
-def test_entity_labels_are_filtered(spark):
-    ents = [("Alice", "PERSON"), ("Paris", "GPE"), ("Bob", "PERSON"), ("Acme Corp", "ORG"), ("something", "LOC")]
-    sentiment = en.ModelSentiment(lambda: (lambda text: [{"label": "NEGATIVE", "score": 0.1}]))
-    tagger = en.ModelEntities(lambda: (lambda text: _Doc([_Ent(t, lab) for t, lab in ents])))
-    r = en.enrich_posts(_posts(spark, ["Alice visited Paris and met with Bob at Acme Corp"]), sentiment, tagger).first()
-    labels = [e["label"] for e in r["entities"]]
-    assert labels == ["PERSON", "GPE", "PERSON", "ORG"]
+def test_enrichment_adds_four_columns_and_keeps_the_rest(spark):
+    texts = ["Quito_GPE rain Vela_PERSON river_LOC Vela_PERSON Norsk_ORG team_org", None, " \t\n", "", "\u00a0 plain"]
+    rows = en.enrich_posts(_posts(spark, texts), en.ModelSentiment(lambda: _length_model), en.ModelEntities(lambda: _capitals))
+    first, last = rows.orderBy("offset").collect()
+    assert (first.offset, first.source, first.text) == (0, "feed", texts[0]) and last.offset == 4
+    assert (first.sentiment, first.confidence, first.enriched) == ("mixed", round(len(texts[0]) / 1000, 4), True)
+    assert [tuple(e) for e in first.entities] == [("Quito", "GPE"), ("Vela", "PERSON"), ("Vela", "PERSON"), ("Norsk", "ORG")]
+    assert last.entities == []
 
 
 def test_a_failing_row_affects_only_itself(spark):
@@ -66,7 +47,7 @@ def test_a_failing_row_affects_only_itself(spark):
         return [{"label": "POSITIVE", "score": 0.75}]
 
     sentiment = en.ModelSentiment(lambda: model, batch=False)
-    tagger = en.ModelEntities(lambda: (lambda text: _Doc([])))
+    tagger = en.ModelEntities(lambda: _capitals)
     rows = en.enrich_posts(_posts(spark, ["fine", "boom", "empty", "noscore", "fine too"]), sentiment, tagger).collect()
     got = {r["text"]: (r["sentiment"], r["confidence"]) for r in rows}
     assert got == {
@@ -79,16 +60,22 @@ def test_a_failing_row_affects_only_itself(spark):
 
 
 def test_models_see_512_code_points_but_posts_keep_all(spark):
-    seen = []
     text = "\U0001F600" * 100 + "w" * 500
+    row = en.enrich_posts(_posts(spark, [text]), en.ModelSentiment(lambda: _length_model), en.ModelEntities(lambda: _capitals)).first()
+    assert row.text == text and row.confidence == 0.512
+
+
+def test_a_model_is_loaded_once_per_process(spark, tmp_path):
+    def load():
+        import os
 
-    def model(t):
-        seen.append(len(t))
-        return [{"label": "POSITIVE", "score": 0.5}]
+        with open(tmp_path / str(os.getpid()), "a") as log:
+            log.write("x")
+        return _length_model
 
-    tagger = en.ModelEntities(lambda: (lambda t: _Doc([])))
-    r = en.enrich_posts(_posts(spark, [text]), en.ModelSentiment(lambda: model), tagger).first()
-    assert r["text"] == text
+    posts = _posts(spark, ["some text"] * 40).repartition(16)
+    en.score_sentiment(posts, en.ModelSentiment(load)).collect()
+    assert {p.read_text() for p in tmp_path.iterdir()} == {"x"}
 
 
 def test_word_list_scorer_rules(spark):
@@ -114,16 +101,18 @@ def test_gazetteer_matches_whole_words_exactly(spark):
     assert [e["label"] for e in kept] == ["PERSON", "PERSON"]
 
 
-def test_join_forms_equal_inline_forms(spark, medium):
-    posts = en.non_blank(pe.raw_posts(spark, medium, ["text"]))
-    lex = spark.read.parquet(f"{medium}/lexicon_terms.parquet")
-    gaz = spark.read.parquet(f"{medium}/gazetteer_entries.parquet")
-    inline = en.score_sentiment(posts, en.LexiconScorer.from_table(lex), pe.KEY).select(*pe.KEY, "sentiment", "confidence")
-    joined = en.score_sentiment(posts, en.LexiconJoinScorer(lex), pe.KEY).select(*pe.KEY, "sentiment", "confidence")
-    assert same_rows(rows_of(inline), rows_of(joined))
-    g1 = en.extract_entities(posts, en.Gazetteer.from_table(gaz), pe.KEY).select(*pe.KEY, "entities")
-    g2 = en.extract_entities(posts, en.GazetteerJoin(gaz), pe.KEY).select(*pe.KEY, "entities")
-    assert same_rows(rows_of(g1), rows_of(g2))
+def test_word_lists_of_any_size_run_in_tables_and_streams(spark, small, tmp_path):
+    more = [f"zz{i}" for i in range(5000)]
+    scorer, larger = en.LexiconScorer(["the"], ["and"], ["is"]), en.LexiconScorer(["the", *more], ["and", *more], ["is"])
+    tagger, wider = en.Gazetteer([("The", "ORG")]), en.Gazetteer([("The", "ORG"), *((f"Zz{i}", "GPE") for i in range(5000))])
+    posts = en.non_blank(pe.raw_posts(spark, small)).limit(50)
+    expected = sorted(map(str, en.enrich_posts(posts, scorer, tagger).collect()))
+    assert sorted(map(str, en.enrich_posts(posts, larger, wider).collect())) == expected
+    posts.select("text", "source").write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("text string, source string").parquet(str(tmp_path / "in"))
+    query = en.enrich_posts(stream, larger, wider).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c"))
+    query.trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(expected)
 
 
 def test_pretrained_jobs_with_stub_models(spark, small, monkeypatch):
@@ -136,7 +125,7 @@ def test_pretrained_jobs_with_stub_models(spark, small, monkeypatch):
         return [one(t) for t in texts] if isinstance(texts, list) else [one(texts)]
 
     def nlp(text):
-        return _Doc([_Ent(w, "ORG" if w.istitle() else "LOC") for w in text.split()[:3]])
+        return SimpleNamespace(ents=[SimpleNamespace(text=w, label_="ORG" if w.istitle() else "LOC") for w in text.split()[:3]])
 
     monkeypatch.setattr(en, "load_pretrained_sentiment", lambda: pipeline)
     monkeypatch.setattr(en, "load_pretrained_entities", lambda: nlp)

@@ -86,10 +86,10 @@ def test_model_results_do_not_depend_on_arrow_batch_size(spark, small):
     scorer = en.ModelSentiment(lambda: model, batch=True)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        small_batches = rows_of(en.score_sentiment(posts, scorer, pe.KEY).select(*pe.KEY, "sentiment", "confidence"))
+        small_batches = rows_of(en.score_sentiment(posts, scorer).select(*pe.KEY, "sentiment", "confidence"))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    large_batches = rows_of(en.score_sentiment(posts, scorer, pe.KEY).select(*pe.KEY, "sentiment", "confidence"))
+    large_batches = rows_of(en.score_sentiment(posts, scorer).select(*pe.KEY, "sentiment", "confidence"))
     assert same_rows(small_batches, large_batches)
 
 
@@ -106,7 +106,7 @@ def test_each_python_model_runs_once(spark, small):
     posts = pe.raw_posts(spark, small)
     s = en.ModelSentiment(lambda: (lambda t: [{"label": "POSITIVE", "score": 0.9}]))
     g = en.ModelEntities(lambda: (lambda t: None))
-    out = en.enrich_posts(posts, s, g, pe.KEY).filter(F.col("sentiment") == "positive")
+    out = en.enrich_posts(posts, s, g).filter(F.col("sentiment") == "positive")
     plan = _plan(out)
     assert plan.count("ArrowEvalPython") == 2
 

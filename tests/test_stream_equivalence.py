@@ -3,6 +3,8 @@ rows and keys); the compacted dedup path equals the plain one."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from feedlens.operators import enrich as en
@@ -67,12 +69,19 @@ def test_compacted_dedup_equals_plain(spark, odd):
         assert same_rows(rows_of(a), rows_of(b))
 
 
-def test_inline_scorer_on_odd_text(spark, odd):
+def test_word_list_scorer_on_odd_text(spark, odd):
     posts = en.non_blank(pe.raw_posts(spark, odd, ["text"]))
-    lex = spark.read.parquet(f"{odd}/lexicon_terms.parquet")
-    a = en.score_sentiment(posts, en.LexiconScorer.from_table(lex), pe.KEY).select(*pe.KEY, "sentiment", "confidence")
-    b = en.score_sentiment(posts, en.LexiconJoinScorer(lex), pe.KEY).select(*pe.KEY, "sentiment", "confidence")
-    assert same_rows(rows_of(a), rows_of(b))
+    lexicon = spark.read.parquet(f"{odd}/lexicon_terms.parquet")
+    lists = {"positive": set(), "negative": set(), "fault": set()}
+    for row in lexicon.collect():
+        lists[row.polarity].add(row.term)
+    for row in en.score_sentiment(posts, en.LexiconScorer.from_table(lexicon)).collect():
+        found = set(re.findall("[a-z]+", row.text[:512].lower()))
+        good, bad = len(found & lists["positive"]), len(found & lists["negative"])
+        expected = ("positive" if good >= bad else "negative", (max(good, bad) + 1) / (good + bad + 2))
+        if found & lists["fault"]:
+            expected = ("unknown", 0.0)
+        assert row.sentiment == expected[0] and abs(row.confidence - expected[1]) < 1e-4
 
 
 def test_in_order_replay_over_many_batches_equals_batch(spark, medium):
