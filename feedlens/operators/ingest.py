@@ -57,9 +57,14 @@ def story_lookup_join(entries: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def has_title() -> Column:
+    """Whether a story's title has at least one character (white space counts as a character)."""
+    return F.col("title").isNotNull() & (F.length("title") > 0)
+
+
 def titled_story_filter(items: DataFrame) -> DataFrame:
-    """Items with a title of at least one character (white space counts as a character)."""
-    return items.filter(F.col("title").isNotNull() & (F.length("title") > 0))
+    """Items with a title of at least one character."""
+    return items.filter(has_title())
 
 
 def story_post_columns() -> list[Column]:
@@ -163,9 +168,14 @@ def headline_post_columns() -> list[Column]:
     ]
 
 
+def is_usable_article() -> Column:
+    """Whether an article has a url and a title (an empty url is still a url)."""
+    return F.col("url").isNotNull() & F.col("title").isNotNull()
+
+
 def usable_articles(articles: DataFrame) -> DataFrame:
-    """Non-null articles with a url and a title (an empty url is still a url)."""
-    return articles.filter(F.col("url").isNotNull() & F.col("title").isNotNull())
+    """Non-null articles with a url and a title."""
+    return articles.filter(is_usable_article())
 
 
 def normalize_headlines(articles: DataFrame, keep: Sequence[str] = ("polled_at", "language", "position")) -> DataFrame:
@@ -238,9 +248,14 @@ def comment_post_columns() -> list[Column]:
     ]
 
 
+def is_usable_thread() -> Column:
+    """Whether a thread has an id and a top-level comment."""
+    return F.col("thread_id").isNotNull() & F.col("has_comment")
+
+
 def usable_threads(threads: DataFrame) -> DataFrame:
     """Threads with an id and a top-level comment."""
-    return threads.filter(F.col("thread_id").isNotNull() & F.col("has_comment"))
+    return threads.filter(is_usable_thread())
 
 
 def normalize_comments(threads: DataFrame, keep: Sequence[str] = ("polled_at",)) -> DataFrame:
@@ -376,3 +391,30 @@ def merge_history(history: DataFrame, emitted: DataFrame) -> DataFrame:
         .agg(F.min("first_seen_at").alias("first_seen_at"))
         .select("id", "source", "first_seen_at")
     )
+
+
+# ---------------------------------------------------------------- counts
+
+def listed_elements(responses: DataFrame, elements: str, limit: int) -> DataFrame:
+    """One row: elements ``listed`` in all responses, and those ``within_limit`` of each."""
+    size = F.when(F.col(elements).isNotNull(), F.size(elements)).otherwise(0)
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("long")
+    return responses.agg(total(size).alias("listed"), total(F.least(size, F.lit(limit))).alias("within_limit"))
+
+
+def post_counts(fetched: DataFrame, history: DataFrame, source: str) -> DataFrame:
+    """One row: ``resolved`` and ``usable`` elements of a feed, its ``first_seen`` and ``new`` posts.
+
+    ``fetched`` holds each element's post ``id`` and the flags ``resolved`` and ``usable``. All four
+    counts come from one pass that first adds up the elements of each post.
+    """
+    posts = fetched.groupBy("id").agg(F.count_if("resolved").alias("resolved"), F.count_if("usable").alias("usable"))
+    seen = history.filter(F.col("source") == F.lit(source)).select("id").distinct().withColumn("seen", F.lit(True))
+    first = F.col("usable") > 0
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    return posts.join(seen, "id", "left").agg(
+        total("resolved"),
+        total("usable"),
+        F.count_if(first).alias("first_seen"),
+        F.count_if(first & F.col("seen").isNull()).alias("new"),
+    )

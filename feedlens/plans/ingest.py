@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,7 +203,7 @@ def _ingest_one_feed(
         seen = seen.unionByName(read_history(spark, history).select(seen.columns))
     new = ing.unseen_posts(posts, seen, prefilter=True, source=FEED_SOURCES[feed])
     delta = f"{history}/run={uuid.uuid4().hex}" if history else paths.history_out
-    staged = publish_posts(spark, new, seen, RunPaths(paths.posts, log or paths.log, delta))
+    staged = publish_posts(spark, new, RunPaths(paths.posts, log or paths.log, delta))
     return staged.select(*POST_FIELDS)
 
 
@@ -239,8 +240,9 @@ def ingest_runs(
 
     One pass over the payloads finds every post's first occurrence within each day (the same
     post the three feed jobs would keep from that day's rows) and stages it partitioned by
-    day. Run ``i`` then reads only its day, drops what the history holds (the base table plus
-    the deltas of runs before it), publishes the rest and writes its own delta. Returns every
+    day. The history is read once and cut to the posts of these days. Run ``i`` then reads only its
+    day, drops what that cut and the deltas of the runs before it hold, publishes the rest and
+    writes its own delta. Returns every
     emitted post with ``run``, its 1-based day.
     """
     lo = dt.datetime.combine(start, dt.time(), tzinfo=dt.timezone.utc)
@@ -256,13 +258,17 @@ def ingest_runs(
     )
     daily = [ing.first_seen(c.withColumn("run", day), ("run",), src) for c, src in zip(feeds, FEED_SOURCES)]
     daily[0].unionByName(daily[1]).unionByName(daily[2]).write.partitionBy("run").parquet(f"{folder}/daily")
-    history_paths = [history_path]
+    known = read_history(spark, history_path).join(
+        spark.read.parquet(f"{folder}/daily").select("source", "id"), ["source", "id"], "left_semi"
+    )
+    known.write.parquet(f"{folder}/known")
+    history_paths = [f"{folder}/known"]
     for i in range(1, days + 1):
         history = read_history(spark, *history_paths)
         todays = spark.read.parquet(f"{folder}/daily").filter(F.col("run") == F.lit(i)).drop("run")
         new = ing.unseen_posts(todays, history, prefilter=True)
         paths = RunPaths(f"{folder}/posts/run={i}", f"{folder}/log", f"{folder}/history/run={i}")
-        publish_posts(spark, new, history, paths, segment=i)
+        publish_posts(spark, new, paths, segment=i)
         history_paths.append(paths.history_out)
     posts = spark.read.parquet(f"{folder}/posts")
     return posts.select(F.col("run").cast("int").alias("run"), *POST_FIELDS)
@@ -295,49 +301,44 @@ def ingest_funnel(spark: SparkSession, root: str) -> DataFrame:
 
     Shows where each feed loses rows (dead items, blank titles, repeats, ids already emitted).
     For comments the first two steps count videos and the later ones threads.
-    Every count is a partial aggregate over one step's rows; the steps share the scans.
     """
-    t = _tables(spark, root)
-    seen = table(spark, root, "seen_posts")
-
-    def n(df: DataFrame, feed: str, step: int, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(feed).alias("feed"), F.lit(step).alias("step"), F.lit(name).alias("stage"), "n"
-        )
-
-    stories = payloads.story_ids(t["story_listings"])
-    limited = ing.newest_stories(t["story_listings"])
-    resolved = ing.story_lookup_join(limited, t["story_items"])
-    usable = ing.titled_story_filter(resolved)
-    s_first, h_first, c_first = _first_seen_feeds(t)
-    arts = payloads.headline_articles(ing.tracked_headline_pages(t["headline_pages"]))
-    arts_limited = ing.top_headlines_per_category(ing.tracked_headline_pages(t["headline_pages"]))
-    present = F.lit(False)
-    for c in ("url", "title", "description", "author", "published_at"):
-        present = present | F.col(c).isNotNull()
-    vids = payloads.search_videos(ing.tracked_searches(t["video_searches"]))
-    threads = ing.newest_videos_and_comments(ing.tracked_searches(t["video_searches"]), t["comment_pages"])
-    parts = [
-        n(stories, "hackernews", 1, "listed"),
-        n(limited, "hackernews", 2, "within_limit"),
-        n(resolved, "hackernews", 3, "resolved"),
-        n(usable, "hackernews", 4, "usable"),
-        n(s_first, "hackernews", 5, "first_seen"),
-        n(ing.unseen_posts(s_first, seen), "hackernews", 6, "new"),
-        n(arts, "newsapi", 1, "listed"),
-        n(arts_limited, "newsapi", 2, "within_limit"),
-        n(arts_limited.filter(present), "newsapi", 3, "resolved"),
-        n(ing.usable_articles(arts_limited), "newsapi", 4, "usable"),
-        n(h_first, "newsapi", 5, "first_seen"),
-        n(ing.unseen_posts(h_first, seen), "newsapi", 6, "new"),
-        n(vids, "youtube", 1, "listed"),
-        n(vids.filter(F.col("video_position") <= ing.VIDEOS_PER_SEARCH), "youtube", 2, "within_limit"),
-        n(threads, "youtube", 3, "resolved"),
-        n(ing.usable_threads(threads), "youtube", 4, "usable"),
-        n(c_first, "youtube", 5, "first_seen"),
-        n(ing.unseen_posts(c_first, seen), "youtube", 6, "new"),
+    t, seen = _tables(spark, root), table(spark, root, "seen_posts")
+    stories = ing.story_lookup_join(ing.newest_stories(t["story_listings"]), t["story_items"])
+    pages = ing.tracked_headline_pages(t["headline_pages"])
+    searches = ing.tracked_searches(t["video_searches"])
+    threads = ing.newest_videos_and_comments(searches, t["comment_pages"])
+    feeds = [
+        (
+            STORY_SOURCE,
+            ing.listed_elements(t["story_listings"], "ids", ing.STORIES_PER_LISTING),
+            stories.select(F.col("id").cast("string"), F.lit(True).alias("resolved"), ing.has_title().alias("usable")),
+        ),
+        (
+            HEADLINE_SOURCE,
+            ing.listed_elements(pages, "articles", ing.HEADLINES_PER_PAGE),
+            ing.top_headlines_per_category(pages).select(
+                url_fingerprint_col(F.col("url")).alias("id"),
+                F.coalesce("url", "title", "description", "author", "published_at").isNotNull().alias("resolved"),
+                ing.is_usable_article().alias("usable"),
+            ),
+        ),
+        (
+            COMMENT_SOURCE,
+            ing.listed_elements(searches, "items", ing.VIDEOS_PER_SEARCH),
+            threads.select(F.col("thread_id").alias("id"), F.lit(True).alias("resolved"), ing.is_usable_thread().alias("usable")),
+        ),
+    ]
+    parts = []
+    for source, listed, fetched in feeds:
+        parts.append(_as_steps(source, 1, listed))
+        parts.append(_as_steps(source, 3, ing.post_counts(fetched, seen, source)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _as_steps(source: str, first: int, counts: DataFrame) -> DataFrame:
+    """The columns of a one-row frame of counts as one row per step, numbered from ``first``."""
+    steps = [
+        F.struct(F.lit(source).alias("feed"), F.lit(i).alias("step"), F.lit(name).alias("stage"), F.col(name).alias("n"))
+        for i, name in enumerate(counts.columns, first)
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return counts.select(F.inline(F.array(*steps)))

@@ -51,15 +51,15 @@ def read_history(spark: SparkSession, *paths: str) -> DataFrame:
 def publish_posts(
     spark: SparkSession,
     new_posts: DataFrame,
-    history: DataFrame,
     paths: RunPaths,
     segment: int | None = None,
+    writer: str = "batch",
 ) -> DataFrame:
     """Stage ``new_posts`` (post fields plus polled_at), publish them, write the history delta.
 
-    ``new_posts`` must already exclude ``history``. With ``segment`` (a micro-batch id) every
-    output is replaced when the same segment is written again, so a retried batch publishes
-    nothing twice. Returns the staged posts.
+    ``new_posts`` must already exclude the history. With ``segment`` (a micro-batch id) every
+    output is replaced when the same ``writer`` writes that segment again, so a retried batch
+    publishes nothing twice. Returns the staged posts.
     """
     mode = "errorifexists" if segment is None else "overwrite"
     new_posts.write.mode(mode).parquet(paths.posts)
@@ -68,6 +68,6 @@ def publish_posts(
     if segment is None:
         append_records(spark, records, paths.log)
     else:
-        write_segment(records, paths.log, segment)
+        write_segment(records, paths.log, segment, writer=writer)
     new_history_rows(staged).write.mode(mode).parquet(paths.history_out)
     return staged

@@ -147,13 +147,12 @@ def stream_ingest_posts(spark: SparkSession, root: str) -> DataFrame:
     """The payload tables read as streams; each new post published once per (source, id)."""
     from feedlens.plans.common import table
     from feedlens.sources.landing import stream_table
-    from feedlens.streaming.ingest import emitted_posts, run_ingest_streams
+    from feedlens.streaming.ingest import ingest_available
 
     folder = new_run_dir(spark, "stream-ingest")
     names = ("story_listings", "story_items", "headline_pages", "video_searches", "comment_pages")
     streams = {n: stream_table(spark, root, n) for n in names}
-    jobs.drain(run_ingest_streams(spark, streams, table(spark, root, "seen_posts"), folder))
-    return emitted_posts(spark, folder)
+    return ingest_available(spark, streams, table(spark, root, "seen_posts"), folder)
 
 
 def serve_metrics(

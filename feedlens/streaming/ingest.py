@@ -2,10 +2,13 @@
 
 One query per feed. Stories and comments need two payload tables of the same poll, joined
 stream to stream on the poll time (and id or video), with a watermark on the poll time so the
-join state is dropped once a poll is complete. Every micro-batch keeps the first occurrence of
-each post in the feed's order, removes posts the feed's history holds, publishes the rest
-under the batch id and adds the batch's new pairs as a history delta, so a retried batch
-changes nothing and a restart continues from the last committed batch.
+join state is dropped once a poll is complete.
+
+The responses of one poll may arrive in several micro-batches, and which of them owns a post
+depends on all of them. So the newest poll waits until a later one arrives, or until
+``publish_waiting`` ends the run; then its posts are checked against the history and published.
+Every step writes under its own number and reads only what earlier steps wrote, so a retried
+batch changes nothing and a restart continues from the last committed batch.
 """
 
 from __future__ import annotations
@@ -17,10 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.operators import ingest as ing
 from feedlens.plans.publish import RunPaths, publish_posts, read_history
 from feedlens.schemas import COMMENT_SOURCE, HEADLINE_SOURCE, POST_FIELDS, STORY_SOURCE
-from feedlens.streaming.jobs import Trigger, _start
+from feedlens.sources.files import partition_values
+from feedlens.sources.topics import writer_name
+from feedlens.streaming.jobs import Trigger, _start, drain
 from feedlens.streaming.sinks import versions
 
 POLL_DELAY = "1 hour"
+#: History deltas of this many steps are merged into one folder.
+MERGE_DELTAS = 20
+SOURCES = (STORY_SOURCE, HEADLINE_SOURCE, COMMENT_SOURCE)
 
 
 def story_stream(listings: DataFrame, items: DataFrame, delay: str = POLL_DELAY) -> DataFrame:
@@ -39,46 +47,95 @@ def comment_stream(searches: DataFrame, pages: DataFrame, delay: str = POLL_DELA
     )
 
 
+def _still_waiting(spark: SparkSession, folder: str, step: int) -> DataFrame | None:
+    """Candidates of the newest poll, which the steps before ``step`` left unpublished."""
+    earlier = [v for v in versions(spark, folder) if v < step]
+    if not earlier:
+        return None
+    rows = spark.read.parquet(f"{folder}/v={earlier[-1]}")
+    newest = rows.agg(F.max("last_poll")).first()[0]
+    return rows.where(F.unix_micros("polled_at") == F.lit(newest))
+
+
+def _history_deltas(spark: SparkSession, folder: str, step: int) -> list[str]:
+    """Folders with the pairs that steps before ``step`` added, merged now and then."""
+    merged = [v for v in partition_values(spark, f"{folder}/merged=*", "merged") if v < step]
+    recent = [v for v in versions(spark, folder) if (merged[-1] if merged else 0) <= v < step]
+    paths = [f"{folder}/v={v}" for v in recent]
+    if len(recent) >= MERGE_DELTAS:
+        target = f"{folder}/merged={recent[-1] + 1}"
+        read_history(spark, *paths).coalesce(1).write.mode("overwrite").parquet(target)
+        paths = [target]
+    return [f"{folder}/merged={v}" for v in merged] + paths
+
+
+def _publish(spark: SparkSession, ready: DataFrame, seen: DataFrame, folder: str, feed: str, step: int) -> None:
+    """Publish the posts of ``ready`` that neither ``seen`` nor an earlier step holds."""
+    deltas = f"{folder}/history/feed={feed}"
+    earlier = _history_deltas(spark, deltas, step)
+    if earlier:
+        seen = seen.unionByName(read_history(spark, *earlier).select(seen.columns))
+    new = ing.unseen_posts(ready.select(*POST_FIELDS, "polled_at"), seen, prefilter=True, source=feed)
+    paths = RunPaths(f"{folder}/posts/feed={feed}/step={step}", f"{folder}/log", f"{deltas}/v={step}")
+    publish_posts(spark, new, paths, segment=step, writer=writer_name(folder))
+
+
 def run_feed(
-    candidates: DataFrame,
-    history_start: DataFrame,
-    folder: str,
-    feed: str,
-    trigger: Trigger = Trigger(),
+    candidates: DataFrame, seen: DataFrame, folder: str, feed: str, trigger: Trigger = Trigger()
 ) -> StreamingQuery:
-    """Publish the new posts of one feed's candidate stream; state lives under ``folder``."""
-    hist_folder = f"{folder}/history/feed={feed}"
+    """Publish the new posts of one feed's candidate stream; state lives under ``folder``.
+
+    Micro-batch n is step 2n; step 2n + 1 is left for ending a run after it.
+    """
+    waiting = f"{folder}/waiting/feed={feed}"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        deltas = versions(spark, hist_folder)
-        earlier = [f"{hist_folder}/v={v}" for v in deltas if v < batch_id]
-        history = history_start
-        if earlier:
-            history = history.unionByName(read_history(spark, *earlier))
-        new = ing.unseen_posts(ing.first_seen(batch, source=feed), history, source=feed)
-        paths = RunPaths(
-            f"{folder}/posts/feed={feed}/batch_id={batch_id}", f"{folder}/log", f"{hist_folder}/v={batch_id}"
-        )
-        publish_posts(spark, new, history, paths, segment=batch_id)
+        spark, step = batch.sparkSession, 2 * batch_id
+        rows = batch.withColumn("last_poll", F.unix_micros("polled_at"))
+        held = _still_waiting(spark, waiting, step)
+        if held is not None:
+            rows = rows.unionByName(held)
+        first = F.min_by(F.struct(*batch.columns), "_order").alias("first")
+        rows = rows.groupBy("id").agg(first, F.max("last_poll").alias("last_poll")).select("first.*", "last_poll")
+        rows.write.mode("overwrite").parquet(f"{waiting}/v={step}")
+        rows = spark.read.parquet(f"{waiting}/v={step}")
+        first_poll = F.unix_micros("polled_at")
+        oldest, newest = rows.agg(F.min(first_poll), F.max("last_poll")).first()
+        if oldest != newest:
+            _publish(spark, rows.where(first_poll < F.lit(newest)), seen, folder, feed, step)
 
     return _start(candidates.writeStream.outputMode("append").foreachBatch(sink), f"{folder}/checkpoint/{feed}", trigger)
 
 
+def publish_waiting(spark: SparkSession, seen: DataFrame, folder: str) -> None:
+    """End a run: publish the newest poll of every feed without waiting for a later one.
+
+    Call it when the feed queries have stopped. A later run on the same folder goes on from there.
+    """
+    for feed in SOURCES:
+        waiting = f"{folder}/waiting/feed={feed}"
+        steps = versions(spark, waiting)
+        if steps:
+            _publish(spark, _still_waiting(spark, waiting, steps[-1] + 1), seen, folder, feed, steps[-1] + 1)
+
+
 def run_ingest_streams(
-    spark: SparkSession,
-    streams: dict[str, DataFrame],
-    seen: DataFrame,
-    folder: str,
-    trigger: Trigger = Trigger(),
+    spark: SparkSession, streams: dict[str, DataFrame], seen: DataFrame, folder: str, trigger: Trigger = Trigger()
 ) -> list[StreamingQuery]:
     """Start the three feed queries over the payload ``streams`` (keyed by table name)."""
-    by_source = {s: seen.filter(F.col("source") == F.lit(s)) for s in (STORY_SOURCE, HEADLINE_SOURCE, COMMENT_SOURCE)}
-    return [
-        run_feed(story_stream(streams["story_listings"], streams["story_items"]), by_source[STORY_SOURCE], folder, STORY_SOURCE, trigger),
-        run_feed(headline_stream(streams["headline_pages"]), by_source[HEADLINE_SOURCE], folder, HEADLINE_SOURCE, trigger),
-        run_feed(comment_stream(streams["video_searches"], streams["comment_pages"]), by_source[COMMENT_SOURCE], folder, COMMENT_SOURCE, trigger),
-    ]
+    candidates = (
+        story_stream(streams["story_listings"], streams["story_items"]),
+        headline_stream(streams["headline_pages"]),
+        comment_stream(streams["video_searches"], streams["comment_pages"]),
+    )
+    return [run_feed(rows, seen, folder, feed, trigger) for rows, feed in zip(candidates, SOURCES)]
+
+
+def ingest_available(spark: SparkSession, streams: dict[str, DataFrame], seen: DataFrame, folder: str) -> DataFrame:
+    """Ingest all payloads that have landed, then return every post published under ``folder``."""
+    drain(run_ingest_streams(spark, streams, seen, folder))
+    publish_waiting(spark, seen, folder)
+    return emitted_posts(spark, folder)
 
 
 def emitted_posts(spark: SparkSession, folder: str) -> DataFrame:

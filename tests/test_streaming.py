@@ -98,8 +98,7 @@ def test_streamed_ingest_equals_batch_ingest(spark, small):
     from feedlens.plans import ingest as pi
     from feedlens.sources.landing import read_table
     from feedlens.schemas import TABLES
-    from feedlens.streaming.ingest import emitted_posts, run_ingest_streams
-    from feedlens.streaming import jobs
+    from feedlens.streaming.ingest import ingest_available
 
     from .oracle import rows_of, same_rows
 
@@ -118,8 +117,7 @@ def test_streamed_ingest_equals_batch_ingest(spark, small):
         for n in names
     }
     seen = read_table(spark, small, "seen_posts")
-    jobs.drain(run_ingest_streams(spark, streams, seen, folder))
-    got = rows_of(emitted_posts(spark, folder))
+    got = rows_of(ingest_available(spark, streams, seen, folder))
     keys = [(r[1], r[0]) for r in got]
     assert len(keys) == len(set(keys))
     assert same_rows(got, rows_of(pi.unseen_posts_anti_join(spark, small)))
@@ -174,8 +172,7 @@ def test_streamed_ingest_survives_a_restart(spark, small):
     from feedlens.plans import ingest as pi
     from feedlens.schemas import TABLES
     from feedlens.sources.landing import read_table
-    from feedlens.streaming import jobs
-    from feedlens.streaming.ingest import emitted_posts, run_ingest_streams
+    from feedlens.streaming.ingest import ingest_available
 
     from .oracle import rows_of, same_rows
 
@@ -196,13 +193,12 @@ def test_streamed_ingest_survives_a_restart(spark, small):
             n: spark.readStream.schema(TABLES[n]).option("maxFilesPerTrigger", "1").parquet(f"{landing}/{n}/part*/*.parquet")
             for n in names
         }
-        jobs.drain(run_ingest_streams(spark, streams, read_table(spark, small, "seen_posts"), folder))
+        return ingest_available(spark, streams, read_table(spark, small, "seen_posts"), folder)
 
     land(range(3))
     run()
     land(range(3, 7))
-    run()
-    got = rows_of(emitted_posts(spark, folder))
+    got = rows_of(run())
     keys = [(r[1], r[0]) for r in got]
     assert len(keys) == len(set(keys))
     assert same_rows(got, rows_of(pi.unseen_posts_anti_join(spark, small)))
