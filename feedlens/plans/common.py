@@ -10,7 +10,7 @@ from feedlens.functions.messages import decode_posts
 from feedlens.operators.quality import valid_posts
 from feedlens.schemas import ENRICHED_TOPIC
 from feedlens.sources.landing import read_table, table_path
-from feedlens.sources.topics import read_log
+from feedlens.sources.topics import Log, read_log, transport
 
 LOG_TABLE = "topic_messages"
 
@@ -19,8 +19,11 @@ def log_path(root: str) -> str:
     return table_path(root, LOG_TABLE)
 
 
-def envelopes(spark: SparkSession, root: str, topics: Iterable[str] | None = None) -> DataFrame:
-    return read_log(spark, log_path(root), topics)
+def envelopes(
+    spark: SparkSession, root: str, topics: Iterable[str] | None = None, log: Log | None = None
+) -> DataFrame:
+    """Records of ``log``, or of the log landed under ``root`` when none is given."""
+    return read_log(spark, log_path(root), topics) if log is None else transport(log).read(spark, list(topics))
 
 
 def decoded(
@@ -29,12 +32,15 @@ def decoded(
     topics: Iterable[str],
     keep_flag: bool = False,
     fields: Sequence[str] | None = None,
+    log: Log | None = None,
 ) -> DataFrame:
-    return decode_posts(envelopes(spark, root, topics), keep_flag, fields)
+    return decode_posts(envelopes(spark, root, topics, log), keep_flag, fields)
 
 
-def valid_enriched(spark: SparkSession, root: str, fields: Sequence[str] | None = None) -> DataFrame:
-    return valid_posts(decoded(spark, root, [ENRICHED_TOPIC], fields=fields))
+def valid_enriched(
+    spark: SparkSession, root: str, fields: Sequence[str] | None = None, log: Log | None = None
+) -> DataFrame:
+    return valid_posts(decoded(spark, root, [ENRICHED_TOPIC], fields=fields, log=log))
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -21,6 +21,7 @@ from feedlens.session import new_run_dir
 from feedlens.sources import payloads
 from feedlens.sources.files import names
 from feedlens.sources.landing import table_path
+from feedlens.sources.topics import Log
 
 PAYLOAD_TABLES = ("story_listings", "story_items", "headline_pages", "video_searches", "comment_pages")
 
@@ -187,7 +188,7 @@ def post_topic_sink(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- whole jobs
 
 def _ingest_one_feed(
-    spark: SparkSession, root: str, feed: int, name: str, log: str | None, history: str | None
+    spark: SparkSession, root: str, feed: int, name: str, log: Log | None, history: str | None
 ) -> DataFrame:
     """Emit the feed's new posts to ``log`` and add them to the deltas kept under ``history``.
 
@@ -208,21 +209,21 @@ def _ingest_one_feed(
 
 
 def ingest_story_posts(
-    spark: SparkSession, root: str, log: str | None = None, history: str | None = None
+    spark: SparkSession, root: str, log: Log | None = None, history: str | None = None
 ) -> DataFrame:
     """Whole story job: new posts from listings and items, published to raw.hackernews."""
     return _ingest_one_feed(spark, root, 0, "ingest-stories", log, history)
 
 
 def ingest_headline_posts(
-    spark: SparkSession, root: str, log: str | None = None, history: str | None = None
+    spark: SparkSession, root: str, log: Log | None = None, history: str | None = None
 ) -> DataFrame:
     """Whole headline job: new posts keyed by URL hash, published to raw.newsapi."""
     return _ingest_one_feed(spark, root, 1, "ingest-headlines", log, history)
 
 
 def ingest_comment_posts(
-    spark: SparkSession, root: str, log: str | None = None, history: str | None = None
+    spark: SparkSession, root: str, log: Log | None = None, history: str | None = None
 ) -> DataFrame:
     """Whole comment job: new posts from tracked searches' comments, published to raw.youtube."""
     return _ingest_one_feed(spark, root, 2, "ingest-comments", log, history)

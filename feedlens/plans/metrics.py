@@ -11,6 +11,7 @@ from feedlens.operators import quality as q
 from feedlens.operators import report as r
 from feedlens.plans.common import decoded, envelopes, valid_enriched
 from feedlens.schemas import ENRICHED_TOPIC, METRICS_TOPIC, RAW_TOPICS, REPORT_TOPICS
+from feedlens.sources.topics import Log
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -25,12 +26,13 @@ def valid_post_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def post_preview(spark: SparkSession, root: str) -> DataFrame:
     """The six preview fields of every valid enriched post; text is kept whole."""
-    return valid_enriched(spark, root).select("id", "source", "topic", "sentiment", "confidence", "text")
+    fields = ["id", "source", "topic", "sentiment", "confidence", "text"]
+    return valid_enriched(spark, root, fields).select(*fields)
 
 
-def windowed_sentiment(spark: SparkSession, root: str) -> DataFrame:
+def windowed_sentiment(spark: SparkSession, root: str, log: Log | None = None) -> DataFrame:
     """Posts and mean confidence per 5-minute window of the record time, source and label."""
-    return m.windowed_sentiment(valid_enriched(spark, root, ["id", "source", "sentiment", "confidence"]))
+    return m.windowed_sentiment(valid_enriched(spark, root, ["id", "source", "sentiment", "confidence"], log))
 
 
 def window_bounds_text(spark: SparkSession, root: str) -> DataFrame:
@@ -70,9 +72,9 @@ def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
     return recs.filter(F.col("reason").isNotNull()).select("topic_name", "partition", "offset", "reason")
 
 
-def topic_replay_scan(spark: SparkSession, root: str) -> DataFrame:
+def topic_replay_scan(spark: SparkSession, root: str, log: Log | None = None) -> DataFrame:
     """Every record of the report's topics, exactly as stored."""
-    return envelopes(spark, root, list(REPORT_TOPICS))
+    return envelopes(spark, root, REPORT_TOPICS, log)
 
 
 def topic_flow_check(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.messages import encode_json
 from feedlens.operators.ingest import new_history_rows
 from feedlens.schemas import POST_FIELDS, SEEN_POSTS
-from feedlens.sources.topics import append_records, write_segment
+from feedlens.sources.topics import Log, transport, write_segment
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class RunPaths:
     """Where one ingest run keeps its staged posts, published records and history delta."""
 
     posts: str
-    log: str
+    log: Log
     history_out: str
 
     @staticmethod
@@ -66,7 +66,7 @@ def publish_posts(
     staged = spark.read.parquet(paths.posts)
     records = post_records(staged).select("topic", "value")
     if segment is None:
-        append_records(spark, records, paths.log)
+        transport(paths.log).write(records)
     else:
         write_segment(records, paths.log, segment, writer=writer)
     new_history_rows(staged).write.mode(mode).parquet(paths.history_out)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.operators import report as r
 from feedlens.plans.common import envelopes
 from feedlens.schemas import REPORT_TOPICS
+from feedlens.sources.topics import Log
 
 
 def union_report_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -14,9 +15,9 @@ def union_report_feed(spark: SparkSession, root: str) -> DataFrame:
     return r.union_report_feed(envelopes(spark, root, REPORT_TOPICS))
 
 
-def recent_buffer(spark: SparkSession, root: str) -> DataFrame:
+def recent_buffer(spark: SparkSession, root: str, log: Log | None = None) -> DataFrame:
     """The last 200 messages of the report feed."""
-    return r.report_buffer(envelopes(spark, root, REPORT_TOPICS))
+    return r.report_buffer(envelopes(spark, root, REPORT_TOPICS, log))
 
 
 def latest_events(spark: SparkSession, root: str) -> DataFrame:
@@ -47,14 +48,14 @@ def sentiment_by_source(spark: SparkSession, root: str) -> DataFrame:
 EMPTY_NOTICE = "The log holds no enriched posts and no metric updates."
 
 
-def sentiment_dashboard_report(spark: SparkSession, root: str, show: bool = True) -> DataFrame:
+def sentiment_dashboard_report(spark: SparkSession, root: str, show: bool = True, log: Log | None = None) -> DataFrame:
     """Whole report job: replay both topics, keep the latest 200, compute every figure.
 
     The buffer is checkpointed to the shared folder once, so the figures and the latest-events
     view all read the same 200 rows without replaying the log again. With ``show`` the latest
     20 rows are printed, or a notice when the feed is empty.
     """
-    buffer = recent_buffer(spark, root).checkpoint(eager=True)
+    buffer = recent_buffer(spark, root, log).checkpoint(eager=True)
     if buffer.isEmpty():
         if show:
             print(EMPTY_NOTICE)

@@ -7,6 +7,8 @@ what the stream wrote. The same functions run continuously with a processing-tim
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,25 +29,35 @@ def final_metrics(spark: SparkSession, changes: str) -> DataFrame:
     return last_per_key(read_batches(spark, changes), METRIC_KEY).select(*METRIC_FIELDS)
 
 
+def _followed(
+    spark: SparkSession, log: str | DataFrame, topics: Sequence[str], max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The stream ``log`` itself, or one that follows the file log in the folder ``log``."""
+    return log if isinstance(log, DataFrame) else stream_log(spark, log, topics, max_files_per_trigger)
+
+
 def run_windowed_metrics(
     spark: SparkSession,
-    log: str,
+    log: str | DataFrame,
     folder: str,
     max_files_per_trigger: int | None = None,
     upsert: bool = False,
+    out_log: str | None = None,
 ) -> DataFrame:
     """Window metrics of the enriched topic of ``log`` as a stream, resumable from ``folder``.
 
-    Publishes the changed rows to ``folder/log`` (analytics.sentiment), keeps them by batch in
+    ``log`` is the folder of a file log or a stream of records, such as ``KafkaTransport.read_stream``
+    gives from any starting position. Publishes the changed rows (analytics.sentiment) to the file
+    log ``out_log``, which is ``folder/log`` unless given, keeps them by batch in
     ``folder/changes`` and, with ``upsert``, merges them into the table ``folder/metrics``.
     Running again on the same folder continues from the checkpoint.
     """
-    env = stream_log(spark, log, [ENRICHED_TOPIC], max_files_per_trigger)
+    env = _followed(spark, log, [ENRICHED_TOPIC], max_files_per_trigger)
     q = jobs.run_metric_changelog(
         jobs.metric_stream(jobs.enriched_post_stream(env)),
         f"{folder}/checkpoint",
         f"{folder}/changes",
-        log=f"{folder}/log",
+        log=out_log or f"{folder}/log",
         table=f"{folder}/metrics" if upsert else None,
     )
     jobs.drain([q])
@@ -109,10 +121,13 @@ def stream_dedup_bounded_state(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/posts")
 
 
-def topic_stream_source(spark: SparkSession, root: str) -> DataFrame:
-    """Every record of the three raw topics, followed as a stream from the first record."""
+def topic_stream_source(spark: SparkSession, root: str, log: DataFrame | None = None) -> DataFrame:
+    """Every record of the three raw topics, followed as a stream from the first record.
+
+    With ``log``, a stream of records, it starts where that stream does.
+    """
     folder = new_run_dir(spark, "raw-follow")
-    env = stream_log(spark, log_path(root), RAW_TOPICS)
+    env = _followed(spark, log_path(root) if log is None else log, RAW_TOPICS)
     jobs.drain([jobs.run_append(env, f"{folder}/checkpoint", f"{folder}/records")])
     return spark.read.parquet(f"{folder}/records").select(*ENVELOPE_COLUMNS)
 
@@ -156,13 +171,13 @@ def stream_ingest_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serve_metrics(
-    spark: SparkSession, log: str, folder: str, trigger: jobs.Trigger = jobs.Trigger(available_now=False)
+    spark: SparkSession, log: str | DataFrame, folder: str, trigger: jobs.Trigger = jobs.Trigger(available_now=False)
 ) -> None:
     """The window-metric service: follow the enriched topic of ``log`` and keep the post
     preview (console and table), the metric view and the metrics topic current, until any
     of its queries stops; then stop the rest. Restarting on ``folder`` resumes every query.
     """
-    env = stream_log(spark, log, [ENRICHED_TOPIC])
+    env = _followed(spark, log, [ENRICHED_TOPIC])
     queries = jobs.run_fan_out(env, f"{folder}/checkpoint", f"{folder}/preview", f"{folder}/changes", f"{folder}/log", trigger)
     queries += jobs.run_console(env, f"{folder}/console", trigger)
     jobs.stop_all_when_any_stops(queries)

@@ -129,8 +129,12 @@ class FileTransport:
         return stream_log(spark, self.path, topics, max_files_per_trigger)
 
     def write(self, records: DataFrame) -> None:
-        """Append ``records`` (``topic``, ``value``) without keys as a new segment."""
-        append_records(records.sparkSession, records, self.path)
+        """Append ``records`` (``topic``, ``value``) without keys as a new segment.
+
+        A column ``timestamp`` gives their record time; without one it is the time of writing.
+        """
+        timestamp = F.col("timestamp") if "timestamp" in records.columns else None
+        append_records(records.sparkSession, records, self.path, timestamp)
 
     def write_stream(
         self, records: DataFrame, checkpoint: str, output_mode: str = "append", available_now: bool = False
@@ -213,7 +217,10 @@ class KafkaTransport:
         return opts
 
     def write(self, records: DataFrame) -> None:
-        """Append ``records`` (``topic``, ``value``) without keys; each row goes to its topic."""
+        """Append ``records`` (``topic``, ``value``) without keys; each row goes to its topic.
+
+        The record time is the time of writing.
+        """
         records.select("topic", F.col("value").cast("binary").alias("value")).write.format("kafka").options(
             **self.sink_options()
         ).save()
@@ -230,3 +237,11 @@ class KafkaTransport:
             .options(**self.sink_options(checkpoint))
             .start()
         )
+
+
+Log = str | FileTransport | KafkaTransport
+
+
+def transport(log: Log) -> FileTransport | KafkaTransport:
+    """The transport of a message log that may be named by the folder of a file log."""
+    return FileTransport(log) if isinstance(log, str) else log
