@@ -110,7 +110,8 @@ def run_feed(
 def publish_waiting(spark: SparkSession, seen: DataFrame, folder: str) -> None:
     """End a run: publish the newest poll of every feed without waiting for a later one.
 
-    Call it when the feed queries have stopped. A later run on the same folder goes on from there.
+    Call it when the feed queries have stopped, and again if it fails. A later run on the same folder
+    goes on from there.
     """
     for feed in SOURCES:
         waiting = f"{folder}/waiting/feed={feed}"
