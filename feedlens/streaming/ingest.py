@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.operators import ingest as ing
 from feedlens.plans.publish import RunPaths, publish_posts, read_history
 from feedlens.schemas import COMMENT_SOURCE, HEADLINE_SOURCE, POST_FIELDS, STORY_SOURCE
-from feedlens.sources.files import partition_values
+from feedlens.sources.files import is_file, names, partition_values
 from feedlens.sources.topics import writer_name
 from feedlens.streaming.jobs import Trigger, _start, drain
 from feedlens.streaming.sinks import versions
@@ -85,9 +85,14 @@ def run_feed(
 ) -> StreamingQuery:
     """Publish the new posts of one feed's candidate stream; state lives under ``folder``.
 
-    Micro-batch n is step 2n; step 2n + 1 is left for ending a run after it.
+    Micro-batch n is step 2n; step 2n + 1 is left for ending a run after it. An end that an earlier
+    run began but did not complete is completed first, or its posts could be published twice.
     """
     waiting = f"{folder}/waiting/feed={feed}"
+    spark, end = candidates.sparkSession, _end_step(candidates.sparkSession, folder, feed)
+    begun = end is not None and names(spark, f"{folder}/posts/feed={feed}/step={end}")
+    if begun and not is_file(spark, f"{folder}/history/feed={feed}/v={end}/_SUCCESS"):
+        _publish_waiting(spark, seen, folder, feed, end)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark, step = batch.sparkSession, 2 * batch_id
@@ -107,17 +112,25 @@ def run_feed(
     return _start(candidates.writeStream.outputMode("append").foreachBatch(sink), f"{folder}/checkpoint/{feed}", trigger)
 
 
+def _end_step(spark: SparkSession, folder: str, feed: str) -> int | None:
+    """The step that ends a run after the feed's last micro-batch."""
+    steps = versions(spark, f"{folder}/waiting/feed={feed}")
+    return steps[-1] + 1 if steps else None
+
+
+def _publish_waiting(spark: SparkSession, seen: DataFrame, folder: str, feed: str, step: int) -> None:
+    _publish(spark, _still_waiting(spark, f"{folder}/waiting/feed={feed}", step), seen, folder, feed, step)
+
+
 def publish_waiting(spark: SparkSession, seen: DataFrame, folder: str) -> None:
     """End a run: publish the newest poll of every feed without waiting for a later one.
 
-    Call it when the feed queries have stopped, and again if it fails. A later run on the same folder
-    goes on from there.
+    Call it when the feed queries have stopped. A later run on the same folder goes on from there.
     """
     for feed in SOURCES:
-        waiting = f"{folder}/waiting/feed={feed}"
-        steps = versions(spark, waiting)
-        if steps:
-            _publish(spark, _still_waiting(spark, waiting, steps[-1] + 1), seen, folder, feed, steps[-1] + 1)
+        step = _end_step(spark, folder, feed)
+        if step is not None:
+            _publish_waiting(spark, seen, folder, feed, step)
 
 
 def run_ingest_streams(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from feedlens.operators import ingest as ing
 from feedlens.schemas import COMMENT_SOURCE, HEADLINE_SOURCE, STORY_SOURCE, TABLES
 from feedlens.sources import payloads
-from feedlens.streaming.ingest import ingest_available
+from feedlens.streaming.ingest import headline_stream, ingest_available, publish_waiting, run_feed
+from feedlens.streaming.jobs import drain
 
 from .helpers import utc
 
@@ -106,3 +107,21 @@ def test_a_poll_split_over_micro_batches_gives_the_batch_result(spark, tmp_path)
         ("newsapi", "u", "technology"),
         ("youtube", "hello", "technology news"),
     ]
+
+
+def test_an_interrupted_end_of_a_run_is_completed_by_the_next(spark, tmp_path):
+    landing, folder, seen = tmp_path / "pages", tmp_path / "run", _table(spark, "seen_posts", [])
+
+    def run(name, *pages):
+        _table(spark, "headline_pages", pages).coalesce(1).write.parquet(str(landing / name))
+        stream = spark.readStream.schema(TABLES["headline_pages"]).parquet(f"{landing}/*/*.parquet")
+        drain([run_feed(headline_stream(stream), seen, str(folder), HEADLINE_SOURCE)])
+        publish_waiting(spark, seen, str(folder))
+
+    run("a", _page("science", _article("u"), _article("v")))
+    delta = folder / "history" / f"feed={HEADLINE_SOURCE}" / "v=1"
+    delta.rename(tmp_path / "lost")  # as after a crash before the history was extended
+    run("b", _page("science", _article("v"), _article("w"), polled_at=LATER))
+    assert delta.exists()
+    for stored in (folder / "posts", folder / "log"):
+        assert spark.read.parquet(str(stored)).count() == 3
