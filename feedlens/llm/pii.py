@@ -39,9 +39,10 @@ LEFT, RIGHT = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 NAME = r"\p{Lu}\p{Ll}{1,20}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What each kind of entity looks like. Names are taken word by word, so that "Mr Smith" and
-#: "John Smith" share a surrogate for Smith.
+#: "John Smith" share a surrogate for Smith. Open-ended repeats are possessive: they need no stack,
+#: however long the match.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}_%+.-])[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}_%+.-])[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "ip": r"(?=\d)" + LEFT + rf"(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)" + RIGHT,
     "secret": LEFT + r"(?=[A-Za-z0-9]{32})(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]+" + RIGHT,
     "card": r"(?=\d)" + LEFT + r"\d(?:[ -]?\d){12,18}" + RIGHT,
