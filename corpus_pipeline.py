@@ -17,8 +17,9 @@ from feedlens.session import new_run_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold."""
-    scored = toxicity.score_toxicity(docs, toxicity.learn_from_tables(spark, folder, docs))
-    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("document"))
+    scored = toxicity.score_toxicity(rows, toxicity.learn_from_tables(spark, folder, docs))
+    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a copy of a benchmark item."""
     leaks = decontaminate.find_benchmark_copies(docs, read(spark, folder, "benchmark"))
-    leaks = leaks.select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+    leaks = leaks.select("doc_id").distinct()
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
