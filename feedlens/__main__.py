@@ -14,9 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from feedlens.plans import enrichment, ingest, metrics, report, streams
+from feedlens.plans import enrichment, ingest, metrics, report, service, streams, trends
 
-MODULES = (metrics, ingest, enrichment, report, streams)
+MODULES = (metrics, ingest, enrichment, report, streams, trends, service)
 
 
 def find_job(name: str):

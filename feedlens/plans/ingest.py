@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -236,6 +237,9 @@ def ingest_runs(
     folder: str,
     start: dt.date,
     days: int,
+    log: Log | None = None,
+    history_out: str | None = None,
+    then: Callable[[int, DataFrame], None] = lambda run, posts: None,
 ) -> DataFrame:
     """Run the three feeds once per UTC day, each run against the history the runs before wrote.
 
@@ -243,8 +247,10 @@ def ingest_runs(
     post the three feed jobs would keep from that day's rows) and stages it partitioned by
     day. The history is read once and cut to the posts of these days. Run ``i`` then reads only its
     day, drops what that cut and the deltas of the runs before it hold, publishes the rest and
-    writes its own delta. Returns every
-    emitted post with ``run``, its 1-based day.
+    writes its own delta. Returns every emitted post with ``run``, its 1-based day.
+
+    ``log`` and ``history_out`` name a message log and a folder of history deltas that outlast this
+    call, else both stay in ``folder``. ``then`` is called after each run with its number and posts.
     """
     lo = dt.datetime.combine(start, dt.time(), tzinfo=dt.timezone.utc)
     hi = lo + dt.timedelta(days=days)
@@ -259,7 +265,8 @@ def ingest_runs(
     )
     daily = [ing.first_seen(c.withColumn("run", day), ("run",), src) for c, src in zip(feeds, FEED_SOURCES)]
     daily[0].unionByName(daily[1]).unionByName(daily[2]).write.partitionBy("run").parquet(f"{folder}/daily")
-    known = read_history(spark, history_path).join(
+    past = [history_path] + [f"{history_out}/{name}" for name in (names(spark, f"{history_out}/run=*") if history_out else [])]
+    known = read_history(spark, *past).join(
         spark.read.parquet(f"{folder}/daily").select("source", "id"), ["source", "id"], "left_semi"
     )
     known.write.parquet(f"{folder}/known")
@@ -268,8 +275,9 @@ def ingest_runs(
         history = read_history(spark, *history_paths)
         todays = spark.read.parquet(f"{folder}/daily").filter(F.col("run") == F.lit(i)).drop("run")
         new = ing.unseen_posts(todays, history, prefilter=True)
-        paths = RunPaths(f"{folder}/posts/run={i}", f"{folder}/log", f"{folder}/history/run={i}")
-        publish_posts(spark, new, paths, segment=i)
+        delta = f"{history_out}/run={uuid.uuid4().hex}" if history_out else f"{folder}/history/run={i}"
+        paths = RunPaths(f"{folder}/posts/run={i}", log or f"{folder}/log", delta)
+        then(i, publish_posts(spark, new, paths, segment=None if log else i))
         history_paths.append(paths.history_out)
     posts = spark.read.parquet(f"{folder}/posts")
     return posts.select(F.col("run").cast("int").alias("run"), *POST_FIELDS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.messages import encode_json
@@ -33,13 +33,17 @@ class RunPaths:
         return RunPaths(f"{folder}/posts", f"{folder}/log", f"{folder}/seen_posts")
 
 
-def post_records(posts: DataFrame) -> DataFrame:
-    """One keyless record per post for the raw topic of its source, nulls written as null."""
+def post_records(posts: DataFrame, *more: Column) -> DataFrame:
+    """One keyless record per post for the raw topic of its source, nulls written as null.
+
+    ``more`` columns of the posts come along.
+    """
     return posts.select(
         "source",
         "id",
         F.concat(F.lit("raw."), F.col("source")).alias("topic"),
         encode_json(POST_FIELDS, keep_nulls=True).alias("value"),
+        *more,
     )
 
 
@@ -59,15 +63,16 @@ def publish_posts(
 
     ``new_posts`` must already exclude the history. With ``segment`` (a micro-batch id) every
     output is replaced when the same ``writer`` writes that segment again, so a retried batch
-    publishes nothing twice. Returns the staged posts.
+    publishes nothing twice. In a file log, the poll that a post comes from gives its record time.
+    Returns the staged posts.
     """
     mode = "errorifexists" if segment is None else "overwrite"
     new_posts.write.mode(mode).parquet(paths.posts)
     staged = spark.read.parquet(paths.posts)
-    records = post_records(staged).select("topic", "value")
+    records = post_records(staged, F.col("polled_at").alias("timestamp")).drop("source", "id")
     if segment is None:
         transport(paths.log).write(records)
     else:
-        write_segment(records, paths.log, segment, writer=writer)
+        write_segment(records, paths.log, segment, F.col("timestamp"), writer)
     new_history_rows(staged).write.mode(mode).parquet(paths.history_out)
     return staged
