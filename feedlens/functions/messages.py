@@ -23,6 +23,24 @@ def value_text(value: Column | str = "value") -> Column:
     return F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
 
 
+def _text_keys(kind: T.DataType) -> set[str]:
+    """Names of all string fields in ``kind``, nested ones included."""
+    if isinstance(kind, T.ArrayType):
+        return _text_keys(kind.elementType)
+    fields = kind.fields if isinstance(kind, T.StructType) else []
+    return {f.name for f in fields if isinstance(f.dataType, T.StringType)}.union(*(_text_keys(f.dataType) for f in fields))
+
+
+def _quote_fractions(text: Column, schema: T.StructType) -> Column:
+    """``text`` with fractional numbers in string fields quoted, so that 1.50 keeps its digits.
+
+    A name between two plain quotes and before a colon is a key: inside a string, quotes are escaped.
+    """
+    keys = "|".join(sorted(_text_keys(schema)))
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)"
+    return F.regexp_replace(text, rf'(?<!\\)("(?:{keys})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"') if keys else text
+
+
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """``text`` as a struct of ``schema`` if it is exactly one JSON object, else null.
 
@@ -32,7 +50,7 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     """
     pair = T.ArrayType(T.StructType([*schema.fields, T.StructField(END_MARK, T.BooleanType())]))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]')), pair, strict)
+    parsed = F.from_json(F.concat(F.lit("["), _quote_fractions(text, schema), F.lit(f',{{"{END_MARK}":true}}]')), pair, strict)
     whole = lambda x: F.when((F.size(x) == 2) & F.get(x, F.lit(1))[END_MARK], F.get(x, F.lit(0)))
     return F.get(F.transform(F.array(parsed), whole), F.lit(0))
 

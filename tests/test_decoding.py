@@ -14,10 +14,13 @@ OBJECTS = {
     '{"id":"a","confidence":"NaN"}': ("a", None),
     '{"id":"a","confidence":"high"}': ("a", None),
     '{"id":7,"_end":true}': ("7", None),
+    '{"id":1.50,"confidence":0.50}': ("1.50", 0.5),
+    '{"confidence":1e0,"id" : -1e3 }': ("-1e3", 1.0),
+    r'{"text":"\"id\":1.5,","id":"b"}': ("b", None),
 }
 OTHERS = [
     '{"id":"a"} junk', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', "{'id':'a'}", '{"id":"a","confidence":NaN}',
-    '{"id":"a\tb"}', '{"id":"a"', '[{"id":"a"}]', '{"id":"a"}]', "7", "null", '"text"', "", None,
+    '{"id":01.5}', '{"id":1.}', '{"id":"a\tb"}', '{"id":"a"', '[{"id":"a"}]', '{"id":"a"}]', "7", "null", '"text"', "", None,
 ]
 
 
