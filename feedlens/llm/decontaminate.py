@@ -1,4 +1,4 @@
-"""Benchmark passages in training documents: rare shared n-grams, then local alignment."""
+"""Benchmark passages in training documents: shared n-grams, then local alignment."""
 
 from __future__ import annotations
 
@@ -16,8 +16,6 @@ SEED_WORDS = 5
 MIN_SCORE = 0.6
 MATCH, MISMATCH, GAP = 2, -1, 1
 FILTER_BITS = 23
-#: A seed is common if it stands in this many times the documents of its item's median seed.
-COMMON = 8
 
 
 def seeds(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,9 +127,9 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Copies of benchmark items in documents, exact, edited or partly reworded.
 
-    Runs of five words link documents to items. Runs that are far more common in the corpus than
-    the item's others are stock phrases and link nothing. Each linked stretch is aligned with the
-    item word by word; the score is the alignment's share of a perfect one, from 0 to 1.
+    Runs of five words link documents to items, however common they are. Each linked stretch is
+    aligned with the item word by word, equal stretches once; the score is the alignment's share of
+    a perfect one, from 0 to 1.
 
     One row per stretch and item from ``min_score`` on: ``doc_id``, ``item_id``, ``score``,
     ``start_word`` and ``end_word``. Null and empty texts match nothing, nor do items of fewer than
@@ -139,39 +137,40 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, min_score:
     are ignored; an empty table on either side gives an empty result.
     """
     items = benchmark_items(benchmark).withColumn("item", F.monotonically_increasing_id()).checkpoint()
-    item_seeds = items.select("item", F.inline("seeds"))
+    item_seeds = items.select("item", "n", F.inline("seeds")).withColumnRenamed("place", "item_place")
     margin = items.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
-    found = passages(documents, seed_filter(item_seeds), margin)
-    found = found.withColumn("passage", F.monotonically_increasing_id()).checkpoint()
-
-    hits = found.select("passage", F.inline("hits"))
-    spread = hits.groupBy("seed").agg(F.count("*").alias("spread"))
-    known = item_seeds.withColumnRenamed("place", "item_place").join(spread, "seed")
-    usual = known.groupBy("item").agg(F.median("spread").alias("usual"))
-    rare = known.join(usual, "item").where(F.col("spread") <= COMMON * F.col("usual"))
+    found = passages(documents, seed_filter(item_seeds), margin).withColumn("content", F.sha2("words", 256)).checkpoint()
+    distinct = found.select("content", "words", "hits").dropDuplicates(["content"])
+    distinct = distinct.withColumn("passage", F.monotonically_increasing_id()).checkpoint()
+
     place = F.col("place") - F.col("item_place")
-    pairs = hits.join(rare, "seed").groupBy("passage", "item").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-    pairs = pairs.join(found.select("passage", "doc_id", "at", "words"), "passage")
+    pairs = distinct.select("passage", F.inline("hits")).join(item_seeds, "seed").groupBy("passage", "item", "n")
+    pairs = pairs.agg(F.greatest(F.min(place) - F.col("n"), F.lit(0)).alias("low"), F.max(place).alias("high"))
+    near = F.expr("substring(words, cast(8 * low + 1 as int), cast(8 * (high + 2 * n - low) as int))")
+    pairs = pairs.join(distinct.select("passage", "content", "words"), "passage").select("content", "item", "low", near.alias("words"))
     pairs = pairs.join(items.select("item", "item_id", F.col("words").alias("item_words")), "item")
 
     def aligned(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             rows = []
-            for row in frame.to_pylist():
-                item = np.frombuffer(row["item_words"], np.uint64)
-                low = max(0, row["low"] - len(item))
-                text = np.frombuffer(row["words"], np.uint64)[low : row["high"] + 2 * len(item)]
+            for i, (words, item_words) in enumerate(zip(frame.column("words"), frame.column("item_words"))):
+                text, item = (np.frombuffer(x.as_buffer(), np.uint64) for x in (words, item_words))
+                least = min_score * MATCH * len(item)
+                if MATCH * np.isin(item, text).sum() < least:
+                    continue
                 best, end = align(item, text)
-                if best >= min_score * MATCH * len(item):
+                if best >= least:
                     start = end - align(item[::-1], text[:end][::-1])[1]
-                    at, score = row["at"] + low, best / (MATCH * len(item))
-                    rows.append((row["doc_id"], row["item_id"], score, at + start, at + end))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
-            names = ["doc_id", "item_id", "score", "start_word", "end_word"]
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], names)
-
-    return pairs.mapInArrow(aligned, "doc_id long, item_id long, score double, start_word long, end_word long")
+                    rows.append((i, best / (MATCH * len(item)), start, end))
+            at, score, start, end = list(zip(*rows)) or [()] * 4
+            kept = frame.select(["content", "item_id", "low"]).take(pa.array(at, pa.int64()))
+            columns = [pa.array(score, pa.float64()), pa.array(start, pa.int64()), pa.array(end, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*kept.columns, *columns], [*kept.schema.names, "score", "start", "end"])
+
+    copies = pairs.mapInArrow(aligned, "content string, item_id long, low long, score double, start long, end long")
+    first = F.col("at") + F.col("low")
+    places = [(first + F.col("start")).alias("start_word"), (first + F.col("end")).alias("end_word")]
+    return found.select("doc_id", "at", "content").join(copies, "content").select("doc_id", "item_id", "score", *places)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
