@@ -11,57 +11,67 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.llm.names import GIVEN, TITLES
 from feedlens.llm.tables import read
 
-#: Titles after which a name stands.
-TITLES = (
-    "Mr Mrs Ms Miss Madam Sir Herr Frau Monsieur Madame Mme Mlle Señor Señora Señorita Sr Sra Signor Signora "
-    "господин госпожа Господин Госпожа"
-)
-#: Given names by script and gender: they mark a person, and each is replaced by another of its row.
-GIVEN = {
-    "latin female": "Anna Maria Emma Julia Sarah Laura Sofia Clara Elena Marta Alice Nina Eva Lucia Ines Greta",
-    "latin male": "John David Peter Thomas Daniel Lukas Martin Paul Carlos Hugo Felix Oscar Pablo Simon Victor Max",
-    "cyrillic female": "Анна Мария Елена Ольга Ирина Наталья Татьяна Вера",
-    "cyrillic male": "Иван Сергей Алексей Дмитрий Андрей Николай Павел Борис",
-}
 #: Syllables of made-up surnames.
 LATIN = "bar den fol gar hel kin lan mor nel por ral sen tol var wen zim"
 CYRILLIC = "бар ден фол гар хел кин лан мор нел пор рал сен тол вар вен зим"
 
 
-def _any(names: str) -> str:
-    return "(?:" + "|".join(names.split()) + ")"
+def _any(words: list[str]) -> str:
+    """A pattern for any of ``words`` that shares their beginnings, so that its cost hardly grows with them."""
+    tails: dict[str, list[str]] = {}
+    for word in filter(None, words):
+        tails.setdefault(word[0], []).append(word[1:])
+    parts = [letter + (_any(rest) if any(rest) else "") for letter, rest in tails.items()]
+    return f"(?:{'|'.join(parts)})" + "?" * ("" in words)
 
 
-ALL_TITLES, ALL_GIVEN = _any(TITLES), _any(" ".join(GIVEN.values()))
+ALL_TITLES, ALL_GIVEN = _any(TITLES.split()), _any(" ".join(GIVEN.values()).split())
 LEFT, RIGHT = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
-NAME = r"\p{Lu}\p{Ll}{1,20}"
+#: One part of a name: Smith, McDonald, O'Brien, Smith-Jones.
+NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}{1,20}(?:-\p{Lu}\p{L}{1,20})?"
+#: A given name, also a double one such as Jean-Pierre.
+FIRST = rf"{ALL_GIVEN}(?:-\p{{Lu}}\p{{L}}{{1,20}})?"
+#: What stands between given name and surname: a space, then up to three initials or particles, written
+#: out because a look-behind takes no counted repeats of alternatives.
+LINK = " " + r"(?:(?:\p{Lu}\.?|van|von|de|der|den|del|della|di|da|dos|du|la|le) )?" * 3
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: Beginnings that mark an access key of a well-known service.
+KEY_HEAD = (
+    r"(?:A[KS]IA|AIza|gh[opusr]_|github_pat_|glpat-|[spr]k_(?:live|test)_|sk-|xox[abeprs]-|hf_|npm_|SG\.|eyJ)"
+)
 #: What each kind of entity looks like. Names are taken word by word, so that "Mr Smith" and
 #: "John Smith" share a surrogate for Smith. Open-ended repeats are possessive: they need no stack,
 #: however long the match.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}_%+.-])[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "ip": r"(?=\d)" + LEFT + rf"(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)" + RIGHT,
-    "secret": LEFT + r"(?=[A-Za-z0-9]{32})(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]+" + RIGHT,
+    "iban": r"(?=[A-Z]{2}\d\d)" + LEFT + r"(?=(?:[A-Z ]{0,7}\d){10})[A-Z]{2}\d\d"
+    r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)" + RIGHT,
+    "secret": rf"(?=[A-Za-z0-9]){LEFT}(?:(?=[A-Za-z0-9]{{32}})(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]++{RIGHT}"
+    rf"|{KEY_HEAD}(?=[A-Za-z_.-]{{0,99}}\d)(?=[\w.-]{{16}})[\w-]++(?:\.[\w-]++)*+)",
     "card": r"(?=\d)" + LEFT + r"\d(?:[ -]?\d){12,18}" + RIGHT,
     "phone": rf"(?=[+(\d])(?<![\p{{L}}\p{{N}}_+])(?:(?:\+\d{{1,3}}[ .-]?)?\(\d{{2,4}}\)[ .-]?\d{{3,4}}[ .-]?\d{{3,4}}"
-    rf"|\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{2,5}}|\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}){RIGHT}",
+    rf"|\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{2,5}}|\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}"
+    # National numbers: 01 23 45 67 89, 01.23.45.67.89, 020 7946 0958, 0171/2345678, 07911123456, 612 34 56 78.
+    r"|(?<!\d[ ./-])(?:0\d(?:[.-]\d\d){4}|0\d[ /-]\d(?: ?\d){6,8}|0\d{2,4}[ /-]\d(?: ?\d){4,8}|0[1-9]\d{8,9}"
+    rf"|[679]\d\d(?: \d\d){{3}}|8 ?\(?\d{{3}}\)? ?\d{{3}}-\d\d-\d\d)(?![ ./-]?\d)){RIGHT}",
     "number": r"(?=\d)" + LEFT + r"\d{3}-\d{2}-\d{4}" + RIGHT,
-    "given": r"(?=\p{Lu})" + LEFT + rf"{ALL_GIVEN}(?= {NAME})",
-    "name": r"(?=\p{Lu})" + LEFT + rf"(?<= ){NAME}{RIGHT}"
-    rf"(?<={ALL_TITLES}\.? {NAME}|{ALL_GIVEN} {NAME}|{ALL_TITLES}\.? {NAME} {NAME})",
+    "given": r"(?=\p{Lu})" + LEFT + rf"{FIRST}(?={LINK}{NAME})",
+    "name": r"(?=\p{Lu})" + LEFT + rf"(?<= )(?!{ALL_TITLES}{RIGHT}){NAME}{RIGHT}"
+    rf"(?<=(?=[\p{{Lu}}гдп]){LEFT}(?:{ALL_TITLES}\.?{LINK}(?:{NAME} )?|{FIRST}{LINK}){NAME})",
 }
 ENTITY = "|".join(PATTERNS.values())
 #: A quick test that every text with an entity passes.
-HINT = rf"[@\d]|(?=[\p{{Lu}}г])(?:{ALL_TITLES}|{ALL_GIVEN})\b"
+HINT = rf"[@\d]|(?=[\p{{Lu}}гдп])(?:{ALL_TITLES}|{ALL_GIVEN}){RIGHT}"
 
 
 def entity_kind(value: Column) -> Column:
     """Kind of a found entity; one without digits or @ is a given name or another name."""
     kind = F.when(value.isin(" ".join(GIVEN.values()).split()), "given").otherwise("name")
-    for name in ("number", "phone", "card", "secret", "ip", "email"):
+    for name in ("number", "phone", "card", "secret", "iban", "ip", "email"):
         kind = F.when(value.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     return kind
 
@@ -97,6 +107,15 @@ def _luhn_sum(number: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, x: a + x) % 10
 
 
+def _with_check_digits(account: Column) -> Column:
+    """``account``, an IBAN, with the two check digits that make it valid."""
+    plain = F.replace(account, F.lit(" "), F.lit(""))
+    moved = F.split(F.concat(F.substring(plain, 5, 34), F.substring(plain, 1, 2), F.lit("00")), "")
+    step = lambda rest, x: F.when(x.rlike("[0-9]"), rest * 10 + x.try_cast("int")).otherwise(rest * 100 + F.ascii(x) - 55) % 97
+    check = F.lpad((98 - F.aggregate(moved, F.lit(0), step)).cast("string"), 2, "0")
+    return F.concat(F.substring(account, 1, 2), check, F.substring(account, 5, 50))
+
+
 def _surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``surrogate`` for rows of ``value``, ``kind`` and ``attempt``; another attempt gives another."""
     value, kind = F.col("value"), F.col("kind")
@@ -118,7 +137,10 @@ def _surrogates(entities: DataFrame, key: str) -> DataFrame:
     name = F.when(value.rlike(r"\p{IsCyrillic}"), made_up(CYRILLIC, "(?:ова|ов|ева|ев|ина|ин|а)?"))
     name = name.otherwise(made_up(LATIN, "a?"))
 
-    kept_head = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?!\d)", 0)).otherwise("")
+    heads = {"phone": r"^(?:\+\d{1,3}(?!\d)|0)", "secret": f"^{KEY_HEAD}", "iban": "^[A-Z]{2}"}
+    kept_head = F.lit("")
+    for name_of_kind, head in heads.items():
+        kept_head = F.when(kind == name_of_kind, F.regexp_extract(value, head, 0)).otherwise(kept_head)
     kept_tail = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0)).otherwise("")
     middle = F.substring(value, F.length(kept_head) + 1, F.length(value) - F.length(kept_head) - F.length(kept_tail))
     same = F.concat(kept_head, _same_format(middle, seed), kept_tail)
@@ -132,6 +154,7 @@ def _surrogates(entities: DataFrame, key: str) -> DataFrame:
         F.when(kind == "given", given)
         .when(kind == "name", name)
         .when(kind == "ip", address)
+        .when(kind == "iban", _with_check_digits(F.col("same")))
         .when((kind == "card") & (_luhn_sum(value) == 0), card)
         .otherwise(F.col("same"))
         .alias("surrogate"),
@@ -163,9 +186,11 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
 def pseudonymise(documents: DataFrame, key: str | None = None) -> DataFrame:
     """``documents`` with every entity in ``text`` replaced by its surrogate.
 
-    E-mail and network addresses, card, phone and identity numbers, access keys and names of people
-    are replaced; text around them, and texts without any, stay as they are. A surrogate follows the
-    original's kind, script, gender and format (valid card numbers stay valid), and a value has the
+    E-mail and network addresses, card, account (IBAN), phone and identity numbers, access keys and
+    names of people are replaced. A name is known by a title or a listed given name before it, a key
+    by its service's prefix or by 32 letters and digits; a national phone number without a leading 0
+    only in the usual groups. Text around them, and texts without any, stay as they are. A surrogate follows the
+    original's kind, script, gender and format (valid card and account numbers stay valid), and a value has the
     same one in every document. Who lacks ``key`` cannot link them; without one, each call draws its
     own. All rows and columns are kept, repeated ones too; a null text stays null.
     """
