@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.tables import read
-from feedlens.llm.words import hash_words, mix, portions
+from feedlens.llm.words import Words, hash_words, mix, portions
 
 SEED_WORDS = 5
 MIN_SCORE = 0.6
@@ -18,14 +19,25 @@ MATCH, MISMATCH, GAP = 2, -1, 1
 FILTER_BITS = 23
 
 
-def seeds(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the SEED_WORDS words from each word on, and whether they lie within one text."""
-    n = max(0, len(hashes) - SEED_WORDS + 1)
+#: Letters of scripts written without spaces, each a word of its own, and signs beyond ASCII that part words.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*)"
+SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Hashed words of texts in any script."""
+    texts = pc.replace_substring_regex(texts.cast(pa.large_string()), SIGNS, " ")
+    return hash_words(pc.replace_substring_regex(texts, UNSPACED, r" \1 "))
+
+
+def seeds(hashes: np.ndarray, first: np.ndarray, size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``size`` words from each word on, and whether they lie within one text."""
+    n = max(0, len(hashes) - size + 1)
     out = np.zeros(n, np.uint64)
-    for k in range(SEED_WORDS):
+    for k in range(size):
         out = mix(out * np.uint64(31) + hashes[k : k + n])
     last = np.repeat(first[1:], np.diff(first))[:n]
-    return out, np.arange(n) + SEED_WORDS <= last
+    return out, np.arange(n) + size <= last
 
 
 def _slots(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,11 +50,12 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
     def parsed(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in portions(frames):
-            words = hash_words(frame.column("text"))
-            values, whole = seeds(words.hashes, words.first)
+            words = split_words(frame.column("text"))
+            runs = [seeds(words.hashes, words.first, size) for size in range(1, SEED_WORDS + 1)]
             rows, found = [], []
             for low, high in zip(words.first[:-1], words.first[1:]):
                 rows.append(words.hashes[low:high].tobytes())
+                values, whole = runs[min(max(high - low, 1), SEED_WORDS) - 1]
                 at = np.arange(low, min(high, len(values)))
                 found.append([(int(values[i].view(np.int64)), int(i - low)) for i in at[whole[at]]])
             pair = pa.struct([("seed", pa.int64()), ("place", pa.int64())])
@@ -69,8 +82,8 @@ def seed_filter(item_seeds: DataFrame) -> np.ndarray:
     return np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
 
 
-def passages(documents: DataFrame, bitmap: np.ndarray, margin: int) -> DataFrame:
-    """Stretches of documents around words that may begin a benchmark seed.
+def passages(documents: DataFrame, bitmap: np.ndarray, margin: int, sizes: list[int]) -> DataFrame:
+    """Stretches of documents around words that may begin a benchmark seed of one of ``sizes`` words.
 
     A stretch has ``doc_id``, ``at`` (its first word), ``words`` and its ``hits``; seeds within
     ``margin`` words of each other share one, and it reaches ``margin`` words beyond both ends.
@@ -80,10 +93,16 @@ def passages(documents: DataFrame, bitmap: np.ndarray, margin: int) -> DataFrame
     def found(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present = np.unpackbits(shared.value).astype(bool)
         for frame in portions(frames):
-            words = hash_words(frame.column("text"))
-            values, whole = seeds(words.hashes, words.first)
-            high, low = _slots(values)
-            hits = np.flatnonzero(present[high] & present[low] & whole)
+            words = split_words(frame.column("text"))
+            places, kept = [], []
+            for size in sizes:
+                values, whole = seeds(words.hashes, words.first, size)
+                high, low = _slots(values)
+                places.append(np.flatnonzero(present[high] & present[low] & whole))
+                kept.append(values[places[-1]])
+            hits, values = np.concatenate(places), np.concatenate(kept)
+            order = np.argsort(hits, kind="stable")
+            hits, values = hits[order], values[order]
             owner = np.searchsorted(words.first, hits, "right") - 1
             new = np.ones(len(hits), bool)
             new[1:] = (np.diff(hits) > margin) | (np.diff(owner) > 0)
@@ -96,7 +115,7 @@ def passages(documents: DataFrame, bitmap: np.ndarray, margin: int) -> DataFrame
                 at.append(start - first)
                 rows.append(words.hashes[start : min(last, hits[j - 1] + SEED_WORDS + margin)].tobytes())
                 places = (hits[i:j] - start).tolist()
-                seen.append([{"seed": s, "place": p} for s, p in zip(values[hits[i:j]].view(np.int64).tolist(), places)])
+                seen.append([{"seed": s, "place": p} for s, p in zip(values[i:j].view(np.int64).tolist(), places)])
             pair = pa.struct([("seed", pa.int64()), ("place", pa.int64())])
             yield pa.record_batch(
                 {
@@ -132,14 +151,17 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, min_score:
     a perfect one, from 0 to 1.
 
     One row per stretch and item from ``min_score`` on: ``doc_id``, ``item_id``, ``score``,
-    ``start_word`` and ``end_word``. Null and empty texts match nothing, nor do items of fewer than
-    five words. Repeated documents and items are each reported; null ids stay null; other columns
-    are ignored; an empty table on either side gives an empty result.
+    ``start_word`` and ``end_word``. An item of fewer than five words is found where all of them stand
+    together. In scripts without spaces each letter counts as a word. Texts without words match
+    nothing. Repeated documents and items are each reported; null ids stay null; other columns are
+    ignored; an empty table on either side gives an empty result.
     """
     items = benchmark_items(benchmark).withColumn("item", F.monotonically_increasing_id()).checkpoint()
     item_seeds = items.select("item", "n", F.inline("seeds")).withColumnRenamed("place", "item_place")
     margin = items.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
-    found = passages(documents, seed_filter(item_seeds), margin).withColumn("content", F.sha2("words", 256)).checkpoint()
+    sizes = items.where("n > 0").select(F.least("n", F.lit(SEED_WORDS))).distinct().collect()
+    sizes = [size for (size,) in sizes] or [SEED_WORDS]
+    found = passages(documents, seed_filter(item_seeds), margin, sizes).withColumn("content", F.sha2("words", 256)).checkpoint()
     distinct = found.select("content", "words", "hits").dropDuplicates(["content"])
     distinct = distinct.withColumn("passage", F.monotonically_increasing_id()).checkpoint()
 
