@@ -15,7 +15,11 @@ from feedlens.llm.words import Words, hash_words, mix, portions
 
 SEED_WORDS = 5
 MIN_SCORE = 0.6
-MATCH, MISMATCH, GAP = 2, -1, 1
+#: Part of a longer item counts as copied if it is worth this many words in a row.
+PART_WORDS = 30
+#: Worth of a matching word, and cost of a changed, added or missing one: in whole items and in parts,
+#: where unrelated long texts must not add up to a copy.
+MATCH, COST, PART_COST = 2, 1, 3
 FILTER_BITS = 23
 
 
@@ -130,13 +134,13 @@ def passages(documents: DataFrame, bitmap: np.ndarray, margin: int, sizes: list[
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(found, schema)
 
 
-def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
+def align(item: np.ndarray, text: np.ndarray, cost: int = COST) -> tuple[int, int]:
     """Best local alignment of two word sequences: its score and where it ends in ``text``."""
     row, best, end = np.zeros(len(text) + 1, np.int64), 0, 0
-    slope = GAP * np.arange(len(text) + 1)
+    slope = cost * np.arange(len(text) + 1)
     for word in item:
-        step = row - GAP
-        step[1:] = np.maximum(step[1:], row[:-1] + np.where(text == word, MATCH, MISMATCH))
+        step = row - cost
+        step[1:] = np.maximum(step[1:], row[:-1] + np.where(text == word, MATCH, -cost))
         row = np.maximum.accumulate(np.maximum(step, 0) + slope) - slope
         if row.max() > best:
             best, end = int(row.max()), int(row.argmax())
@@ -150,7 +154,8 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, min_score:
     aligned with the item word by word, equal stretches once; the score is the alignment's share of
     a perfect one, from 0 to 1.
 
-    One row per stretch and item from ``min_score`` on: ``doc_id``, ``item_id``, ``score``,
+    One row per stretch and item from ``min_score`` on, or with a copied part worth PART_WORDS words
+    in a row, whatever its share of the item: ``doc_id``, ``item_id``, ``score``,
     ``start_word`` and ``end_word``. An item of fewer than five words is found where all of them stand
     together. In scripts without spaces each letter counts as a word. Texts without words match
     nothing. Repeated documents and items are each reported; null ids stay null; other columns are
@@ -178,11 +183,14 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame, min_score:
             for i, (words, item_words) in enumerate(zip(frame.column("words"), frame.column("item_words"))):
                 text, item = (np.frombuffer(x.as_buffer(), np.uint64) for x in (words, item_words))
                 least = min_score * MATCH * len(item)
-                if MATCH * np.isin(item, text).sum() < least:
+                if MATCH * np.isin(item, text).sum() < min(least, MATCH * PART_WORDS):
                     continue
-                best, end = align(item, text)
+                cost, (best, end) = COST, align(item, text)
+                if MATCH * PART_WORDS <= best < least:
+                    cost, least = PART_COST, MATCH * PART_WORDS
+                    best, end = align(item, text, cost)
                 if best >= least:
-                    start = end - align(item[::-1], text[:end][::-1])[1]
+                    start = end - align(item[::-1], text[:end][::-1], cost)[1]
                     rows.append((i, best / (MATCH * len(item)), start, end))
             at, score, start, end = list(zip(*rows)) or [()] * 4
             kept = frame.select(["content", "item_id", "low"]).take(pa.array(at, pa.int64()))
