@@ -58,12 +58,22 @@ def _shards(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["rows", "words", "row_starts", "columns", "counts"])
 
 
+def _numbered(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shards with the corpus-wide number of every cell's word in place of its place in the shard."""
+    for frame in frames:
+        for shard in range(frame.num_rows):
+            rows, starts, columns, counts, terms = (frame.column(at)[shard].values for at in range(5))
+            terms = pa.array([], pa.int64()) if terms is None else terms.take(columns)
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (rows, starts, terms, counts)]
+            yield pa.record_batch(lists, ["rows", "row_starts", "terms", "counts"])
+
+
 def document_terms(documents: DataFrame, keep: list[Column]) -> DataFrame:
     """The sparse document-term matrix of ``documents``, one shard per row.
 
     ``rows`` has the columns ``keep`` of a shard's documents. Document i has the cells from
     ``row_starts[i]`` to ``row_starts[i + 1]``: ``counts`` is how often it has the word with the number
-    ``terms[columns]``. These numbers are unique to a word in the whole corpus, but have gaps.
+    in ``terms``. These numbers are unique to a word in the whole corpus, but have gaps.
 
     Words are joined to their numbers once per shard that has them, not once per document. A shard
     has a few megabytes of text, or one document if that is longer.
@@ -79,8 +89,9 @@ def document_terms(documents: DataFrame, keep: list[Column]) -> DataFrame:
     used.select("word").distinct().withColumn("term", F.monotonically_increasing_id()).write.parquet(f"{out}/dictionary")
     numbered = used.join(spark.read.parquet(f"{out}/dictionary"), "word").groupBy("shard")
     terms = numbered.agg(F.array_sort(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
-    matrix = shards.drop("words").join(terms, "shard", "left")
-    return matrix.withColumn("terms", F.coalesce("terms", F.array().cast("array<bigint>")))
+    matrix = shards.join(terms, "shard", "left").select("rows", "row_starts", "columns", "counts", "terms")
+    cells = T.StructType.fromDDL("row_starts array<int>, terms array<bigint>, counts array<int>")
+    return matrix.mapInArrow(_numbered, T.StructType([schema["rows"], *cells.fields]))
 
 
 def _row_sums(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

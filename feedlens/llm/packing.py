@@ -9,14 +9,17 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from feedlens.llm.tables import read
 
 MAX_TOKENS = 2048
 END_OF_DOCUMENT = 1
+LONG_SPACE = 1000
 SPECIAL = {"<|endoftext|>": 50256}
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +37,19 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@cache
+def plain_encoder(path: str) -> Tokenizer:
+    """The same vocabulary, slower, but for texts of any kind; it lies beside the other as .json."""
+    return Tokenizer.from_file(f"{os.path.splitext(path)[0]}.json")
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """Ids of ``text``; very long runs of white space overflow the fast encoder's stack."""
+    if len(text) > LONG_SPACE and regex.search(rf"\s{{{LONG_SPACE}}}", text):
+        return plain_encoder(path).encode(text, add_special_tokens=False).ids
+    return encoding(path).encode(text, allowed_special="all")
+
+
 def binary_lengths(total: int, longest: int = MAX_TOKENS) -> list[int]:
     """Powers of two, largest first and none above ``longest``, that add up to ``total``."""
     rest = total % longest
@@ -57,11 +73,10 @@ def pack(documents: DataFrame, vocabulary: str | None = None, longest: int = MAX
     path = vocabulary or vocabulary_path()
 
     def pieces(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = encoding(path)
         for frame in frames:
             owners, starts, lengths, totals, tokens = [], [], [], [], []
             for row, text in enumerate(frame.column("text")):
-                ids = codec.encode(text.as_py() or "", allowed_special="all") + [END_OF_DOCUMENT]
+                ids = token_ids(text.as_py() or "", path) + [END_OF_DOCUMENT]
                 data, at = np.array(ids, "<u4").tobytes(), 0
                 for length in binary_lengths(len(ids), longest):
                     owners.append(row)

@@ -6,6 +6,7 @@ value gets one surrogate from a keyed hash, and texts are put together again aro
 
 from __future__ import annotations
 
+import hashlib
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -124,15 +125,15 @@ def _surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     given = value
     for names in GIVEN.values():
-        n = len(names.split())
-        shift = 1 + F.pmod(F.xxhash64(F.lit(key)), F.lit(n - 1))
-        place = F.array_position(F.array(*map(F.lit, names.split())), value) - 1
-        given = F.when(value.isin(names.split()), _pick(names, ((place + shift) % n).cast("int"))).otherwise(given)
+        # In an order that only the key gives, each name is followed by its surrogate.
+        order = sorted(names.split(), key=lambda name: hashlib.sha256(f"{key}|{name}".encode()).digest())
+        place = F.array_position(F.array(*map(F.lit, order)), value).cast("int")
+        given = F.when(value.isin(order), _pick(" ".join(order[1:] + order[:1]), place - 1)).otherwise(given)
 
     def made_up(syllables: str, endings: str) -> Column:
-        parts = [_pick(syllables, _draw(seed, F.lit(i), len(syllables.split()))) for i in range(5)]
-        more = F.when(F.col("attempt") > 1, F.concat(*parts[3:])).otherwise("")
-        return F.initcap(F.concat(*parts[:3], more, F.regexp_extract(value, f"{endings}$", 0)))
+        places = F.sequence(F.lit(0), F.when(F.col("attempt") > 1, F.col("attempt") + 2).otherwise(2))
+        parts = F.transform(places, lambda at: _pick(syllables, _draw(seed, at, len(syllables.split()))))
+        return F.initcap(F.concat(F.array_join(parts, ""), F.regexp_extract(value, f"{endings}$", 0)))
 
     name = F.when(value.rlike(r"\p{IsCyrillic}"), made_up(CYRILLIC, "(?:ова|ов|ева|ев|ина|ин|а)?"))
     name = name.otherwise(made_up(LATIN, "a?"))
@@ -143,17 +144,20 @@ def _surrogates(entities: DataFrame, key: str) -> DataFrame:
         kept_head = F.when(kind == name_of_kind, F.regexp_extract(value, head, 0)).otherwise(kept_head)
     kept_tail = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0)).otherwise("")
     middle = F.substring(value, F.length(kept_head) + 1, F.length(value) - F.length(kept_head) - F.length(kept_tail))
-    same = F.concat(kept_head, _same_format(middle, seed), kept_tail)
+    # Where all values of a format are taken, longer ones are free.
+    longer = F.repeat(F.when(kind == "email", "x").otherwise("0"), F.greatest(F.lit(0), F.col("attempt") - 2))
+    same = F.concat(kept_head, _same_format(F.concat(longer, middle), seed), kept_tail)
     zeroed = F.concat(F.expr("left(same, length(same) - 1)"), F.lit("0"))
     card = F.concat(F.expr("left(same, length(same) - 1)"), ((10 - _luhn_sum(zeroed)) % 10).cast("string"))
     address = F.concat_ws(".", *((_draw(seed, F.lit(i), 254) + 1).cast("string") for i in range(4)))
+    long_address = F.concat(F.lit("fd00"), F.regexp_replace(F.left(seed, F.lit(28)), "(.{4})", ":$1"))
     return rows.withColumn("same", same).select(
         "value",
         "kind",
         "attempt",
         F.when(kind == "given", given)
         .when(kind == "name", name)
-        .when(kind == "ip", address)
+        .when(kind == "ip", F.when(F.col("attempt") > 8, long_address).otherwise(address))
         .when(kind == "iban", _with_check_digits(F.col("same")))
         .when((kind == "card") & (_luhn_sum(value) == 0), card)
         .otherwise(F.col("same"))
@@ -165,8 +169,9 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """One ``surrogate`` for every distinct ``value``, no two alike and none a value itself.
 
     Where two values draw the same surrogate, or one draws a value that occurs, the earlier or
-    smaller keeps it and the others draw again until nothing clashes. Given names only change
-    places within their row, which cannot clash.
+    smaller keeps it and the others draw again until nothing clashes. From the third time on, each
+    draw is a letter, digit or syllable longer, so it ends even where every value of a format occurs.
+    Given names only change places within their row, which cannot clash.
     """
     made = _surrogates(values.select("value", entity_kind(F.col("value")).alias("kind"), F.lit(0).alias("attempt")), key)
     made = made.checkpoint()
@@ -192,7 +197,8 @@ def pseudonymise(documents: DataFrame, key: str | None = None) -> DataFrame:
     only in the usual groups. Text around them, and texts without any, stay as they are. A surrogate follows the
     original's kind, script, gender and format (valid card and account numbers stay valid), and a value has the
     same one in every document. Who lacks ``key`` cannot link them; without one, each call draws its
-    own. All rows and columns are kept, repeated ones too; a null text stays null.
+    own. All rows and columns are kept, repeated ones too; a null text stays null, and an empty table
+    gives an empty result.
     """
     key = key or secrets.token_hex(16)
     marked = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens.llm.components import connected_components
 from feedlens.llm.golay import fingerprint_keys
@@ -42,14 +43,16 @@ def simhash(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every document."""
+    """``fingerprint`` (the 64 bits as a signed long) of every document, in place of its ``text``."""
+    others = [name for name in documents.columns if name != "text"]
 
     def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             values = np.array([simhash(text.as_py(), shingle_words) for text in frame.column("text")], np.uint64)
-            yield pa.record_batch({"doc_id": frame.column("doc_id"), "fingerprint": values.view(np.int64)})
+            yield pa.record_batch({**{name: frame.column(name) for name in others}, "fingerprint": values.view(np.int64)})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(batches, "doc_id long, fingerprint long")
+    fields = [documents.schema[name] for name in others]
+    return documents.mapInArrow(batches, T.StructType([*fields, T.StructField("fingerprint", T.LongType())]))
 
 
 def _dense_links(values: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -120,6 +123,13 @@ def link_fingerprints(distinct: DataFrame) -> DataFrame:
     return blocks.select("bucket").union(pairs).mapInArrow(_verified_links, "a long, b long")
 
 
+def _with_roots(distinct: DataFrame) -> DataFrame:
+    """``distinct`` fingerprints with ``root``, the same for all that links connect."""
+    roots = connected_components(link_fingerprints(distinct))
+    linked = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
+    return linked.select(*distinct.columns, F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are linked by at most four differing bits.
 
@@ -129,11 +139,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     rows return as often as they come; a null ``doc_id`` is grouped but names no group, unless no
     member has an id. Other columns are ignored, and an empty table gives an empty result.
     """
-    prints = fingerprints(documents, shingle_words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(link_fingerprints(distinct))
-    distinct = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-    distinct = distinct.select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    prints = fingerprints(documents.select(F.col("doc_id").cast("long"), "text"), shingle_words).checkpoint()
+    distinct = _with_roots(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     smallest = distinct.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = distinct.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select(
@@ -142,16 +149,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each near-duplicate group, all columns kept.
+    """One document of each near-duplicate group, all columns kept: the one with the smallest ``doc_id``.
 
-    Of rows that repeat an id, one stays. Rows without an id cannot be told apart and stay.
+    Rows are told apart by id and text, so documents that share an id or have none are judged like
+    any others; one with an id goes before one without. Of rows with the same id and text, one stays.
     """
-    groups = near_duplicates(documents, shingle_words).where("doc_id is not null").checkpoint()
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = documents.join(copies, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    own = F.concat_ws("|", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("")))
+    key = F.unhex(F.md5(own.cast("binary"))).alias("key")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").cast("long").alias("doc_id"), key)
+    prints = fingerprints(documents.select(rank.alias("rank"), "text"), shingle_words).checkpoint()
+    firsts = _with_roots(prints.groupBy("fingerprint").agg(F.min("rank").alias("rank")))
+    kept = firsts.groupBy("root").agg(F.min("rank").alias("rank")).select("rank.key")
+    rows = documents.select(F.struct("*").alias("document"), key).join(kept, "key", "left_semi")
+    return rows.dropDuplicates(["key"]).select("document.*")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,21 +101,19 @@ def best_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     positive score open a segment; what lies between them enters as a difference of running sums.
     """
     sums = np.concatenate([[0.0], np.cumsum(scores)])
-    kept: list[tuple[int, int, float, float]] = []
+    # Start, end, their running sums, and the last segment before it with a smaller sum at its start.
+    kept: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
         start, end, left, right = at, at + 1, sums[at], sums[at + 1]
         back = len(kept) - 1
-        while back >= 0:
-            if kept[back][2] >= left:
-                back -= 1
-            elif kept[back][3] >= right:
-                break
-            else:
-                start, left = kept[back][0], kept[back][2]
-                del kept[back:]
-                back -= 1
-        kept.append((start, end, left, right))
-    return [(start, end, float(right - left)) for start, end, left, right in kept]
+        while back >= 0 and kept[back][2] >= left:
+            back = kept[back][4]
+        while back >= 0 and kept[back][3] < right:
+            start, _, left, _, earlier = kept[back]
+            del kept[back:]
+            back = earlier
+        kept.append((start, end, left, right, back))
+    return [(start, end, float(right - left)) for start, end, left, right, _ in kept]
 
 
 def evidence(segments: list[tuple[int, int, float]], n_words: int, model: ToxicityModel) -> float:
@@ -150,10 +148,10 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and ``label`` (0 or 1) of a bounded number of rows.
 
     Four fifths give the terms, the rest sets the statistics, so that these hold for unseen text.
-    Copies of a text count once, or its ordinary words would look telling. Without rows of both
-    labels, nothing is toxic.
+    Copies of a text count once, or its ordinary words would look telling, and as toxic if any copy
+    is. Without rows of both labels, as in an empty table, nothing is toxic.
     """
-    labelled = labelled.dropDuplicates(["text"]).checkpoint()
+    labelled = labelled.groupBy("text").agg(F.max("label").alias("label"), F.min("doc_id").alias("doc_id")).checkpoint()
     fifth = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(5))
     terms = term_documents(labelled.where(fifth > 0)).where(F.col("toxic") + F.col("clean") >= MIN_DOCUMENTS)
     terms = terms.toPandas()

@@ -66,7 +66,7 @@ def test_matrix_holds_every_word(spark):
     for shard in filter_audit.document_terms(docs, [docs["doc_id"]]).collect():
         for at, row in enumerate(shard["rows"]):
             cells = range(shard["row_starts"][at], shard["row_starts"][at + 1])
-            found[row["doc_id"]] = {shard["terms"][shard["columns"][i]]: shard["counts"][i] for i in cells}
+            found[row["doc_id"]] = {shard["terms"][i]: shard["counts"][i] for i in cells}
     assert sorted(found[1].values()) == [1, 2] and sorted(found[2].values()) == [1, 1] and found[3] == {}
     assert len(found[1].keys() | found[2].keys()) == 3 and len(found[1].keys() & found[2].keys()) == 1
 

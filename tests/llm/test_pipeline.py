@@ -56,3 +56,17 @@ def test_stages_keep_all_columns_and_take_empty_tables(spark, corpus, name, stag
     assert sorted(kept.dtypes) == sorted(docs.dtypes)
     assert {tuple(r) for r in kept.select(*MORE).collect()} == {tuple(range(len(MORE)))}
     assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_rows_with_missing_or_repeated_ids_are_judged_by_their_text(spark, tmp_path):
+    rng = random.Random(12)
+    words = lambda n: " ".join(f"w{rng.randrange(3000)}" for _ in range(n))
+    item, clean = words(40), [words(60) for _ in range(5)]
+    rows = [(None, f"{words(9)} {item}"), (None, clean[0]), (None, clean[1]), (7, clean[2]), (7, clean[3]), (7, f"{item} {words(9)}")]
+    rows += [(8, clean[4]), (8, clean[4]), (None, clean[4])]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, str(tmp_path))
+    want = [(None, clean[0]), (None, clean[1]), (7, clean[2]), (7, clean[3]), (8, clean[4])]
+    assert sorted(map(tuple, docs.collect()), key=str) == sorted(want, key=str)
