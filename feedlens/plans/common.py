@@ -10,7 +10,7 @@ from feedlens.functions.messages import decode_posts
 from feedlens.operators.quality import valid_posts
 from feedlens.schemas import ENRICHED_TOPIC
 from feedlens.sources.landing import read_table, table_path
-from feedlens.sources.topics import Log, read_log, transport
+from feedlens.sources.topics import Log, Start, read_log, transport
 
 LOG_TABLE = "topic_messages"
 
@@ -20,10 +20,16 @@ def log_path(root: str) -> str:
 
 
 def envelopes(
-    spark: SparkSession, root: str, topics: Iterable[str] | None = None, log: Log | None = None
+    spark: SparkSession,
+    root: str,
+    topics: Iterable[str] | None = None,
+    log: Log | None = None,
+    start: Start | None = None,
 ) -> DataFrame:
-    """Records of ``log``, or of the log landed under ``root`` when none is given."""
-    return read_log(spark, log_path(root), topics) if log is None else transport(log).read(spark, list(topics))
+    """Records of ``log`` from ``start`` on, or of the log landed under ``root`` when none is given."""
+    if topics is None:
+        return read_log(spark, log_path(root))
+    return transport(log or log_path(root)).read(spark, list(topics), start)
 
 
 def decoded(
@@ -33,14 +39,19 @@ def decoded(
     keep_flag: bool = False,
     fields: Sequence[str] | None = None,
     log: Log | None = None,
+    start: Start | None = None,
 ) -> DataFrame:
-    return decode_posts(envelopes(spark, root, topics, log), keep_flag, fields)
+    return decode_posts(envelopes(spark, root, topics, log, start), keep_flag, fields)
 
 
 def valid_enriched(
-    spark: SparkSession, root: str, fields: Sequence[str] | None = None, log: Log | None = None
+    spark: SparkSession,
+    root: str,
+    fields: Sequence[str] | None = None,
+    log: Log | None = None,
+    start: Start | None = None,
 ) -> DataFrame:
-    return valid_posts(decoded(spark, root, [ENRICHED_TOPIC], fields=fields, log=log))
+    return valid_posts(decoded(spark, root, [ENRICHED_TOPIC], fields=fields, log=log, start=start))
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

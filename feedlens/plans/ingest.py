@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -16,7 +15,7 @@ from feedlens.operators import ingest as ing
 from feedlens.operators.enrich import LexiconScorer, non_blank, score_sentiment
 from feedlens.operators.metrics import windowed_sentiment
 from feedlens.plans.common import table
-from feedlens.plans.publish import RunPaths, publish_posts, read_history
+from feedlens.plans.publish import RunPaths, complete_history, history_delta, publish_posts, read_history
 from feedlens.schemas import COMMENT_SOURCE, HEADLINE_SOURCE, POST_FIELDS, STORY_SOURCE
 from feedlens.session import new_run_dir
 from feedlens.sources import payloads
@@ -201,10 +200,12 @@ def _ingest_one_feed(
     _first_seen_feeds(t)[feed].write.parquet(f"{run}/first_seen")
     posts = spark.read.parquet(f"{run}/first_seen")
     seen, paths = table(spark, root, "seen_posts"), RunPaths.under(run)
+    if history and log:
+        complete_history(spark, log, history)
     if history and names(spark, f"{history}/run=*"):
         seen = seen.unionByName(read_history(spark, history).select(seen.columns))
     new = ing.unseen_posts(posts, seen, prefilter=True, source=FEED_SOURCES[feed])
-    delta = f"{history}/run={uuid.uuid4().hex}" if history else paths.history_out
+    delta = history_delta(history) if history else paths.history_out
     staged = publish_posts(spark, new, RunPaths(paths.posts, log or paths.log, delta))
     return staged.select(*POST_FIELDS)
 
@@ -265,6 +266,8 @@ def ingest_runs(
     )
     daily = [ing.first_seen(c.withColumn("run", day), ("run",), src) for c, src in zip(feeds, FEED_SOURCES)]
     daily[0].unionByName(daily[1]).unionByName(daily[2]).write.partitionBy("run").parquet(f"{folder}/daily")
+    if history_out and log:
+        complete_history(spark, log, history_out)
     past = [history_path] + [f"{history_out}/{name}" for name in (names(spark, f"{history_out}/run=*") if history_out else [])]
     known = read_history(spark, *past).join(
         spark.read.parquet(f"{folder}/daily").select("source", "id"), ["source", "id"], "left_semi"
@@ -275,7 +278,7 @@ def ingest_runs(
         history = read_history(spark, *history_paths)
         todays = spark.read.parquet(f"{folder}/daily").filter(F.col("run") == F.lit(i)).drop("run")
         new = ing.unseen_posts(todays, history, prefilter=True)
-        delta = f"{history_out}/run={uuid.uuid4().hex}" if history_out else f"{folder}/history/run={i}"
+        delta = history_delta(history_out) if history_out else f"{folder}/history/run={i}"
         paths = RunPaths(f"{folder}/posts/run={i}", log or f"{folder}/log", delta)
         then(i, publish_posts(spark, new, paths, segment=None if log else i))
         history_paths.append(paths.history_out)

@@ -11,7 +11,7 @@ from feedlens.operators import quality as q
 from feedlens.operators import report as r
 from feedlens.plans.common import decoded, envelopes, valid_enriched
 from feedlens.schemas import ENRICHED_TOPIC, METRICS_TOPIC, RAW_TOPICS, REPORT_TOPICS
-from feedlens.sources.topics import Log
+from feedlens.sources.topics import Log, Start
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -72,9 +72,9 @@ def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
     return recs.filter(F.col("reason").isNotNull()).select("topic_name", "partition", "offset", "reason")
 
 
-def topic_replay_scan(spark: SparkSession, root: str, log: Log | None = None) -> DataFrame:
-    """Every record of the report's topics, exactly as stored."""
-    return envelopes(spark, root, REPORT_TOPICS, log)
+def topic_replay_scan(spark: SparkSession, root: str, log: Log | None = None, start: Start | None = None) -> DataFrame:
+    """Every record of the report's topics from ``start`` on, exactly as stored."""
+    return envelopes(spark, root, REPORT_TOPICS, log, start)
 
 
 def topic_flow_check(spark: SparkSession, root: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.operators import report as r
-from feedlens.plans.common import envelopes
+from feedlens.plans.common import envelopes, log_path
 from feedlens.schemas import REPORT_TOPICS
-from feedlens.sources.topics import Log
+from feedlens.sources.topics import Log, transport
 
 
 def union_report_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -16,8 +17,20 @@ def union_report_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_buffer(spark: SparkSession, root: str, log: Log | None = None) -> DataFrame:
-    """The last 200 messages of the report feed."""
-    return r.report_buffer(envelopes(spark, root, REPORT_TOPICS, log))
+    """The last 200 messages of the report feed.
+
+    Of a log that says when its segments end, only the newest are read, and more until 200 messages
+    are later than everything left out. So the cost follows the buffer, not the log.
+    """
+    for records, rest in transport(log or log_path(root)).newest_first(spark, REPORT_TOPICS):
+        buffer = r.report_buffer(records)
+        if rest is None:
+            break
+        buffer = buffer.checkpoint()
+        n, oldest = buffer.agg(F.count("*"), F.min(F.unix_micros("ingest_ts"))).first()
+        if n == r.BUFFER_SIZE and oldest > rest:
+            break
+    return buffer
 
 
 def latest_events(spark: SparkSession, root: str) -> DataFrame:

@@ -28,22 +28,26 @@ def run_connected_stages(
     history: str | None = None,
     start: dt.date = dt.date(2024, 5, 6),
     days: int = 7,
+    position: dt.datetime | None = None,
 ) -> DataFrame:
     """Records that each day's run appended, by log topic, source and sentiment.
 
     In each run, ingest publishes the day's new posts, enrichment publishes what the raw topics hold
     beyond the enriched one, and aggregation publishes the windows whose metrics are new or changed.
     So the log and the history are all the progress there is: a run repeated on the same two appends
-    nothing. The report's figures over the log are written beside the counts.
+    nothing. Each run reads the log from its day on, or from the record time ``position`` if that is
+    later. The report's figures over the log are written beside the counts.
     """
     folder = new_run_dir(spark, "service")
     log = log or f"{folder}/log"
 
     def finish(run: int, posts: DataFrame) -> None:
         raw = posts.withColumns({"topic": F.concat(F.lit("raw."), "source"), "sentiment": F.lit(None).cast("string")})
-        enriched = enrichment_backfill(spark, root, log).withColumn("topic", F.lit(ENRICHED_TOPIC))
+        since = dt.datetime.combine(start + dt.timedelta(days=run - 1), dt.time(), tzinfo=dt.timezone.utc)
+        since = max(since, position or since)
+        enriched = enrichment_backfill(spark, root, log, since).withColumn("topic", F.lit(ENRICHED_TOPIC))
         metrics = f"{folder}/metrics/run={run}"
-        corrected_metrics(restate_window_metrics(spark, root, log=log)).write.parquet(metrics)
+        corrected_metrics(restate_window_metrics(spark, root, f"{since:%Y-%m-%d %H:%M:%S}", log)).write.parquet(metrics)
         changed = spark.read.parquet(metrics)
         transport(log).write(metric_records(changed))
         changed = changed.withColumn("topic", F.lit(METRICS_TOPIC))

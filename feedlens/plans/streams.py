@@ -17,7 +17,7 @@ from feedlens.plans.enrichment import gazetteer, lexicon_scorer
 from feedlens.plans.metrics import post_preview
 from feedlens.schemas import ENRICHED_TOPIC, METRIC_FIELDS, METRIC_KEY, POST_FIELDS, RAW_TOPICS, WINDOW_METRIC
 from feedlens.session import new_run_dir
-from feedlens.sources.topics import read_log, stream_log
+from feedlens.sources.topics import Log, read_log, stream_log
 from feedlens.streaming import jobs
 from feedlens.streaming.sinks import last_per_key, read_batches, read_upserted
 
@@ -42,13 +42,13 @@ def run_windowed_metrics(
     folder: str,
     max_files_per_trigger: int | None = None,
     upsert: bool = False,
-    out_log: str | None = None,
+    out_log: Log | None = None,
 ) -> DataFrame:
     """Window metrics of the enriched topic of ``log`` as a stream, resumable from ``folder``.
 
     ``log`` is the folder of a file log or a stream of records, such as ``KafkaTransport.read_stream``
-    gives from any starting position. Publishes the changed rows (analytics.sentiment) to the file
-    log ``out_log``, which is ``folder/log`` unless given, keeps them by batch in
+    gives from any starting position. Publishes the changed rows (analytics.sentiment) to the log
+    ``out_log``, a file log or a broker, which is ``folder/log`` unless given, keeps them by batch in
     ``folder/changes`` and, with ``upsert``, merges them into the table ``folder/metrics``.
     Running again on the same folder continues from the checkpoint.
     """
@@ -171,13 +171,18 @@ def stream_ingest_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serve_metrics(
-    spark: SparkSession, log: str | DataFrame, folder: str, trigger: jobs.Trigger = jobs.Trigger(available_now=False)
+    spark: SparkSession,
+    log: str | DataFrame,
+    folder: str,
+    trigger: jobs.Trigger = jobs.Trigger(available_now=False),
+    out_log: Log | None = None,
 ) -> None:
     """The window-metric service: follow the enriched topic of ``log`` and keep the post
     preview (console and table), the metric view and the metrics topic current, until any
-    of its queries stops; then stop the rest. Restarting on ``folder`` resumes every query.
+    of its queries stops; then stop the rest. Restarting on ``folder`` resumes every query. Metrics
+    are published to ``out_log``, a file log or a broker, or else to ``folder/log``.
     """
     env = _followed(spark, log, [ENRICHED_TOPIC])
-    queries = jobs.run_fan_out(env, f"{folder}/checkpoint", f"{folder}/preview", f"{folder}/changes", f"{folder}/log", trigger)
+    queries = jobs.run_fan_out(env, f"{folder}/checkpoint", f"{folder}/preview", f"{folder}/changes", out_log or f"{folder}/log", trigger)
     queries += jobs.run_console(env, f"{folder}/console", trigger)
     jobs.stop_all_when_any_stops(queries)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.messages import decode_metrics
 from feedlens.operators import enrich as en
 from feedlens.operators import history as h
-from feedlens.operators import learned
+from feedlens.operators import learned, sketches
 from feedlens.operators import trends as t
 from feedlens.operators.metrics import compact_changelog
 from feedlens.operators.metrics import windowed_sentiment as window_metrics
@@ -20,9 +21,10 @@ from feedlens.plans.common import decoded, envelopes, log_path, table, valid_enr
 from feedlens.plans.enrichment import enriched_records, gazetteer, lexicon_scorer
 from feedlens.schemas import ENRICHED_FIELDS, ENRICHED_TOPIC, METRIC_KEY, METRICS_TOPIC, RAW_TOPICS
 from feedlens.session import new_run_dir
-from feedlens.sources.topics import Log, stream_log, transport
+from feedlens.sources.files import names
+from feedlens.sources.topics import Log, Start, stream_log, transport
 from feedlens.streaming import jobs, store
-from feedlens.streaming.sinks import upsert_by_key
+from feedlens.streaming.sinks import read_upserted, upsert_by_key
 
 
 def enriched_post_store(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -61,15 +63,18 @@ def enrichment_lag(spark: SparkSession, root: str) -> DataFrame:
     return t.enrichment_lag(raw, decoded(spark, root, [ENRICHED_TOPIC], fields=["id", "source"]))
 
 
-def enrichment_backfill(spark: SparkSession, root: str, log: Log | None = None) -> DataFrame:
+def enrichment_backfill(
+    spark: SparkSession, root: str, log: Log | None = None, start: Start | None = None
+) -> DataFrame:
     """Enrich and publish the raw posts that the enriched topic lacks; returns them.
 
     With ``log``, posts come from there and go there, so that a second run finds nothing to do.
-    Only the missing posts reach the models.
+    Only the missing posts reach the models. Both topics are read from ``start`` on, so a post enriched
+    before it and sent again after it is enriched again.
     """
     run = new_run_dir(spark, "backfill")
-    raw = h.earliest_posts(en.non_blank(decoded(spark, root, RAW_TOPICS, log=log)))
-    known = valid_enriched(spark, root, ["id", "source"], log).select(*h.POST_KEY).distinct()
+    raw = h.earliest_posts(en.non_blank(decoded(spark, root, RAW_TOPICS, log=log, start=start)))
+    known = valid_enriched(spark, root, ["id", "source"], log, start).select(*h.POST_KEY).distinct()
     missing = raw.join(known, [*h.POST_KEY], "left_anti").select(raw.columns)
     en.enrich_posts(missing, lexicon_scorer(spark, root), gazetteer(spark, root)).write.parquet(f"{run}/enriched")
     staged = spark.read.parquet(f"{run}/enriched")
@@ -97,25 +102,56 @@ def train_sentiment_model(spark: SparkSession, root: str, stored: str | None = N
 
 
 def restate_window_metrics(
-    spark: SparkSession, root: str, start: str = "", log: Log | None = None, stored: str | None = None
+    spark: SparkSession,
+    root: str,
+    start: str = "",
+    log: Log | None = None,
+    stored: str | None = None,
+    position: Start | None = None,
 ) -> DataFrame:
     """Window metrics recomputed from ``start`` on, beside the published ones.
 
     ``start`` is a window's beginning as ``yyyy-MM-dd HH:mm:ss`` in UTC; without it all windows count.
-    With ``stored``, the folder of an upserted metrics table, wrong rows from ``start`` on are put
-    right there; earlier windows stay as they are.
+    Enriched posts are read from that time on, or from ``position``, a record time or offsets that lie
+    before all records of these windows. With ``stored``, the folder of an upserted metrics table, its
+    rows from ``start`` on are made what was recomputed, whatever was published; windows that lost all
+    their posts are deleted there, and earlier windows stay as they are.
     """
-    posts = valid_enriched(spark, root, ["id", "source", "sentiment", "confidence"], log)
-    if start:
-        posts = posts.where(F.col("ingest_ts") >= F.to_timestamp(F.lit(f"{start}+00:00")))
+    if position is not None and not start:
+        raise ValueError("a position needs the first window to restate: records before it are not read")
+    since = F.to_timestamp(F.lit(f"{start}+00:00")) if start else None
+    if start and position is None:
+        position = dt.datetime.fromisoformat(f"{start}+00:00")
+    posts = valid_enriched(spark, root, ["id", "source", "sentiment", "confidence"], log, position)
+    recomputed = window_metrics(posts if since is None else posts.where(F.col("ingest_ts") >= since))
     updates = decode_metrics(envelopes(spark, root, [METRICS_TOPIC], log), keep_flag=True).where("is_object")
     published = compact_changelog(updates).where(F.col("window_start") >= start)
-    compared = t.compare_metrics(published, window_metrics(posts))
     if stored:
-        compared = compared.checkpoint()
-        day = F.substring("window_start", 1, 10)
-        upsert_by_key(spark, stored, t.corrected_metrics(compared), 0, METRIC_KEY, day, uuid.uuid4().hex)
-    return compared
+        recomputed = recomputed.checkpoint()
+        table = read_upserted(spark, stored)
+        table = recomputed.limit(0) if table is None else table.where(F.col("window_start") >= start)
+        wrong = t.corrected_metrics(t.compare_metrics(table, recomputed))
+        day, gone = F.substring("window_start", 1, 10), F.col("post_count") == 0
+        upsert_by_key(spark, stored, wrong, 0, METRIC_KEY, day, uuid.uuid4().hex, gone)
+    return t.compare_metrics(published, recomputed)
+
+
+def author_reach(
+    spark: SparkSession, root: str, log: Log | None = None, stored: str | None = None
+) -> DataFrame:
+    """Different authors per source on each day and in the 7 and 30 days ending with it.
+
+    Each day's authors are kept as a sketch in the folder ``stored``. A later run reads posts from the
+    last stored day on, which may have been incomplete, and answers everything else from the sketches.
+    """
+    folder = f"{stored or new_run_dir(spark, 'author-reach')}/authors"
+    days = [name.removeprefix("day=") for name in names(spark, f"{folder}/day=*")]
+    start = dt.datetime.fromisoformat(f"{max(days)}T00:00+00:00") if days else None
+    posts = decoded(spark, root, RAW_TOPICS, fields=["id", "source", "author"], log=log, start=start)
+    posts = posts.where("id is not null and source is not null and author <> ''")
+    posts = posts.select("source", "author", t.utc_day(F.col("ingest_ts")).alias("day"))
+    sketches.store_days(sketches.daily_sketches(posts, ["source"], "author"), folder)
+    return sketches.trailing_counts(sketches.read_days(spark, folder, "source string"), ["source"], "authors", (1, 7, 30))
 
 
 def engagement_history(spark: SparkSession, root: str) -> DataFrame:

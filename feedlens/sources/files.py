@@ -9,13 +9,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def names(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the files or folders matching the glob ``pattern``."""
+def listed(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """Path and modification time (milliseconds) of the files or folders matching the glob ``pattern``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(pattern)
     statuses = path.getFileSystem(conf).globStatus(path)
-    return [] if statuses is None else [st.getPath().getName() for st in statuses]
+    return [] if statuses is None else [(st.getPath().toString(), st.getModificationTime()) for st in statuses]
+
+
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files or folders matching the glob ``pattern``."""
+    return [path.rpartition("/")[2] for path, _ in listed(spark, pattern)]
 
 
 def partition_values(spark: SparkSession, pattern: str, key: str) -> list[int]:
@@ -37,3 +42,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Make an empty file, whose name is all that matters, with the folders above it."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).create(p, True).close()
+
+
+def folders_with(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders that hold a file matching the glob ``pattern``."""
+    return [path.split("/")[-2] for path, _ in listed(spark, pattern)]

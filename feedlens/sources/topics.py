@@ -9,15 +9,18 @@ prunes the others at listing time. A flat Parquet table with a ``topic`` column
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.schemas import ENVELOPE
-from feedlens.sources.files import partition_values
+from feedlens.sources.files import create_file, listed, partition_values
 from feedlens.sources.landing import stream_path
 
 
@@ -25,6 +28,28 @@ ENVELOPE_COLUMNS = tuple(f.name for f in ENVELOPE.fields)
 # Offsets are segment * OFFSET_STRIDE + the row's index within its writer task.
 OFFSET_STRIDE = 1 << 31
 SEGMENT_MASK = (1 << 33) - 1
+#: Header of a record published by a stream: the stream and its micro-batch.
+BATCH_HEADER = "batch"
+#: Hidden folder of a file log with an empty file per segment, whose name tells its last record time.
+TIMES = "_times"
+
+#: Where a read begins: at a record time, or at an offset per topic and partition. A partition that
+#: isn't named is read from its first record.
+Start = dt.datetime | Mapping[str, Mapping[int, int]]
+
+
+def starts_at(start: Start | None) -> Column:
+    """Whether a record of the log lies at or after ``start``; None is the first record."""
+    if start is None:
+        return F.lit(True)
+    if isinstance(start, dt.datetime):
+        return F.col("timestamp") >= F.lit(start)
+    before = [
+        (F.col("topic") == topic) & (F.col("partition") == partition) & (F.col("offset") < offset)
+        for topic, partitions in start.items()
+        for partition, offset in partitions.items()
+    ]
+    return ~reduce(Column.__or__, before, F.lit(False))
 
 
 def read_log(spark: SparkSession, path: str, topics: Iterable[str] | None = None) -> DataFrame:
@@ -69,20 +94,25 @@ def writer_name(checkpoint: str) -> str:
     return hashlib.md5(checkpoint.encode()).hexdigest()
 
 
+def first_partition(writer: str) -> int:
+    """Number of the log partition that a writer's first task writes."""
+    return int(hashlib.md5(writer.encode()).hexdigest()[:15], 16) % (1 << 31)
+
+
 def write_segment(
     records: DataFrame, path: str, segment: int, timestamp: Column | None = None, writer: str = "batch"
 ) -> None:
     """Write ``records`` (``topic``, ``value``) as segment ``segment`` of the file log.
 
-    Each task of a writer is one log partition, and offsets are segment * 2^31 plus the row's
-    index in its task, so they are unique, grow with every segment, and need no global sort.
+    Each task of a writer is one log partition, numbered from a hash of the writer's name on, and
+    offsets are segment * 2^31 plus the row's index in its task, so they are unique in a writer, grow with every segment, and need no global sort.
     Writing the same segment again replaces it, which makes a retried micro-batch idempotent;
     segments of other ``writer`` names are never touched.
     Records carry no key.
     """
     out = records.select(
         F.col("topic"),
-        F.pmod(F.xxhash64(F.lit(writer), F.spark_partition_id()), F.lit(1 << 31)).cast("int").alias("partition"),
+        F.pmod(F.lit(first_partition(writer)) + F.spark_partition_id(), F.lit(1 << 31)).cast("int").alias("partition"),
         (F.lit(segment).cast("long") * F.lit(OFFSET_STRIDE) + F.pmod(F.monotonically_increasing_id(), F.lit(SEGMENT_MASK + 1))).alias("offset"),
         (timestamp if timestamp is not None else F.current_timestamp()).alias("timestamp"),
         F.col("value").cast("binary").alias("value"),
@@ -97,18 +127,57 @@ def write_segment(
     )
 
 
+def segment_times(spark: SparkSession, path: str) -> dict[tuple[str, int], int]:
+    """The last record time, in microseconds, of every (writer, segment) of the file log.
+
+    It is looked up once per segment, in its time column alone, and then kept as the name of an empty
+    file. A segment that was written again since is looked up again.
+    """
+    path = path.rstrip("/")
+    found, kept = {}, {}
+    for name, modified in listed(spark, f"{path}/{TIMES}/*"):
+        writer, segment, last = name.rpartition("/")[2].rsplit(".", 2)
+        kept[writer, int(segment), modified] = int(last)
+    newest = {(writer, segment): (modified, last) for (writer, segment, modified), last in sorted(kept.items(), key=lambda x: x[0][2])}
+    missing = set()
+    for name, modified in listed(spark, f"{path}/topic=*/writer=*/segment=*"):
+        writer, segment = (part.partition("=")[2] for part in name.split("/")[-2:])
+        read_at, last = newest.get((writer, int(segment)), (-1, 0))
+        if read_at < modified:
+            missing.add(f"{writer}.{segment}")
+        found[writer, int(segment)] = last
+    if missing:
+        wanted = F.concat_ws(".", "writer", "segment").isin(sorted(missing))
+        ends = _segments(spark, path).where(wanted).groupBy("writer", "segment").agg(F.max(F.unix_micros("timestamp")))
+        for writer, segment, last in ends.collect():
+            create_file(spark, f"{path}/{TIMES}/{writer}.{segment}.{last or 0}")
+            found[writer, segment] = last or 0
+    return found
+
+
+def _segments(spark: SparkSession, path: str) -> DataFrame:
+    """All records of the file log with their ``writer`` and ``segment``."""
+    return spark.read.schema(f"{ENVELOPE.toDDL()}, writer string, segment long").parquet(path)
+
+
 def append_records(
     spark: SparkSession,
     records: DataFrame,
     path: str,
     timestamp: Column | None = None,
+    writer: str | None = None,
 ) -> int:
     """Append ``records`` (``topic``, ``value``) to the file log as a new segment; returns it."""
     segment = next_segment(spark, path)
-    write_segment(records, path, segment, timestamp, uuid.uuid4().hex)
+    write_segment(records, path, segment, timestamp, writer or uuid.uuid4().hex)
     return segment
 
 
+def record_time(records: DataFrame) -> Column | None:
+    """The column ``timestamp`` of records that bring their time along."""
+    return F.col("timestamp") if "timestamp" in records.columns else None
+
+
 class FileTransport:
     """The message log as Parquet files under ``path``, one folder per topic.
 
@@ -120,21 +189,39 @@ class FileTransport:
     def __init__(self, path: str):
         self.path = path
 
-    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        """Bounded read of ``topics`` from their first to their last stored record."""
-        return read_log(spark, self.path, topics)
+    def read(self, spark: SparkSession, topics: Sequence[str], start: Start | None = None) -> DataFrame:
+        """Bounded read of ``topics`` from ``start`` to their last stored record."""
+        return read_log(spark, self.path, topics).where(starts_at(start))
+
+    def newest_first(self, spark: SparkSession, topics: Sequence[str]) -> Iterator[tuple[DataFrame, int | None]]:
+        """Ever longer reads of ``topics`` from the end of the log, for jobs that need its last records.
+
+        Each comes with the last record time (microseconds) of the segments that it leaves out, or None
+        if it is the whole log.
+        """
+        times = segment_times(spark, self.path)
+        order, count = sorted(times, key=times.get, reverse=True), 4
+        while count < len(order):
+            newest = F.concat_ws(".", "writer", "segment").isin([f"{writer}.{segment}" for writer, segment in order[:count]])
+            records = _segments(spark, self.path).where(F.col("topic").isin(list(topics)) & newest)
+            yield records.select(*ENVELOPE_COLUMNS), times[order[count]]
+            count *= 4
+        yield self.read(spark, topics), None
 
     def read_stream(self, spark: SparkSession, topics: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
         """Follow ``topics``; files lost to retention are skipped."""
         return stream_log(spark, self.path, topics, max_files_per_trigger)
 
-    def write(self, records: DataFrame) -> None:
+    def write(self, records: DataFrame, writer: str | None = None) -> None:
         """Append ``records`` (``topic``, ``value``) without keys as a new segment.
 
         A column ``timestamp`` gives their record time; without one it is the time of writing.
         """
-        timestamp = F.col("timestamp") if "timestamp" in records.columns else None
-        append_records(records.sparkSession, records, self.path, timestamp)
+        append_records(records.sparkSession, records, self.path, record_time(records), writer)
+
+    def write_batch(self, records: DataFrame, batch_id: int, writer: str) -> None:
+        """Publish one micro-batch of the stream ``writer``; a retry replaces its records."""
+        write_segment(records, self.path, batch_id, record_time(records), writer)
 
     def write_stream(
         self, records: DataFrame, checkpoint: str, output_mode: str = "append", available_now: bool = False
@@ -143,7 +230,7 @@ class FileTransport:
         ``available_now`` it stops once the input present at start is published."""
 
         def sink(batch: DataFrame, batch_id: int) -> None:
-            write_segment(batch.select("topic", "value"), self.path, batch_id, writer=writer_name(checkpoint))
+            self.write_batch(batch.select("topic", "value"), batch_id, writer_name(checkpoint))
 
         writer = records.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
         if available_now:
@@ -151,6 +238,27 @@ class FileTransport:
         return writer.start()
 
 
+def in_batch(records: DataFrame, batch_id: int, writer: str) -> DataFrame:
+    """``records`` as a broker takes them, with the stream and its micro-batch in a header."""
+    name = F.lit(f"{writer}.{batch_id}").cast("binary")
+    headers = F.array(F.struct(F.lit(BATCH_HEADER).alias("key"), name.alias("value")))
+    return records.select("topic", F.col("value").cast("binary").alias("value"), headers.alias("headers"))
+
+
+def without_retries(records: DataFrame) -> DataFrame:
+    """The envelope columns of ``records`` with ``headers``, each record of a micro-batch once.
+
+    Records of one batch are the same if topic and value are; the first in its partition stays.
+    Records without the header all stay.
+    """
+    named = F.filter("headers", lambda header: header["key"] == BATCH_HEADER)
+    records = records.withColumn("batch", F.get(named, F.lit(0))["value"])
+    plain = records.where("batch is null").select(*ENVELOPE_COLUMNS)
+    first = F.min_by(F.struct("partition", "offset", "timestamp"), F.struct("partition", "offset")).alias("first")
+    once = records.where("batch is not null").groupBy("topic", "batch", "value").agg(first)
+    return plain.unionByName(once.select("topic", "first.*", "value"))
+
+
 class KafkaTransport:
     """Options for reading and writing the log on a Kafka cluster.
 
@@ -182,26 +290,43 @@ class KafkaTransport:
         return opts
 
     def source_options(
-        self, topics: Sequence[str], starting: str = "earliest", ending: str | None = None
+        self, topics: Sequence[str], starting: str | Start = "earliest", ending: str | None = None
     ) -> dict[str, str]:
+        """``starting`` is "earliest", "latest", offsets in the connector's JSON, or a ``Start``."""
         opts = self.connection_options()
-        opts.update(
-            {"subscribe": ",".join(topics), "startingOffsets": starting, "failOnDataLoss": "false"}
-        )
+        opts.update({"subscribe": ",".join(topics), "failOnDataLoss": "false"})
+        if isinstance(starting, dt.datetime):
+            opts["startingTimestamp"] = str(round(starting.timestamp() * 1000))
+            opts["startingOffsetsByTimestampStrategy"] = "latest"
+        elif isinstance(starting, Mapping):
+            opts["startingOffsets"] = json.dumps({topic: {str(p): at for p, at in of.items()} for topic, of in starting.items()})
+        else:
+            opts["startingOffsets"] = starting
         if ending is not None:
             opts["endingOffsets"] = ending
         return opts
 
-    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        """Bounded read of ``topics`` from their first to their last available record."""
-        return (
+    def read(self, spark: SparkSession, topics: Sequence[str], start: Start | None = None) -> DataFrame:
+        """Bounded read of ``topics`` from ``start`` to their last available record.
+
+        Offsets must be given for every partition of ``topics``; -2 is a partition's first record.
+        What a stream published again after a failure is read once.
+        """
+        records = (
             spark.read.format("kafka")
-            .options(**self.source_options(topics, "earliest", "latest"))
+            .options(includeHeaders="true", **self.source_options(topics, "earliest" if start is None else start, "latest"))
             .load()
-            .select(*[f.name for f in ENVELOPE.fields])
         )
+        return without_retries(records)
 
-    def read_stream(self, spark: SparkSession, topics: Sequence[str], starting: str = "earliest") -> DataFrame:
+    def newest_first(self, spark: SparkSession, topics: Sequence[str]) -> Iterator[tuple[DataFrame, int | None]]:
+        """Reads of the last hour, the last day and the whole log, each with the time it begins."""
+        for hours in (1, 24):
+            start = dt.datetime.now(dt.timezone.utc) - dt.timedelta(hours=hours)
+            yield self.read(spark, topics, start), int(start.timestamp() * 1_000_000)
+        yield self.read(spark, topics), None
+
+    def read_stream(self, spark: SparkSession, topics: Sequence[str], starting: str | Start = "earliest") -> DataFrame:
         """Follow ``topics``; lost offsets (retention) do not fail the query."""
         return (
             spark.readStream.format("kafka")
@@ -216,14 +341,23 @@ class KafkaTransport:
             opts["checkpointLocation"] = checkpoint
         return opts
 
-    def write(self, records: DataFrame) -> None:
+    def write(self, records: DataFrame, writer: str | None = None) -> None:
         """Append ``records`` (``topic``, ``value``) without keys; each row goes to its topic.
 
-        The record time is the time of writing.
+        The record time is the time of writing. ``writer`` is not kept.
         """
-        records.select("topic", F.col("value").cast("binary").alias("value")).write.format("kafka").options(
-            **self.sink_options()
-        ).save()
+        self._save(records.select("topic", F.col("value").cast("binary").alias("value")))
+
+    def write_batch(self, records: DataFrame, batch_id: int, writer: str) -> None:
+        """Publish one micro-batch of the stream ``writer``.
+
+        A retry publishes it again, so each record names its batch in a header, by which
+        ``without_retries`` knows the repeats.
+        """
+        self._save(in_batch(records, batch_id, writer))
+
+    def _save(self, records: DataFrame) -> None:
+        records.write.format("kafka").options(includeHeaders="true", **self.sink_options()).save()
 
     def write_stream(self, records: DataFrame, checkpoint: str, output_mode: str = "append"):
         """Start a query publishing a stream of (``topic``, ``value``) records without keys.

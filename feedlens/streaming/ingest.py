@@ -21,7 +21,7 @@ from feedlens.operators import ingest as ing
 from feedlens.plans.publish import RunPaths, publish_posts, read_history
 from feedlens.schemas import COMMENT_SOURCE, HEADLINE_SOURCE, POST_FIELDS, STORY_SOURCE
 from feedlens.sources.files import is_file, names, partition_values
-from feedlens.sources.topics import writer_name
+from feedlens.sources.topics import Log, writer_name
 from feedlens.streaming.jobs import Trigger, _start, drain
 from feedlens.streaming.sinks import versions
 
@@ -64,27 +64,37 @@ def _history_deltas(spark: SparkSession, folder: str, step: int) -> list[str]:
     paths = [f"{folder}/v={v}" for v in recent]
     if len(recent) >= MERGE_DELTAS:
         target = f"{folder}/merged={recent[-1] + 1}"
-        read_history(spark, *paths).coalesce(1).write.mode("overwrite").parquet(target)
+        # Adaptive execution sizes the files by what the deltas hold.
+        read_history(spark, *paths).repartition("source", "id").write.mode("overwrite").parquet(target)
         paths = [target]
     return [f"{folder}/merged={v}" for v in merged] + paths
 
 
-def _publish(spark: SparkSession, ready: DataFrame, seen: DataFrame, folder: str, feed: str, step: int) -> None:
+def _publish(
+    spark: SparkSession, ready: DataFrame, seen: DataFrame, folder: str, feed: str, step: int, log: Log | None = None
+) -> None:
     """Publish the posts of ``ready`` that neither ``seen`` nor an earlier step holds."""
     deltas = f"{folder}/history/feed={feed}"
     earlier = _history_deltas(spark, deltas, step)
     if earlier:
         seen = seen.unionByName(read_history(spark, *earlier).select(seen.columns))
     new = ing.unseen_posts(ready.select(*POST_FIELDS, "polled_at"), seen, prefilter=True, source=feed)
-    paths = RunPaths(f"{folder}/posts/feed={feed}/step={step}", f"{folder}/log", f"{deltas}/v={step}")
+    paths = RunPaths(f"{folder}/posts/feed={feed}/step={step}", log or f"{folder}/log", f"{deltas}/v={step}")
     publish_posts(spark, new, paths, segment=step, writer=writer_name(folder))
 
 
 def run_feed(
-    candidates: DataFrame, seen: DataFrame, folder: str, feed: str, trigger: Trigger = Trigger()
+    candidates: DataFrame,
+    seen: DataFrame,
+    folder: str,
+    feed: str,
+    trigger: Trigger = Trigger(),
+    log: Log | None = None,
 ) -> StreamingQuery:
     """Publish the new posts of one feed's candidate stream; state lives under ``folder``.
 
+    They go to ``log``, a file log or a broker, or else to ``folder/log``.
+
     Micro-batch n is step 2n; step 2n + 1 is left for ending a run after it. An end that an earlier
     run began but did not complete is completed first, or its posts could be published twice.
     """
@@ -92,7 +102,7 @@ def run_feed(
     spark, end = candidates.sparkSession, _end_step(candidates.sparkSession, folder, feed)
     begun = end is not None and names(spark, f"{folder}/posts/feed={feed}/step={end}")
     if begun and not is_file(spark, f"{folder}/history/feed={feed}/v={end}/_SUCCESS"):
-        _publish_waiting(spark, seen, folder, feed, end)
+        _publish_waiting(spark, seen, folder, feed, end, log)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark, step = batch.sparkSession, 2 * batch_id
@@ -107,7 +117,7 @@ def run_feed(
         first_poll = F.unix_micros("polled_at")
         oldest, newest = rows.agg(F.min(first_poll), F.max("last_poll")).first()
         if oldest != newest:
-            _publish(spark, rows.where(first_poll < F.lit(newest)), seen, folder, feed, step)
+            _publish(spark, rows.where(first_poll < F.lit(newest)), seen, folder, feed, step, log)
 
     return _start(candidates.writeStream.outputMode("append").foreachBatch(sink), f"{folder}/checkpoint/{feed}", trigger)
 
@@ -118,11 +128,13 @@ def _end_step(spark: SparkSession, folder: str, feed: str) -> int | None:
     return steps[-1] + 1 if steps else None
 
 
-def _publish_waiting(spark: SparkSession, seen: DataFrame, folder: str, feed: str, step: int) -> None:
-    _publish(spark, _still_waiting(spark, f"{folder}/waiting/feed={feed}", step), seen, folder, feed, step)
+def _publish_waiting(
+    spark: SparkSession, seen: DataFrame, folder: str, feed: str, step: int, log: Log | None = None
+) -> None:
+    _publish(spark, _still_waiting(spark, f"{folder}/waiting/feed={feed}", step), seen, folder, feed, step, log)
 
 
-def publish_waiting(spark: SparkSession, seen: DataFrame, folder: str) -> None:
+def publish_waiting(spark: SparkSession, seen: DataFrame, folder: str, log: Log | None = None) -> None:
     """End a run: publish the newest poll of every feed without waiting for a later one.
 
     Call it when the feed queries have stopped. A later run on the same folder goes on from there.
@@ -130,11 +142,16 @@ def publish_waiting(spark: SparkSession, seen: DataFrame, folder: str) -> None:
     for feed in SOURCES:
         step = _end_step(spark, folder, feed)
         if step is not None:
-            _publish_waiting(spark, seen, folder, feed, step)
+            _publish_waiting(spark, seen, folder, feed, step, log)
 
 
 def run_ingest_streams(
-    spark: SparkSession, streams: dict[str, DataFrame], seen: DataFrame, folder: str, trigger: Trigger = Trigger()
+    spark: SparkSession,
+    streams: dict[str, DataFrame],
+    seen: DataFrame,
+    folder: str,
+    trigger: Trigger = Trigger(),
+    log: Log | None = None,
 ) -> list[StreamingQuery]:
     """Start the three feed queries over the payload ``streams`` (keyed by table name)."""
     candidates = (
@@ -142,13 +159,15 @@ def run_ingest_streams(
         headline_stream(streams["headline_pages"]),
         comment_stream(streams["video_searches"], streams["comment_pages"]),
     )
-    return [run_feed(rows, seen, folder, feed, trigger) for rows, feed in zip(candidates, SOURCES)]
+    return [run_feed(rows, seen, folder, feed, trigger, log) for rows, feed in zip(candidates, SOURCES)]
 
 
-def ingest_available(spark: SparkSession, streams: dict[str, DataFrame], seen: DataFrame, folder: str) -> DataFrame:
+def ingest_available(
+    spark: SparkSession, streams: dict[str, DataFrame], seen: DataFrame, folder: str, log: Log | None = None
+) -> DataFrame:
     """Ingest all payloads that have landed, then return every post published under ``folder``."""
-    drain(run_ingest_streams(spark, streams, seen, folder))
-    publish_waiting(spark, seen, folder)
+    drain(run_ingest_streams(spark, streams, seen, folder, log=log))
+    publish_waiting(spark, seen, folder, log)
     return emitted_posts(spark, folder)
 
 

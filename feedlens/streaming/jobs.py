@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.functions.messages import decode_posts, encode_json, is_json_object, value_text
+from feedlens.functions.text import utc_text
 from feedlens.operators import enrich as en
 from feedlens.operators.metrics import WINDOW, aggregate_windows, render_windows
 from feedlens.operators.quality import valid_posts
-from feedlens.schemas import ENRICHED_FIELDS, ENRICHED_TOPIC, METRIC_FIELDS, METRIC_KEY, METRICS_TOPIC, POST_FIELDS
-from feedlens.sources.topics import write_segment, writer_name
-from feedlens.streaming.sinks import publish_batch, upsert_by_key, write_batch
+from feedlens.plans.enrichment import enriched_records
+from feedlens.schemas import ENRICHED_TOPIC, METRIC_FIELDS, METRIC_KEY, METRICS_TOPIC, POST_FIELDS
+from feedlens.sources.topics import Log, transport, writer_name
+from feedlens.streaming.sinks import upsert_by_key, write_batch
 
 WATERMARK = "2 minutes"
 
@@ -58,6 +60,31 @@ def enriched_post_stream(envelopes: DataFrame) -> DataFrame:
     return valid_posts(decode_posts(recs, fields=["id", "source", "sentiment", "confidence"]))
 
 
+def dropped_as_late(query: StreamingQuery) -> int:
+    """What the watermark dropped, as the progress reports that Spark keeps of ``query`` count it.
+
+    Spark counts rows where it looks up their state. For window metrics these are sums of the rows of a
+    micro-batch with the same window, source and label, which count once.
+    """
+    return sum(op["numRowsDroppedByWatermark"] for progress in query.recentProgress for op in progress["stateOperators"])
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that a metric stream still holds open, from the state under its ``checkpoint``.
+
+    ``window_start``, ``source``, ``sentiment`` and ``post_count`` as of its last complete micro-batch.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    # The stored sums go by place: posts, their confidence, and posts with one.
+    value = F.col("value").cast("struct<posts:bigint,confidence:double,scored:bigint>")
+    return state.select(
+        utc_text(F.col("key.window.start")).alias("window_start"),
+        "key.source",
+        "key.sentiment",
+        value["posts"].alias("post_count"),
+    )
+
+
 def metric_records(metrics: DataFrame) -> DataFrame:
     """Changed metric rows as keyless analytics.sentiment records, null fields left out."""
     return metrics.select(F.lit(METRICS_TOPIC).alias("topic"), encode_json(METRIC_FIELDS, keep_nulls=False).alias("value"))
@@ -67,7 +94,7 @@ def run_metric_changelog(
     metrics: DataFrame,
     checkpoint: str,
     changes: str,
-    log: str | None = None,
+    log: Log | None = None,
     table: str | None = None,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
@@ -75,7 +102,8 @@ def run_metric_changelog(
 
     ``changes``: the changed rows of every batch, by batch id. ``log``: the same rows published
     as keyless JSON records on the metrics topic. ``table``: a table upserted by window, source
-    and label. The batch is persisted once and shared by all sinks.
+    and label. The batch is persisted once and shared by all sinks. ``log`` is a file log or a broker;
+    both tell the records of a retried batch.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +112,7 @@ def run_metric_changelog(
         try:
             write_batch(batch, changes, batch_id)
             if log is not None:
-                publish_batch(metric_records(batch), log, batch_id, writer_name(checkpoint))
+                transport(log).write_batch(metric_records(batch), batch_id, writer_name(checkpoint))
             if table is not None:
                 day = F.substring("window_start", 1, 10)
                 upsert_by_key(spark, table, batch, batch_id, METRIC_KEY, day, writer_name(checkpoint))
@@ -100,19 +128,13 @@ def raw_post_stream(envelopes: DataFrame, topics: Sequence[str]) -> DataFrame:
     return decode_posts(envelopes.filter(F.col("topic").isin(list(topics))))
 
 
-def enriched_records(enriched: DataFrame) -> DataFrame:
-    return enriched.select(
-        F.lit(ENRICHED_TOPIC).alias("topic"), encode_json(ENRICHED_FIELDS, keep_nulls=True).alias("value"), "ingest_ts"
-    )
-
-
 def run_enrichment(
     raw_posts: DataFrame,
     scorer,
     tagger,
     checkpoint: str,
     output: str,
-    log: str | None = None,
+    log: Log | None = None,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
     """Enrich a raw post stream; each batch is written under its id and published once."""
@@ -123,8 +145,8 @@ def run_enrichment(
         try:
             write_batch(batch, output, batch_id)
             if log is not None:
-                records = enriched_records(batch)
-                write_segment(records, log, batch_id, F.col("ingest_ts"), writer_name(checkpoint))
+                records = enriched_records(batch).withColumnRenamed("ingest_ts", "timestamp")
+                transport(log).write_batch(records, batch_id, writer_name(checkpoint))
         finally:
             batch.unpersist()
 
@@ -195,7 +217,7 @@ def run_fan_out(
     checkpoint_root: str,
     preview_out: str,
     changes: str,
-    log: str,
+    log: Log,
     trigger: Trigger = Trigger(),
 ) -> list[StreamingQuery]:
     """One logical stream of valid enriched posts feeding the preview, the metric view and the

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.sources.files import is_file, names, partition_values
-from feedlens.sources.topics import write_segment
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -31,11 +30,6 @@ def last_per_key(changes: DataFrame, key: Sequence[str], order: str = "batch_id"
     return best.select(*key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def publish_batch(records: DataFrame, log: str, batch_id: int, writer: str) -> None:
-    """Publish one micro-batch of (topic, value) records as log segment ``batch_id``."""
-    write_segment(records, log, batch_id, writer=writer)
-
-
 def upsert_by_key(
     spark: SparkSession,
     folder: str,
@@ -44,8 +38,10 @@ def upsert_by_key(
     key: Sequence[str],
     part: Column,
     writer: str,
+    gone: Column | None = None,
 ) -> None:
-    """Merge ``changed`` rows into the table under ``folder/table`` by ``key``.
+    """Merge ``changed`` rows into the table under ``folder/table`` by ``key``; where ``gone`` holds,
+    the stored row is deleted instead.
 
     The table is partitioned by ``part`` (for window metrics, the window's date). Only the
     partitions the batch touches are read, merged (stored rows minus the changed keys, plus the
@@ -53,11 +49,14 @@ def upsert_by_key(
     the batch id, and written back with dynamic partition overwrite, so the cost follows the
     batch, not the table. A batch of the same ``writer`` that runs again after its merge was staged
     applies that copy, so a crash while partitions are being replaced loses no stored row.
+
+    A deleted row stays as a mark, which ``read_upserted`` leaves out, until its partition is next
+    written: a partition without rows could not be overwritten.
     """
     table = f"{folder}/table"
     staged = f"{folder}/staging/{writer}/batch_id={batch_id}"
     if not is_file(spark, f"{staged}/_SUCCESS"):
-        _merged(spark, table, changed.withColumn("_part", part), key).write.mode("overwrite").parquet(staged)
+        _merged(spark, table, changed.withColumns({"_part": part, "_gone": F.lit(False) if gone is None else gone}), key).write.mode("overwrite").parquet(staged)
     (
         spark.read.parquet(staged)
         .write.mode("overwrite")
@@ -72,7 +71,7 @@ def _merged(spark: SparkSession, table: str, changed: DataFrame, key: Sequence[s
     touched = [r["_part"] for r in changed.select("_part").distinct().collect()]
     merged = changed
     if partition_values_exist(spark, table):
-        stored = spark.read.parquet(table).filter(F.col("_part").isin(touched))
+        stored = spark.read.parquet(table).filter(F.col("_part").isin(touched) & ~F.col("_gone"))
         cond = [stored[k].eqNullSafe(changed[k]) for k in key]
         kept = stored.join(changed.select(*key), cond, "left_anti")
         merged = kept.unionByName(changed.select(*kept.columns))
@@ -88,7 +87,7 @@ def read_upserted(spark: SparkSession, folder: str) -> DataFrame | None:
     table = f"{folder}/table"
     if not partition_values_exist(spark, table):
         return None
-    return spark.read.parquet(table).drop("_part")
+    return spark.read.parquet(table).where("not _gone").drop("_part", "_gone")
 
 
 def versions(spark: SparkSession, folder: str) -> list[int]:

@@ -31,7 +31,7 @@ def test_each_stage_reads_what_the_one_before_published(spark, small, tmp_path):
 def test_a_log_can_be_any_transport(spark, small, monkeypatch):
     asked = []
 
-    def read(self, spark, topics):
+    def read(self, spark, topics, start=None):
         asked.append((self.connection_options()["kafka.security.protocol"], list(topics)))
         return FileTransport(f"{small}/topic_messages.parquet").read(spark, topics)
 

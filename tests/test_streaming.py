@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
-from feedlens.plans.streams import run_windowed_metrics
+from pyspark.sql import functions as F
+
+from feedlens.plans.streams import final_metrics, run_windowed_metrics
+from feedlens.sources.topics import stream_log
+from feedlens.streaming import jobs
 from feedlens.streaming.sinks import read_batches
 
 from .helpers import log_frame, utc
@@ -229,3 +233,26 @@ def test_bounded_dedup_readmits_after_expiry(spark):
     jobs.drain([jobs.run_append(jobs.bounded_dedup_stream(stream, "2 hours"), f"{folder}/ckpt", f"{folder}/out")])
     ids = sorted(r["id"] for r in spark.read.parquet(f"{folder}/out").collect())
     assert ids == ["a", "a", "b", "c", "d"]
+
+
+def test_spark_counts_what_the_watermark_drops(spark):
+    landing, folder = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for i, batch in enumerate(BATCHES):
+        _land(spark, landing, i, batch, 10 * i)
+    posts = jobs.enriched_post_stream(stream_log(spark, f"{landing}/part*/*.parquet", max_files_per_trigger=1))
+    query = jobs.run_metric_changelog(jobs.metric_stream(posts), f"{folder}/checkpoint", f"{folder}/changes")
+    query.awaitTermination()
+    streamed = final_metrics(spark, f"{folder}/changes").agg(F.sum("post_count")).first()[0]
+    assert jobs.dropped_as_late(query) == sum(map(len, BATCHES)) - streamed == 1
+
+
+def test_open_windows_in_the_state_equal_the_published_ones(spark):
+    landing, folder = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for i, batch in enumerate(BATCHES[:4]):
+        _land(spark, landing, i, batch, 10 * i)
+        # Every run but the first restarts from the checkpoint.
+        published = run_windowed_metrics(spark, f"{landing}/part*/*.parquet", folder)
+    columns = ["window_start", "source", "sentiment", "post_count"]
+    kept = {tuple(r) for r in jobs.open_windows(spark, f"{folder}/checkpoint").select(columns).collect()}
+    closed = "2024-01-01 00:00:00"
+    assert kept == {tuple(r) for r in published.select(columns).where(F.col("window_start") > closed).collect()} != set()

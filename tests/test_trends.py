@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.functions.messages import decode_posts
-from feedlens.operators import history, learned, trends
+from feedlens.operators import history, learned, sketches, trends
 from feedlens.plans import ingest, metrics, service
 from feedlens.plans import trends as jobs
-from feedlens.schemas import ENRICHED_TOPIC
+from feedlens.plans.common import decoded
+from feedlens.schemas import ENRICHED_TOPIC, RAW_TOPICS
 from feedlens.sources.topics import FileTransport, stream_log
 from feedlens.streaming import store
 from feedlens.streaming.jobs import drain
+from feedlens.streaming.sinks import read_upserted, upsert_by_key
 
 from .helpers import log_frame, utc
 
@@ -135,11 +137,56 @@ def test_a_later_start_only_leaves_out_earlier_windows(spark, small, tmp_path):
     every = {tuple(r) for r in jobs.restate_window_metrics(spark, small).collect()}
     later = {tuple(r) for r in jobs.restate_window_metrics(spark, small, start, stored=stored).collect()}
     assert later == {r for r in every if r[0] >= start} and len(later) < len(every)
-    table = spark.read.parquet(f"{stored}/table")
-    assert table.count() == sum(r[-1] != "equal" for r in later)
+    assert read_upserted(spark, stored).count() == sum(r[-1] != "removed" for r in later)
     assert sum(r[5] or 0 for r in every) == metrics.valid_post_filter(spark, small).count()
 
 
+def test_stored_metrics_become_what_was_recomputed(spark, small, tmp_path):
+    stored, start = str(tmp_path / "stored"), "2024-05-09 00:00:00"
+    key, day = ["window_start", "source", "sentiment"], F.substring("window_start", 1, 10)
+    right = metrics.windowed_sentiment(spark, small)
+    # Made-up faults: every count is wrong, one late window has lost its posts, one of them on a day of its own.
+    wrong = right.withColumn("post_count", F.col("post_count") + 5)
+    gone = [("2024-05-10 00:00:00", "2024-05-10 00:05:00", "none", "x", 3, 0.5), ("2024-06-01 00:00:00", "2024-06-01 00:05:00", "none", "x", 3, 0.5)]
+    upsert_by_key(spark, stored, wrong.unionByName(spark.createDataFrame(gone, right.schema)), 0, key, day, "first")
+    rows = lambda df: {tuple(r[:5]) for r in df.collect()}
+    want = rows(wrong.where(F.col("window_start") < start)) | rows(right.where(F.col("window_start") >= start))
+    for _ in range(2):
+        jobs.restate_window_metrics(spark, small, start, stored=stored)
+        assert rows(read_upserted(spark, stored).select(right.columns)) == want
+
+
+def test_restating_reads_from_a_time_or_from_offsets(spark, small):
+    start = "2024-05-09 12:00:00"
+    want = {tuple(r) for r in jobs.restate_window_metrics(spark, small, start).collect()}
+    posts = metrics.topic_replay_scan(spark, small).where((F.col("topic") == ENRICHED_TOPIC) & (F.col("timestamp") >= F.to_timestamp(F.lit(f"{start}+00:00"))))
+    offsets = {ENRICHED_TOPIC: {r[0]: r[1] for r in posts.groupBy("partition").agg(F.min("offset")).collect()}}
+    assert min(offsets[ENRICHED_TOPIC].values()) > 0
+    for position in (offsets, utc(2024, 5, 8)):
+        assert {tuple(r) for r in jobs.restate_window_metrics(spark, small, start, position=position).collect()} == want
+    with pytest.raises(ValueError):
+        jobs.restate_window_metrics(spark, small, position=offsets)
+
+
+def test_authors_of_any_days_come_from_daily_summaries(spark, small, tmp_path):
+    posts = decoded(spark, small, RAW_TOPICS).where("id is not null and source is not null and author <> ''")
+    names = {}
+    for row in posts.select("source", "author", trends.utc_day(F.col("ingest_ts")).alias("day")).collect():
+        names.setdefault((row.source, row.day), set()).add(row.author)
+    stored = str(tmp_path / "reach")
+    for _ in range(2):  # the second run reads the last day again
+        found = {(r.source, r.day): r[2:] for r in jobs.author_reach(spark, small, stored=stored).collect()}
+        assert found.keys() == names.keys()
+        for (source, day), counts in found.items():
+            for days, count in zip((1, 7, 30), counts):
+                want = len(set().union(*(names.get((source, day - dt.timedelta(days=i)), set()) for i in range(days))))
+                assert abs(count - want) <= 0.05 * want
+    week = sketches.read_days(spark, f"{stored}/authors", "source string")
+    total = sketches.distinct_between(week, [], dt.date(2024, 5, 7), dt.date(2024, 5, 9)).first()[0]
+    want = len({a for (_, day), authors in names.items() if dt.date(2024, 5, 7) <= day <= dt.date(2024, 5, 9) for a in authors})
+    assert abs(total - want) <= 0.05 * want
+
+
 def test_a_telling_word_decides_and_a_stored_model_repeats_its_labels(spark, small):
     texts = [(f"word{i} {'good' if i % 2 else 'bad'} thing{i % 7}", "positive" if i % 2 else "negative") for i in range(400)]
     rows = learned.training_rows(spark.createDataFrame(texts, "text string, sentiment string"))
