@@ -20,13 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.operators import ingest as ing
 from feedlens.plans.publish import RunPaths, publish_posts, read_history
 from feedlens.schemas import COMMENT_SOURCE, HEADLINE_SOURCE, POST_FIELDS, STORY_SOURCE
-from feedlens.sources.files import is_file, names, partition_values
+from feedlens.sources.files import is_file, names
 from feedlens.sources.topics import Log, writer_name
+from feedlens.streaming import seen as seen_ids
 from feedlens.streaming.jobs import Trigger, _start, drain
 from feedlens.streaming.sinks import versions
 
 POLL_DELAY = "1 hour"
-#: History deltas of this many steps are merged into one folder.
+#: History deltas of this many steps become one generation of the index of seen ids.
 MERGE_DELTAS = 20
 SOURCES = (STORY_SOURCE, HEADLINE_SOURCE, COMMENT_SOURCE)
 
@@ -57,28 +58,38 @@ def _still_waiting(spark: SparkSession, folder: str, step: int) -> DataFrame | N
     return rows.where(F.unix_micros("polled_at") == F.lit(newest))
 
 
-def _history_deltas(spark: SparkSession, folder: str, step: int) -> list[str]:
-    """Folders with the pairs that steps before ``step`` added, merged now and then."""
-    merged = [v for v in partition_values(spark, f"{folder}/merged=*", "merged") if v < step]
-    recent = [v for v in versions(spark, folder) if (merged[-1] if merged else 0) <= v < step]
-    paths = [f"{folder}/v={v}" for v in recent]
-    if len(recent) >= MERGE_DELTAS:
-        target = f"{folder}/merged={recent[-1] + 1}"
-        # Adaptive execution sizes the files by what the deltas hold.
-        read_history(spark, *paths).repartition("source", "id").write.mode("overwrite").parquet(target)
-        paths = [target]
-    return [f"{folder}/merged={v}" for v in merged] + paths
+def _recent_history(spark: SparkSession, deltas: str, index: str, step: int) -> DataFrame | None:
+    """Pairs that steps before ``step`` added and that are not in the index of seen ids yet.
+
+    Every MERGE_DELTAS steps they become a generation of the index.
+    """
+    indexed = [v for v in seen_ids.generations(spark, index) if v < step]
+    recent = [v for v in versions(spark, deltas) if (indexed[-1] if indexed else 0) <= v < step]
+    if not recent:
+        return None
+    pairs = read_history(spark, *(f"{deltas}/v={v}" for v in recent))
+    if len(recent) < MERGE_DELTAS:
+        return pairs
+    seen_ids.add_generation(pairs, index, recent[-1] + 1)
+    return None
 
 
 def _publish(
-    spark: SparkSession, ready: DataFrame, seen: DataFrame, folder: str, feed: str, step: int, log: Log | None = None
+    spark: SparkSession, ready: DataFrame, history: DataFrame, folder: str, feed: str, step: int, log: Log | None = None
 ) -> None:
-    """Publish the posts of ``ready`` that neither ``seen`` nor an earlier step holds."""
+    """Publish the posts of ``ready`` that neither ``history`` nor an earlier step holds.
+
+    The history is indexed once; after that, a step reads only the parts that may hold its posts.
+    """
     deltas = f"{folder}/history/feed={feed}"
-    earlier = _history_deltas(spark, deltas, step)
-    if earlier:
-        seen = seen.unionByName(read_history(spark, *earlier).select(seen.columns))
-    new = ing.unseen_posts(ready.select(*POST_FIELDS, "polled_at"), seen, prefilter=True, source=feed)
+    index = f"{folder}/seen/feed={feed}"
+    if 0 not in seen_ids.generations(spark, index):
+        seen_ids.add_generation(history.where(F.col("source") == feed), index, 0)
+    recent = _recent_history(spark, deltas, index, step)
+    known = seen_ids.seen_among(ready, index, step + 1).withColumn("source", F.lit(feed))
+    if recent is not None:
+        known = known.unionByName(recent.select("id", "source"))
+    new = ing.unseen_posts(ready.select(*POST_FIELDS, "polled_at"), known, prefilter=True, source=feed)
     paths = RunPaths(f"{folder}/posts/feed={feed}/step={step}", log or f"{folder}/log", f"{deltas}/v={step}")
     publish_posts(spark, new, paths, segment=step, writer=writer_name(folder))
 
