@@ -14,6 +14,7 @@ from feedlens.functions.text import url_fingerprint as url_fingerprint_col
 from feedlens.operators import ingest as ing
 from feedlens.operators.enrich import LexiconScorer, non_blank, score_sentiment
 from feedlens.operators.metrics import windowed_sentiment
+from feedlens.operators.outages import UNUSUAL, outages, request_polls
 from feedlens.plans.common import table
 from feedlens.plans.publish import RunPaths, complete_history, history_delta, publish_posts, read_history
 from feedlens.schemas import COMMENT_SOURCE, HEADLINE_SOURCE, POST_FIELDS, STORY_SOURCE
@@ -306,6 +307,16 @@ def payloads_to_window_metrics(spark: SparkSession, root: str) -> DataFrame:
     return windowed_sentiment(scored, time_col="polled_at")
 
 
+def producer_outages(spark: SparkSession, root: str, unusual: float = UNUSUAL) -> DataFrame:
+    """Times in which a feed's request had no successful response for over ``unusual`` times as long as usual.
+
+    They show a producer that failed, or one that stopped and has not come back.
+    """
+    responses = [table(spark, root, name) for name in ("story_listings", "headline_pages", "video_searches")]
+    times = reduce(DataFrame.unionByName, (df.select("polled_at") for df in responses))
+    return outages(request_polls(*responses), times.agg(F.max("polled_at")), unusual)
+
+
 def ingest_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Rows per feed after each ingest step: listed, within the request limit, resolved (a
     fetched item or thread; for headlines an article that is present), usable, first seen,

@@ -2,7 +2,8 @@
 
 Each micro-batch adds the newest version of the posts it brings, in a folder of its own that a retry
 replaces. Readers take the newest version over all batches, so a record that arrives late never
-replaces a newer one, and a batch costs what it brings, however large the table is.
+replaces a newer one, and a batch costs what it brings, however large the table is. Now and then the
+current versions are written out, so that readers need only those and the batches since.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from feedlens.functions.messages import decode_posts
 from feedlens.operators.history import latest_posts
 from feedlens.operators.quality import rejection_reason
 from feedlens.schemas import ENRICHED_POST, ENRICHED_TOPIC
-from feedlens.sources.files import names
+from feedlens.sources.files import folders_with, is_file, partition_values
 from feedlens.streaming.jobs import Trigger
 from feedlens.streaming.sinks import write_batch
 
@@ -30,6 +31,10 @@ VERSION = T.StructType(
 )
 
 
+#: Batches between two writings of all current versions.
+COMPACT_AFTER = 50
+
+
 def run_post_store(envelopes: DataFrame, folder: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Follow the enriched topic into ``folder/posts``; rejected records go to ``folder/quarantine``."""
     records = decode_posts(envelopes.where(F.col("topic") == ENRICHED_TOPIC), keep_flag=True)
@@ -42,12 +47,31 @@ def run_post_store(envelopes: DataFrame, folder: str, trigger: Trigger = Trigger
             write_batch(rejected.select("topic_name", "partition", "offset", "reason"), f"{folder}/quarantine", batch_id)
         finally:
             batch.unpersist()
+        if (batch_id + 1) % COMPACT_AFTER == 0:
+            compact_posts(batch.sparkSession, folder)
 
     return trigger.apply(records.writeStream.foreachBatch(sink).option("checkpointLocation", f"{folder}/checkpoint")).start()
 
 
+def _current(spark: SparkSession, folder: str) -> tuple[DataFrame | None, int]:
+    """Newest versions in the store, None for an empty one, and the last batch that they include."""
+    written = [int(x.partition("=")[2]) for x in folders_with(spark, f"{folder}/current/upto=*/_SUCCESS")]
+    upto = max(written, default=-1)
+    since = [batch for batch in partition_values(spark, f"{folder}/posts/batch_id=*", "batch_id") if batch > upto]
+    paths = [f"{folder}/current/upto={upto}"] * (upto >= 0) + [f"{folder}/posts/batch_id={batch}" for batch in since]
+    if not paths:
+        return None, upto
+    return latest_posts(spark.read.schema(VERSION).parquet(*paths)), max([upto, *since])
+
+
+def compact_posts(spark: SparkSession, folder: str) -> None:
+    """Write out the current version of every post, from which later reads start."""
+    posts, upto = _current(spark, folder)
+    if posts is not None and not is_file(spark, f"{folder}/current/upto={upto}/_SUCCESS"):
+        posts.select(VERSION.names).write.mode("overwrite").parquet(f"{folder}/current/upto={upto}")
+
+
 def read_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every post in the store under ``folder``."""
-    if not names(spark, f"{folder}/posts/batch_id=*"):
-        return spark.createDataFrame([], VERSION)
-    return latest_posts(spark.read.schema(VERSION).parquet(f"{folder}/posts"))
+    posts, _ = _current(spark, folder)
+    return spark.createDataFrame([], VERSION) if posts is None else posts

@@ -53,6 +53,18 @@ def test_the_store_does_not_depend_on_batches_or_order(spark, tmp_path):
     assert [r.reason for r in spark.read.parquet(f"{folder}/quarantine").collect()] == ["missing_id"]
 
 
+def test_a_compacted_store_needs_no_earlier_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    log, folder = str(tmp_path / "log"), str(tmp_path / "store")
+    for hour, id in enumerate("abac", 1):
+        FileTransport(log).write(log_of(spark, post(id, hour)).select("topic", "value", "timestamp"))
+        drain([store.run_post_store(stream_log(spark, log, [ENRICHED_TOPIC]), folder)])
+        if hour == 3:
+            for file in (tmp_path / "store" / "posts").glob("batch_id=[01]/*.parquet"):
+                file.write_bytes(b"no Parquet file any more")
+    assert sorted((r.id, r.ingest_ts.hour) for r in store.read_posts(spark, folder).collect()) == [("a", 3), ("b", 2), ("c", 4)]
+
+
 def test_entities_count_once_a_post_and_look_back_one_day(spark):
     acme, place = {"text": "Acme", "label": "ORG"}, {"text": "Acme", "label": "GPE"}
     found = trends.entity_sentiment_daily(
