@@ -5,7 +5,7 @@ a corpus, each order and each step, how many documents go there and whether good
 among them, so that useless or harmful filters show before a costly run.
 
 Word counts come from a sparse document-term matrix. It is kept in shards, each with the rows of one
-batch of documents in compressed form, over one dictionary of all words of the corpus.
+batch of documents in compressed form, and numbers words alike in all of them.
 """
 
 from __future__ import annotations
@@ -58,40 +58,28 @@ def _shards(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["rows", "words", "row_starts", "columns", "counts"])
 
 
-def _numbered(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shards with the corpus-wide number of every cell's word in place of its place in the shard."""
-    for frame in frames:
-        for shard in range(frame.num_rows):
-            rows, starts, columns, counts, terms = (frame.column(at)[shard].values for at in range(5))
-            terms = pa.array([], pa.int64()) if terms is None else terms.take(columns)
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (rows, starts, terms, counts)]
-            yield pa.record_batch(lists, ["rows", "row_starts", "terms", "counts"])
-
-
 def document_terms(documents: DataFrame, keep: list[Column]) -> DataFrame:
     """The sparse document-term matrix of ``documents``, one shard per row.
 
     ``rows`` has the columns ``keep`` of a shard's documents. Document i has the cells from
-    ``row_starts[i]`` to ``row_starts[i + 1]``: ``counts`` is how often it has the word with the number
-    in ``terms``. These numbers are unique to a word in the whole corpus, but have gaps.
+    ``row_starts[i]`` to ``row_starts[i + 1]``: ``counts`` is how often it has the word at ``columns`` in the
+    shard's ``words``, whose number in the whole corpus is at the same place in ``terms``.
 
-    Words are joined to their numbers once per shard that has them, not once per document. A shard
-    has a few megabytes of text, or one document if that is longer.
+    A word's number is its 64-bit hash, so every task gives the same one without asking others. Cells
+    are told apart by the words themselves; should two words ever share a number, no count changes.
+    A shard has a few megabytes of text, or one document if that is longer.
     """
     spark, out = documents.sparkSession, new_run_dir(documents.sparkSession, "document-terms")
     rows = documents.select(F.struct(*keep).alias("row"), "text")
     lists = T.StructType.fromDDL("words array<binary>, row_starts array<int>, columns array<int>, counts array<int>")
     schema = T.StructType([T.StructField("rows", T.ArrayType(rows.schema["row"].dataType)), *lists.fields])
-    shards = rows.mapInArrow(_shards, schema).withColumn("shard", F.monotonically_increasing_id())
-    shards.write.parquet(f"{out}/shards")
-    shards = spark.read.parquet(f"{out}/shards")
-    used = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    used.select("word").distinct().withColumn("term", F.monotonically_increasing_id()).write.parquet(f"{out}/dictionary")
-    numbered = used.join(spark.read.parquet(f"{out}/dictionary"), "word").groupBy("shard")
-    terms = numbered.agg(F.array_sort(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
-    matrix = shards.join(terms, "shard", "left").select("rows", "row_starts", "columns", "counts", "terms")
-    cells = T.StructType.fromDDL("row_starts array<int>, terms array<bigint>, counts array<int>")
-    return matrix.mapInArrow(_numbered, T.StructType([schema["rows"], *cells.fields]))
+    rows.mapInArrow(_shards, schema).write.parquet(f"{out}/shards")
+    return spark.read.parquet(f"{out}/shards").withColumn("terms", F.transform("words", lambda word: F.xxhash64(word)))
+
+
+def dictionary(matrix: DataFrame) -> DataFrame:
+    """``term`` and ``word`` for every word of the corpus."""
+    return matrix.select(F.inline(F.arrays_zip(F.col("terms").alias("term"), F.col("words").alias("word")))).distinct()
 
 
 def _row_sums(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

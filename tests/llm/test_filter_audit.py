@@ -62,13 +62,14 @@ def test_audit_equals_filtering_in_every_order(spark):
 
 def test_matrix_holds_every_word(spark):
     docs = spark.createDataFrame([(1, "a b a", "s"), (2, "b\tc", "s"), (3, None, "s")], "doc_id long, text string, source string")
-    found = {}
-    for shard in filter_audit.document_terms(docs, [docs["doc_id"]]).collect():
+    matrix, found = filter_audit.document_terms(docs.repartition(3), [docs["doc_id"]]), {}
+    for shard in matrix.collect():
         for at, row in enumerate(shard["rows"]):
             cells = range(shard["row_starts"][at], shard["row_starts"][at + 1])
-            found[row["doc_id"]] = {shard["terms"][i]: shard["counts"][i] for i in cells}
-    assert sorted(found[1].values()) == [1, 2] and sorted(found[2].values()) == [1, 1] and found[3] == {}
-    assert len(found[1].keys() | found[2].keys()) == 3 and len(found[1].keys() & found[2].keys()) == 1
+            found[row["doc_id"]] = {shard["terms"][shard["columns"][i]]: shard["counts"][i] for i in cells}
+    number = {bytes(row["word"]): row["term"] for row in filter_audit.dictionary(matrix).collect()}
+    a, b, c = (number[word] for word in (b"a", b"b", b"c"))
+    assert found == {1: {a: 2, b: 1}, 2: {b: 1, c: 1}, 3: {}} and len({a, b, c}) == len(number) == 3
 
 
 def test_empty_tables(spark):
