@@ -14,9 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from feedlens.plans import enrichment, ingest, metrics, report, service, streams, trends
+from feedlens.plans import archive, enrichment, ingest, metrics, report, service, streams, trends
 
-MODULES = (metrics, ingest, enrichment, report, streams, trends, service)
+MODULES = (metrics, ingest, enrichment, report, streams, trends, archive, service)
 
 
 def find_job(name: str):

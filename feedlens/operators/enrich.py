@@ -274,3 +274,16 @@ def enrich_posts(posts: DataFrame, scorer, tagger) -> DataFrame:
         if c not in cols:
             cols.append(c)
     return out.select(*cols)
+
+
+def relabel_posts(posts: DataFrame, scorer, tagger) -> DataFrame:
+    """Enriched ``posts`` judged anew, all other fields as they were.
+
+    Adds ``old_sentiment``, ``old_confidence`` and ``relabelled``. Posts with blank text, which no model
+    sees, keep their labels and are not ``relabelled``.
+    """
+    old = {"old_sentiment": F.col("sentiment"), "old_confidence": F.col("confidence"), "_enriched": F.col("enriched")}
+    kept = posts.withColumns(old)
+    judged = enrich_posts(kept, scorer, tagger).withColumns({"enriched": F.col("_enriched"), "relabelled": F.lit(True)})
+    blank = kept.where(~has_content(F.col("text"))).withColumn("relabelled", F.lit(False))
+    return judged.unionByName(blank).drop("_enriched")

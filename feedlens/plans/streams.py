@@ -18,7 +18,7 @@ from feedlens.plans.metrics import post_preview
 from feedlens.schemas import ENRICHED_TOPIC, METRIC_FIELDS, METRIC_KEY, POST_FIELDS, RAW_TOPICS, WINDOW_METRIC
 from feedlens.session import new_run_dir
 from feedlens.sources.topics import Log, read_log, stream_log
-from feedlens.streaming import jobs
+from feedlens.streaming import jobs, trending
 from feedlens.streaming.sinks import last_per_key, read_batches, read_upserted
 
 ENVELOPE_COLUMNS = ("topic", "partition", "offset", "timestamp", "value")
@@ -132,6 +132,16 @@ def topic_stream_source(spark: SparkSession, root: str, log: DataFrame | None =
     return spark.read.parquet(f"{folder}/records").select(*ENVELOPE_COLUMNS)
 
 
+def stream_trending_entities(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The entities named by most posts in each hour, ranked anew every five minutes as posts arrive.
+
+    Running again on the same ``folder`` continues where the last run stopped.
+    """
+    folder = folder or new_run_dir(spark, "trending")
+    jobs.drain([trending.run_trending(stream_log(spark, log_path(root), [ENRICHED_TOPIC]), folder)])
+    return trending.read_trending(spark, folder)
+
+
 def stream_report_totals(spark: SparkSession, root: str) -> DataFrame:
     """The report's three totals kept live over the enriched topic; the final update."""
     folder = new_run_dir(spark, "report-totals")

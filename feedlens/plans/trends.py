@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.messages import decode_metrics
+from feedlens.functions.text import has_content
 from feedlens.operators import enrich as en
 from feedlens.operators import history as h
-from feedlens.operators import learned, sketches
+from feedlens.operators import associations, learned, rising, sketches, subjects
 from feedlens.operators import trends as t
 from feedlens.operators.metrics import compact_changelog
 from feedlens.operators.metrics import windowed_sentiment as window_metrics
 from feedlens.plans.common import decoded, envelopes, log_path, table, valid_enriched
 from feedlens.plans.enrichment import enriched_records, gazetteer, lexicon_scorer
-from feedlens.schemas import ENRICHED_FIELDS, ENRICHED_TOPIC, METRIC_KEY, METRICS_TOPIC, RAW_TOPICS
+from feedlens.schemas import ENRICHED_FIELDS, ENRICHED_TOPIC, METRIC_KEY, METRICS_TOPIC, RAW_HEADLINE_TOPIC, RAW_TOPICS
 from feedlens.session import new_run_dir
 from feedlens.sources.files import names
 from feedlens.sources.topics import Log, Start, stream_log, transport
@@ -37,6 +38,26 @@ def enriched_post_store(spark: SparkSession, root: str, folder: str | None = Non
     return store.read_posts(spark, folder).select(*ENRICHED_FIELDS, "ingest_ts")
 
 
+def relabel_history(spark: SparkSession, root: str, folder: str | None = None, scorer=None, tagger=None) -> DataFrame:
+    """Enrich all stored posts anew and show which labels change; returns the posts that a model saw.
+
+    ``folder`` is a store that ``enriched_post_store`` keeps; it is brought up to date first and then
+    holds the new labels. ``scorer`` and ``tagger`` are the new models, by default the word lists.
+    Nothing goes to the log, where the posts would count again. How many posts went from which label to
+    which is kept by source in ``folder/label_changes``.
+    """
+    folder = folder or new_run_dir(spark, "post-store")
+    enriched_post_store(spark, root, folder)
+    scorer, tagger = scorer or lexicon_scorer(spark, root), tagger or gazetteer(spark, root)
+    posts = store.revise_posts(spark, folder, lambda current: en.relabel_posts(current, scorer, tagger)).where("relabelled")
+    moves = posts.groupBy("source", "old_sentiment", "sentiment").agg(F.count("*").alias("posts"))
+    moves.write.mode("overwrite").parquet(f"{folder}/label_changes")
+    changed = ~F.col("old_sentiment").eqNullSafe(F.col("sentiment"))
+    return posts.select(
+        *h.POST_KEY, "old_sentiment", "sentiment", "old_confidence", "confidence", "entities", changed.alias("changed")
+    )
+
+
 def current_posts(spark: SparkSession, root: str, fields: Sequence[str]) -> DataFrame:
     """The same posts as the store's, read straight from the log, with only ``fields`` decoded."""
     return h.latest_posts(valid_enriched(spark, root, ["id", "source", *fields]))
@@ -47,6 +68,11 @@ def entity_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
     return t.entity_sentiment_daily(current_posts(spark, root, ["sentiment", "entities"]))
 
 
+def entity_associations(spark: SparkSession, root: str) -> DataFrame:
+    """Entities named together in posts, how these are judged, and how far that exceeds chance."""
+    return associations.entity_associations(current_posts(spark, root, ["sentiment", "entities"]))
+
+
 def topic_sentiment_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment by source, subject and day with subtotals."""
     return t.topic_sentiment_rollup(current_posts(spark, root, ["topic", "sentiment", "confidence"]))
@@ -101,6 +127,25 @@ def train_sentiment_model(spark: SparkSession, root: str, stored: str | None = N
     return learned.label_posts(posts, model).select("topic_name", "partition", "offset", "sentiment", "confidence")
 
 
+def common_subjects(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """A news subject for every non-blank raw post, by a classifier learnt from the headlines.
+
+    The classifier is kept in a fresh folder under ``spark.checkpoint.dir``, beside its accuracy on
+    held-out headlines. With ``stored``, the folder of an earlier one, nothing is learnt anew.
+    """
+    posts = en.non_blank(decoded(spark, root, RAW_TOPICS, fields=["text", "topic"]))
+    if stored:
+        model = PipelineModel.load(stored)
+    else:
+        run = new_run_dir(spark, "subject-model")
+        rows = subjects.training_rows(posts.where(F.col("topic_name") == RAW_HEADLINE_TOPIC)).checkpoint()
+        model = subjects.learn_subjects(rows)
+        subjects.held_out_accuracy(rows, model).write.parquet(f"{run}/accuracy")
+        if model is not None:
+            model.save(f"{run}/model")
+    return subjects.name_subjects(posts, model).select("topic_name", "partition", "offset", "subject", "confidence")
+
+
 def restate_window_metrics(
     spark: SparkSession,
     root: str,
@@ -157,3 +202,14 @@ def author_reach(
 def engagement_history(spark: SparkSession, root: str) -> DataFrame:
     """How each story's score and each comment's likes changed over all fetches."""
     return h.value_periods(h.engagement_observations(table(spark, root, "story_items"), table(spark, root, "comment_pages")))
+
+
+def rising_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten posts of each source that gained most points or likes each day, with text and sentiment."""
+    items, pages = table(spark, root, "story_items"), table(spark, root, "comment_pages")
+    top = rising.rising_posts(h.value_periods(h.engagement_observations(items, pages))).checkpoint()
+    said = top.join(rising.first_texts(items, pages, top), [*h.POST_KEY], "left")
+    # The word lists judge any text; one without content keeps no label.
+    judged = en.score_sentiment(said, lexicon_scorer(spark, root))
+    label = F.when(has_content(F.col("text")), F.col("sentiment")).alias("sentiment")
+    return judged.select("source", "day", "rank", "id", "gain", "value", "text", label)
