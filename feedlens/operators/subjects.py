@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ from feedlens.functions.text import model_input_text
 from feedlens.operators.ingest import HEADLINE_CATEGORIES
 from feedlens.operators.learned import MODEL_TEXT
 
+#: The model knows this many of the commonest words of the headlines.
+VOCABULARY = 1 << 16
+PENALTY = 0.005
+
 
 def training_rows(headlines: DataFrame) -> DataFrame:
     """Model text, ``topic`` and ``held_out`` of the ``headlines`` filed under a tracked category.
@@ -36,10 +40,10 @@ def learn_subjects(rows: DataFrame) -> PipelineModel | None:
             return None
         topics = StringIndexer(inputCol="topic", outputCol="_topic", stringOrderType="alphabetAsc").fit(rows)
         words = RegexTokenizer(inputCol=MODEL_TEXT, outputCol="_words", pattern=r"[^\p{L}\p{N}]+")
-        found = HashingTF(inputCol="_words", outputCol="_features", binary=True)
+        found = CountVectorizer(inputCol="_words", outputCol="_features", binary=True, minDF=2, vocabSize=VOCABULARY)
         judge = LogisticRegression(
             featuresCol="_features", labelCol="_topic", predictionCol="_best", probabilityCol="_shares",
-            family="multinomial", standardization=False, regParam=0.002, elasticNetParam=1.0, maxIter=60,
+            family="multinomial", standardization=False, regParam=PENALTY, elasticNetParam=1.0, maxIter=30,
         )
         named = IndexToString(inputCol="_best", outputCol="subject", labels=topics.labels)
         return Pipeline(stages=[words, found, judge, named]).fit(topics.transform(rows))

@@ -10,6 +10,7 @@ from feedlens.operators.enrich import KEPT_ENTITY_LABELS
 from feedlens.operators.history import POST_KEY
 from feedlens.operators.metrics import WINDOW
 from feedlens.operators.quality import valid_posts
+from feedlens.operators.quantiles import exact_percentiles
 from feedlens.schemas import METRIC_FIELDS, METRIC_KEY
 
 HOUR = 3_600_000_000
@@ -105,21 +106,26 @@ def enrichment_lag(raw: DataFrame, enriched: DataFrame) -> DataFrame:
     """Posts per source and hour of arrival, how many are enriched or wait, and their delays.
 
     Both sides hold source, id and ingest_ts of log records; the first record of a post counts on
-    either. Delays are in seconds and never negative. Percentiles are exact: a group keeps its
-    distinct delays, at most one per post of that hour.
+    either. Delays are in seconds and never negative. Percentiles are exact.
     """
     arrived = valid_posts(raw).groupBy(*POST_KEY).agg(F.min("ingest_ts").alias("arrived"))
     done = valid_posts(enriched).groupBy(*POST_KEY).agg(F.min("ingest_ts").alias("done"))
-    delay = F.greatest(F.lit(0), F.unix_micros("done") - F.unix_micros("arrived")) / 1_000_000
-    posts = arrived.join(done, [*POST_KEY], "left").withColumn("delay", F.when(F.col("done").isNotNull(), delay))
-    return posts.groupBy("source", hour_start(hour_number(F.col("arrived"))).alias("hour")).agg(
+    delay = F.greatest(F.lit(0), F.unix_micros("done") - F.unix_micros("arrived"))
+    posts = arrived.join(done, [*POST_KEY], "left").select(
+        "source", hour_number(F.col("arrived")).alias("hour"), F.when(F.col("done").isNotNull(), delay).alias("delay")
+    )
+    posts = posts.checkpoint()
+    counts = posts.groupBy("source", "hour").agg(
         F.count("*").alias("posts"),
-        F.count("done").alias("enriched"),
-        F.count_if(F.col("done").isNull()).alias("waiting"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_delay"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").alias("p95_delay"),
+        F.count("delay").alias("enriched"),
+        F.count_if(F.col("delay").isNull()).alias("waiting"),
         F.max("delay").alias("max_delay"),
     )
+    percents = {"median_delay": 50, "p95_delay": 95}
+    delays = exact_percentiles(posts.where("delay is not null"), ["source", "hour"], "delay", percents)
+    seconds = [(F.col(name) / 1_000_000).alias(name) for name in (*percents, "max_delay")]
+    rows = counts.join(delays, ["source", "hour"], "left")
+    return rows.select("source", hour_start(F.col("hour")).alias("hour"), "posts", "enriched", "waiting", *seconds)
 
 
 def compare_metrics(published: DataFrame, recomputed: DataFrame) -> DataFrame:
