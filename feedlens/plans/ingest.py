@@ -266,18 +266,19 @@ def ingest_runs(
         ing.comment_candidates(in_range["video_searches"], in_range["comment_pages"]),
     )
     daily = [ing.first_seen(c.withColumn("run", day), ("run",), src) for c, src in zip(feeds, FEED_SOURCES)]
-    daily[0].unionByName(daily[1]).unionByName(daily[2]).write.partitionBy("run").parquet(f"{folder}/daily")
+    daily = reduce(DataFrame.unionByName, daily)
+    daily.write.partitionBy("run").parquet(f"{folder}/daily")
+    # Days without any post leave no file to tell the columns.
+    staged = spark.read.schema(daily.schema).parquet(f"{folder}/daily")
     if history_out and log:
         complete_history(spark, log, history_out)
     past = [history_path] + [f"{history_out}/{name}" for name in (names(spark, f"{history_out}/run=*") if history_out else [])]
-    known = read_history(spark, *past).join(
-        spark.read.parquet(f"{folder}/daily").select("source", "id"), ["source", "id"], "left_semi"
-    )
+    known = read_history(spark, *past).join(staged.select("source", "id"), ["source", "id"], "left_semi")
     known.write.parquet(f"{folder}/known")
     history_paths = [f"{folder}/known"]
     for i in range(1, days + 1):
         history = read_history(spark, *history_paths)
-        todays = spark.read.parquet(f"{folder}/daily").filter(F.col("run") == F.lit(i)).drop("run")
+        todays = staged.filter(F.col("run") == F.lit(i)).drop("run")
         new = ing.unseen_posts(todays, history, prefilter=True)
         delta = history_delta(history_out) if history_out else f"{folder}/history/run={i}"
         paths = RunPaths(f"{folder}/posts/run={i}", log or f"{folder}/log", delta)
