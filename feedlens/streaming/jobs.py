@@ -269,17 +269,32 @@ def drain(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(str(q.exception()))
 
 
+def print_batch(batch: DataFrame, batch_id: int, truncate: bool) -> None:
+    """Print the first 20 rows of a micro-batch; only these reach the driver.
+
+    The whole batch is computed, as a stateful one must be to keep the state of all its rows.
+    """
+    batch.persist()
+    try:
+        batch.count()
+        line = "-" * 43
+        print(f"{line}\nBatch: {batch_id}\n{line}")
+        batch.show(20, truncate)
+    finally:
+        batch.unpersist()
+
+
 def run_console(envelopes: DataFrame, checkpoint_root: str, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
-    """New valid posts (append, 20 rows, truncated) and changed metrics (update, untruncated)."""
+    """New valid posts (append, truncated) and changed metrics (update, untruncated), 20 rows of each micro-batch."""
     full = valid_posts(decode_posts(envelopes.filter(F.col("topic") == F.lit(ENRICHED_TOPIC))))
     preview = full.select("id", "source", "topic", "sentiment", "confidence", "text")
     q1 = _start(
-        preview.writeStream.outputMode("append").format("console").option("truncate", "true").option("numRows", "20"),
+        preview.writeStream.outputMode("append").foreachBatch(lambda batch, i: print_batch(batch, i, True)),
         f"{checkpoint_root}/posts_console",
         trigger,
     )
     q2 = _start(
-        metric_stream(enriched_post_stream(envelopes)).writeStream.outputMode("update").format("console").option("truncate", "false"),
+        metric_stream(enriched_post_stream(envelopes)).writeStream.outputMode("update").foreachBatch(lambda batch, i: print_batch(batch, i, False)),
         f"{checkpoint_root}/metrics_console",
         trigger,
     )
