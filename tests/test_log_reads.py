@@ -44,6 +44,19 @@ def test_the_report_reads_only_the_newest_segments(spark, tmp_path):
         log.read(spark, [ENRICHED_TOPIC]).agg(F.max("value")).collect()
 
 
+def test_a_read_from_a_time_on_opens_no_older_segment(spark, tmp_path):
+    log = FileTransport(str(tmp_path / "log"))
+    for i in range(4):
+        log.write(posts(spark, range(i * 60, i * 60 + 60)))
+    start = dt.datetime(2024, 5, 6, 2, 59, tzinfo=dt.timezone.utc)
+    want = sorted(r.value for r in log.read(spark, [ENRICHED_TOPIC], start).collect())
+    assert len(want) == 61
+    # Damaged on purpose: these segments end before the read begins.
+    for file in (tmp_path / "log").glob("topic=*/writer=*/segment=[01]/*.parquet"):
+        file.write_bytes(b"no Parquet file any more")
+    assert sorted(r.value for r in log.read(spark, [ENRICHED_TOPIC], start).collect()) == want
+
+
 def test_late_records_in_old_segments_count(spark, tmp_path):
     log = FileTransport(str(tmp_path / "log"))
     log.write(posts(spark, [1000, 5]))
