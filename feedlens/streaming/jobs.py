@@ -6,7 +6,8 @@ otherwise a processing-time trigger keeps the query running.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from feedlens.sources.topics import Log, transport, writer_name
 from feedlens.streaming.sinks import upsert_by_key, write_batch
 
 WATERMARK = "2 minutes"
+#: Most state partitions of a window-metric stream. Each writes files of its own in every micro-batch,
+#: and holds only sums of open windows, however many posts there are.
+METRIC_PARTITIONS = 16
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,21 @@ def _start(writer, checkpoint: str, trigger: Trigger, name: str | None = None) -
 
 # ------------------------------------------------------------------ window metrics
 
+@contextmanager
+def metric_partitions(spark: SparkSession) -> Iterator[None]:
+    """Metric streams first started in this block keep their state in at most ``METRIC_PARTITIONS`` partitions.
+
+    A query copies the session's settings when it starts; one that resumes keeps the number in its checkpoint.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), METRIC_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def metric_stream(posts: DataFrame, time_col: str = "ingest_ts", delay: str = WATERMARK, duration: str = WINDOW) -> DataFrame:
     """Window metrics of a post stream with a watermark: late rows of closed windows are dropped.
 
@@ -119,7 +138,8 @@ def run_metric_changelog(
         finally:
             batch.unpersist()
 
-    return _start(metrics.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
+    with metric_partitions(metrics.sparkSession):
+        return _start(metrics.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
 # ------------------------------------------------------------------ enrichment
@@ -293,9 +313,10 @@ def run_console(envelopes: DataFrame, checkpoint_root: str, trigger: Trigger = T
         f"{checkpoint_root}/posts_console",
         trigger,
     )
-    q2 = _start(
-        metric_stream(enriched_post_stream(envelopes)).writeStream.outputMode("update").foreachBatch(lambda batch, i: print_batch(batch, i, False)),
-        f"{checkpoint_root}/metrics_console",
-        trigger,
-    )
+    with metric_partitions(envelopes.sparkSession):
+        q2 = _start(
+            metric_stream(enriched_post_stream(envelopes)).writeStream.outputMode("update").foreachBatch(lambda batch, i: print_batch(batch, i, False)),
+            f"{checkpoint_root}/metrics_console",
+            trigger,
+        )
     return [q1, q2]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -256,3 +257,19 @@ def test_open_windows_in_the_state_equal_the_published_ones(spark):
     kept = {tuple(r) for r in jobs.open_windows(spark, f"{folder}/checkpoint").select(columns).collect()}
     closed = "2024-01-01 00:00:00"
     assert kept == {tuple(r) for r in published.select(columns).where(F.col("window_start") > closed).collect()} != set()
+
+
+def test_state_partitions_do_not_grow_with_those_of_batch_jobs(spark):
+    landing, folder = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    try:
+        for i, (setting, kept) in enumerate([(40, jobs.METRIC_PARTITIONS), (3, 3)]):
+            spark.conf.set(key, str(setting))
+            _land(spark, f"{landing}/{i}", 0, BATCHES[0], 0)
+            metrics = run_windowed_metrics(spark, f"{landing}/{i}/part*/*.parquet", f"{folder}/{i}")
+            assert {r["window_start"]: r["post_count"] for r in metrics.collect()} == EMITTED[0]
+            assert len([p for p in Path(folder, str(i), "checkpoint/state/0").iterdir() if p.name.isdigit()]) == kept
+            assert spark.conf.get(key) == str(setting)
+    finally:
+        spark.conf.set(key, before)
